@@ -50,8 +50,6 @@ def test_contact_rules_on_edge_cases(spark):
 
 
 def test_first_names_and_phones(spark):
-    from pyspark.sql import functions as F
-
     from tessera.functions.text import first_name, normalize_phone
     names = spark.createDataFrame([("MARIA silva",), ("éRICA",), ("ANA-MARIA x",), (None,), ("",), (" ana lima",),
                                    ("   ",)], "n string")
@@ -64,7 +62,6 @@ def test_first_names_and_phones(spark):
     assert out == ["5511900000002", "555530000002", "5511900000002", None, None, None]
     again = phones.select(normalize_phone("p").alias("p")).select(normalize_phone("p")).collect()
     assert [r[0] for r in again] == out
-    assert F is not None
 
 
 def _register(spark):
