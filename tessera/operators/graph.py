@@ -1,9 +1,10 @@
 """Iterative graph operators expressed as DataFrame joins and aggregates.
 
 Both operators loop on the driver over *rounds*, never over data: each round is one or two
-distributed joins, the state is checkpointed to the shared checkpoint folder (cutting the
-lineage so a lost executor recomputes one round, not the whole history), and one small
-count decides whether another round is needed. The number of rounds grows with the
+distributed joins, the state is written once to a folder below the shared checkpoint folder
+(cutting the lineage so a lost executor recomputes one round, not the whole history), and
+one small count decides whether another round is needed. Rounds older than the current one
+are deleted as soon as the next is stored. The number of rounds grows with the
 logarithm of the longest chain (pointer jumping) or with the component diameter.
 
 Hot keys: many nodes may point at the same node, and one shared key may link a large share
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import remove_own_folder, run_dir, stage
 
 MAX_ROUNDS = 64
 
@@ -33,22 +34,24 @@ def follow_links(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUND
     When a round settles no new node, every pending node is on or leads into a cycle: the
     pending node nearest to a chain end would otherwise have settled.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    work = run_dir(spark, "follow_links")
     ends = nodes.join(links, "node", "left_anti").select(F.col("node").alias("ptr"), F.lit(True).alias("done"))
-    state = (nodes.join(links, "node", "left")
-             .select("node", F.coalesce("next", "node").alias("ptr"),
-                     F.when(F.col("next").isNotNull(), 1).otherwise(0).cast("bigint").alias("depth"))
-             .join(ends, "ptr", "left")
-             .select("node", "ptr", "depth", F.coalesce("done", F.lit(False)).alias("done"))
-             .checkpoint())
+    state = stage(nodes.join(links, "node", "left")
+                  .select("node", F.coalesce("next", "node").alias("ptr"),
+                          F.when(F.col("next").isNotNull(), 1).otherwise(0).cast("bigint").alias("depth"))
+                  .join(ends, "ptr", "left")
+                  .select("node", "ptr", "depth", F.coalesce("done", F.lit(False)).alias("done")),
+                  f"{work}/round=0")
     settled = state.where("done").count()
-    for _ in range(max_rounds):
+    for i in range(1, max_rounds + 1):
         pointers = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"),
                                 F.col("depth").alias("depth2"), F.col("done").alias("done2"))
         jumped = (state.where(~F.col("done")).join(pointers, "ptr")
                   .select("node", F.col("ptr2").alias("ptr"), (F.col("depth") + F.col("depth2")).alias("depth"),
                           F.col("done2").alias("done")))
-        state = state.where("done").unionByName(jumped).checkpoint()
+        state = stage(state.where("done").unionByName(jumped), f"{work}/round={i}")
+        remove_own_folder(spark, f"{work}/round={i - 1}")
         now = state.where("done").count()
         if now == settled:
             break
@@ -67,18 +70,20 @@ def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
     smallest label of every key back to its items, then lets each item adopt its label's own
     label (a pointer jump), which shortcuts long chains.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
-    links = memberships.select("item", "key").distinct().checkpoint()
-    labels = links.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
+    spark = memberships.sparkSession
+    work = run_dir(spark, "connected_components")
+    links = stage(memberships.select("item", "key").distinct(), f"{work}/links")
+    labels = stage(links.select("item").distinct().withColumn("label", F.col("item")), f"{work}/round=0")
+    for i in range(1, max_rounds + 1):
         key_min = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
         spread = links.join(key_min, "key").groupBy("item").agg(F.min("klabel").alias("label"))
         hop = spread.select(F.col("item").alias("label"), F.col("label").alias("label2"))
-        new = (spread.join(hop, "label", "left")
-               .select("item", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"))
-               .checkpoint())
+        new = stage(spread.join(hop, "label", "left")
+                    .select("item", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")),
+                    f"{work}/round={i}")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "item")
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        remove_own_folder(spark, f"{work}/round={i - 1}")
         labels = new
         if changed == 0:
             break

@@ -26,6 +26,8 @@ table as versions plus a commit log of the files it settled (see ``VersionedTabl
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,7 @@ from pyspark.sql import types as T
 from tessera.functions.parsing import NUMBER_PATTERN, month_start
 from tessera.operators.graph import follow_links
 from tessera.operators.merge import DEFAULT_BROADCAST_MAX_ROWS, upsert
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import remove_own_folder, stage
 from tessera.sources.sinks import VersionedTable
 from tessera.sources.tables import read_table
 
@@ -182,18 +184,26 @@ def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_targe
     target = current if current is not None else initial_target.select(*PAYMENT_COLUMNS)
     done = table.log()
     pending = feed if done is None else feed.join(done.select("arquivo").distinct(), "arquivo", "left_anti")
-    ensure_checkpoint_dir(spark)
-    lines = parse_feed(pending).checkpoint()
-    status = file_status(lines).checkpoint()
-    if status.isEmpty():
-        return status.withColumn("ATUALIZADOS", F.lit(0)).withColumn("INSERIDOS", F.lit(0))
-    accepted = (lines.where(F.col("well_formed"))
-                .join(status.where(F.col("STATUS") == "applied").select("arquivo"), "arquivo", "left_semi"))
-    summary = merge_counts(accepted, status, target).checkpoint()
-    records = latest_records(accepted).checkpoint()
-    merged = upsert(target, records, KEYS, broadcast_max_rows)
-    table.commit(merged, summary)
-    return summary
+    work = f"{table.root}/_work/{uuid.uuid4().hex}"
+    try:
+        lines = stage(parse_feed(pending), f"{work}/lines")
+        status = stage(file_status(lines), f"{work}/status")
+        if status.isEmpty():
+            return _empty_summary(spark)
+        accepted = (lines.where(F.col("well_formed"))
+                    .join(status.where(F.col("STATUS") == "applied").select("arquivo"), "arquivo", "left_semi"))
+        summary = stage(merge_counts(accepted, status, target), f"{work}/summary")
+        records = stage(latest_records(accepted), f"{work}/records")
+        merged = upsert(target, records, KEYS, broadcast_max_rows)
+        version = table.commit(merged, summary)
+        return table.log().where(F.col("version") == version).drop("version", "commit")
+    finally:
+        remove_own_folder(spark, work)
+
+
+def _empty_summary(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "arquivo string, STATUS string, MOTIVO string, REGISTROS bigint, "
+                                     "ATUALIZADOS bigint, INSERIDOS bigint")
 
 
 def load_staged_payments_into(spark: SparkSession, state_root: str, initial_target: DataFrame, feed: DataFrame,

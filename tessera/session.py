@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, below the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` once to ``path`` (below the shared folder) and reads it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single time, and the
+    stored copy survives the loss of any executor."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this run created itself (never a path from data or arguments)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
