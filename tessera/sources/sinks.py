@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -58,17 +57,23 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
 
-    def log(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def log(self) -> DataFrame | None:
         if not _exists(self.spark, self.log_path):
             return None
         return self.spark.read.parquet(self.log_path)
 
     def current_version(self) -> int | None:
-        log = self.log()
-        if log is None:
+        """The newest committed version: the highest ``commit=<n>`` folder of the log that
+        finished writing (a listing, no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
             return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                    if st.isDirectory() and st.getPath().getName().startswith("commit=")
+                    and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
