@@ -6,15 +6,16 @@ a target key held by several rows replaces each of them. Records whose key match
 target row are inserted. Target rows that no record matches are kept as they are, and
 nothing is deleted. The source must hold at most one record per non-NULL key.
 
-Two physical plans give the same rows:
-
-* **broadcast** (the source has at most ``broadcast_max_rows`` records): one pass over the
-  target with a broadcast left outer join against the records decides keep-or-replace, and
-  a column-pruned pass over the target keys finds which records are new. The target is never
-  shuffled, which matters when a small daily feed meets a very large table.
-* **shuffle**: a full outer join on the key, for sources too large to broadcast.
-
-The row-count check runs on the source only (one small action) before the plan is chosen.
+Plan: rows with a NULL key part never match, so they bypass the joins entirely (a NULL key
+held by many rows would otherwise pile into one shuffle partition). Keyed target rows take a
+left outer join against the records (keep or replace, one pass over the target), and the new
+records are those whose key is absent from the target (a left anti join against the target's
+distinct matching keys). There is no full outer join, because adaptive execution can split a
+hot key on the left side of left outer, semi and anti joins, but not in a full outer join.
+
+When the source holds at most ``broadcast_max_rows`` records (counted first, one small
+action), the records are broadcast and the target is never shuffled, which matters when a
+small daily feed meets a very large table. Above the limit the same plan runs with shuffles.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 200_000
+DEFAULT_BROADCAST_MAX_ROWS = 100_000
 
 
 def _all_keys_present(keys: list[str], prefix: str = "") -> F.Column:
@@ -38,31 +39,20 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str],
     columns = target.columns
     src = source.select(*columns)
     n = source_rows if source_rows is not None else src.count()
-    if n <= broadcast_max_rows:
-        return _upsert_broadcast(target, src, keys, columns)
-    return _upsert_shuffle(target, src, keys, columns)
+    small = n <= broadcast_max_rows
 
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
-def _upsert_broadcast(target: DataFrame, src: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    keyed = src.where(_all_keys_present(keys))
-    unkeyed = src.where(~_all_keys_present(keys))
+    keyed_target, unkeyed_target = target.where(_all_keys_present(keys)), target.where(~_all_keys_present(keys))
+    keyed, unkeyed = src.where(_all_keys_present(keys)), src.where(~_all_keys_present(keys))
     renamed = keyed.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_present"))
     cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    merged = target.join(F.broadcast(renamed), cond, "left").select(
+    merged = keyed_target.join(side(renamed), cond, "left").select(
         *[F.when(F.col("_s_present"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
-    present = (target.select(*keys).where(_all_keys_present(keys))
-               .join(F.broadcast(keyed.select(*keys)), keys, "left_semi").distinct())
-    inserted = keyed.join(F.broadcast(present), keys, "left_anti")
-    return merged.unionByName(inserted).unionByName(unkeyed)
-
-
-def _upsert_shuffle(target: DataFrame, src: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_t_present"))
-    s = src.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_present"))
-    cond = [F.col(f"_t_{k}") == F.col(f"_s_{k}") for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    return joined.select(
-        *[F.when(F.col("_s_present"), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns])
+    present = keyed_target.select(*keys).join(side(keyed.select(*keys)), keys, "left_semi").distinct()
+    inserted = keyed.join(side(present), keys, "left_anti")
+    return merged.unionByName(unkeyed_target).unionByName(inserted).unionByName(unkeyed)
 
 
 def non_null_key_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
