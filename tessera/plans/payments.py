@@ -179,7 +179,8 @@ def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_targe
 
     Returns the log rows of this step (empty when there was nothing new). Files already in the
     log, applied or rejected, are skipped, so a retry after a crash or a replayed stream batch
-    never applies a file twice."""
+    never applies a file twice. The lines of rejected files are kept, with the reason, in the
+    table's ``_quarantine`` folder under the same commit number."""
     current = table.read()
     target = current if current is not None else initial_target.select(*PAYMENT_COLUMNS)
     done = table.log()
@@ -195,7 +196,8 @@ def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_targe
         summary = stage(merge_counts(accepted, status, target), f"{work}/summary")
         records = stage(latest_records(accepted), f"{work}/records")
         merged = upsert(target, records, KEYS, broadcast_max_rows)
-        version = table.commit(merged, summary)
+        rejected = pending.join(status.where(F.col("STATUS") == "rejected").select("arquivo", "MOTIVO"), "arquivo")
+        version = table.commit(merged, summary, {"quarantine": rejected.select("arquivo", "linha", "registro", "MOTIVO")})
         return table.log().where(F.col("version") == version).drop("version", "commit")
     finally:
         remove_own_folder(spark, work)

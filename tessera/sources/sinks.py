@@ -81,11 +81,15 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={v}")
 
-    def commit(self, df: DataFrame, log_rows: DataFrame) -> int:
-        """Write ``df`` as the next version, then record ``log_rows`` (tagged with it)."""
+    def commit(self, df: DataFrame, log_rows: DataFrame, side_tables: dict[str, DataFrame] | None = None) -> int:
+        """Write ``df`` as the next version and any ``side_tables`` (to ``_<name>/commit=<n>``),
+        then record ``log_rows`` (tagged with the version). Until the log entry is written the
+        commit does not exist, and a retry rewrites the same folders."""
         current = self.current_version()
         version = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        for name, side in (side_tables or {}).items():
+            side.write.mode("overwrite").parquet(f"{self.root}/_{name}/commit={version}")
         (log_rows.withColumn("version", F.lit(version)).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.log_path}/commit={version}"))
         return version

@@ -145,3 +145,15 @@ def test_upsert_is_idempotent_for_keyed_records(spark):
     rows = sorted(map(lambda r: (r["CodigoPagamento"], r["NumeroParcela"], r["Valor"]), twice.collect()), key=str)
     assert rows == sorted([(1, 1, 12.5), (1, 1, 12.5), (2, 1, 30.0), (None, 1, 40.0), (3, 1, 5.0)], key=str)
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_rejected_files_are_quarantined(spark, tmp_path):
+    target = _target(spark, [(1, 1, 10.0)])
+    # Made-up staged lines for the test: one good file and one with a truncated line.
+    files = {"a.json": [json.dumps({"CodigoPagamento": 2, "NumeroParcela": 1, "Valor": 3})],
+             "b.json": [json.dumps({"CodigoPagamento": 3, "NumeroParcela": 1}), '{"CodigoPagamento": 4']}
+    feed = spark.createDataFrame(_feed_rows(files), "arquivo string, linha bigint, registro string")
+    payments.load_staged_payments_into(spark, str(tmp_path / "t"), target, feed)
+    q = spark.read.parquet(str(tmp_path / "t" / "_quarantine"))
+    assert sorted((r["arquivo"], r["linha"], r["MOTIVO"]) for r in q.collect()) == [
+        ("b.json", 1, "malformed"), ("b.json", 2, "malformed")]
