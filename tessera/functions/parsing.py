@@ -65,3 +65,15 @@ def month_start(ts: Column | str) -> Column:
 def day_start_ntz(day) -> Column:
     """Midnight of a date, as a TIMESTAMP_NTZ literal (for range filters that reach the scan)."""
     return F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ wall-clock values), computed from
+    calendar days and clock fields so no session time zone (and no daylight-saving shift) is
+    involved."""
+    a, b = _col(start), _col(end)
+
+    def clock(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    return F.datediff(F.to_date(b), F.to_date(a)).cast("bigint") * 86400 + clock(b) - clock(a)

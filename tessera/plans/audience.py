@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import month_start
+from tessera.functions.parsing import month_start, seconds_between
 from tessera.functions.text import first_name, normalize_phone
 from tessera.sources.sinks import replace_table
 from tessera.sources.tables import read_table
@@ -199,6 +199,46 @@ def pool_fill_rates_of(groups: DataFrame, participations: DataFrame) -> DataFram
         F.when(total.isNotNull(), vendidas >= total).alias("ESGOTADO"))
 
 
+def sales_curve(payments: DataFrame, participations: DataFrame, contests: DataFrame) -> DataFrame:
+    """Shares sold per contest by whole hours before its draw, with the running total from the
+    earliest sale: how fast each contest fills.
+
+    A payment's time is the earliest ``Data`` of its instalment rows, taken once per payment
+    before the join so instalments do not multiply the participations. Sales at or after the
+    draw time count in hour 0; contests without a draw time and payments without a time drop.
+    The running total is a window over one contest's hour rows, bounded by its selling period.
+    """
+    paid = (payments.where(F.col("CodigoPagamento").isNotNull() & F.col("Data").isNotNull())
+            .groupBy("CodigoPagamento").agg(F.min("Data").alias("pago")))
+    drawn = contests.where(F.col("DataSorteio").isNotNull()).select("CodigoConcurso", "DataSorteio")
+    rows = (participations.select("CodigoPagamento", "CodigoConcurso", "Cotas")
+            .join(paid, "CodigoPagamento").join(drawn, "CodigoConcurso"))
+    seconds = seconds_between("pago", "DataSorteio")
+    hours = F.greatest(F.floor(seconds / 3600), F.lit(0)).cast("bigint")
+    per_hour = rows.groupBy("CodigoConcurso", hours.alias("HORAS_ANTES")).agg(
+        F.count(F.lit(1)).alias("LINHAS"), F.coalesce(F.sum("Cotas"), F.lit(0)).alias("COTAS"))
+    from pyspark.sql import Window
+    w = (Window.partitionBy("CodigoConcurso").orderBy(F.col("HORAS_ANTES").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_hour.withColumn("COTAS_ACUMULADAS", F.sum("COTAS").over(w))
+
+
+def top_accounts_monthly(payments: DataFrame, k: int = 5) -> DataFrame:
+    """Per month, the ``k`` accounts with the largest confirmed value and their share of the
+    month's confirmed value (ties to the smaller user id), to watch reseller concentration.
+
+    Values are first summed per (month, user), so the ranking window sees one row per active
+    account in a month, and the month totals are a second small aggregate."""
+    per_user = confirmed_user_payments(payments).where(F.col("Valor").isNotNull()).groupBy(
+        month_start("Data").alias("MES"), "CodigoUsuario").agg(F.sum("Valor").alias("VALOR"))
+    totals = per_user.groupBy("MES").agg(F.sum("VALOR").alias("_total"))
+    from tessera.operators.ranking import top_k_per_group
+    top = top_k_per_group(per_user, ["MES"], [F.col("VALOR").desc(), F.col("CodigoUsuario").asc()], k, "POSICAO")
+    return top.join(totals, "MES").select(
+        "MES", F.col("POSICAO").cast("int").alias("POSICAO"), "CodigoUsuario", "VALOR",
+        F.when(F.col("_total") != 0, F.col("VALOR") / F.col("_total")).alias("PARTE"))
+
+
 # ---------------------------------------------------------------------------------------
 # Runners: read the raw tables from a folder and return one job's result.
 
@@ -275,6 +315,15 @@ def bettor_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     return bettor_monthly_activity_of(read_table(spark, root, "pagamentos"))
 
 
+def contest_sales_curve(spark: SparkSession, root: str) -> DataFrame:
+    return sales_curve(read_table(spark, root, "pagamentos"), read_table(spark, root, "participacoes"),
+                       read_table(spark, root, "concursos"))
+
+
+def top_accounts_share_monthly(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return top_accounts_monthly(read_table(spark, root, "pagamentos"), k)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables registered as views under their own names).
 
@@ -409,3 +458,27 @@ SELECT c.MES, count(DISTINCT c.CodigoUsuario) AS ATIVOS,
 FROM c JOIN f ON f.CodigoUsuario = c.CodigoUsuario
 GROUP BY 1
 """
+
+CONTEST_SALES_CURVE_SQL = """
+WITH paid AS (SELECT CodigoPagamento, min(Data) AS pago FROM pagamentos
+              WHERE CodigoPagamento IS NOT NULL AND Data IS NOT NULL GROUP BY 1),
+r AS (SELECT x.CodigoConcurso, x.Cotas,
+             greatest(floor(date_diff('second', p.pago, c.DataSorteio) / 3600), 0) AS h
+      FROM participacoes x JOIN paid p ON p.CodigoPagamento = x.CodigoPagamento
+      JOIN concursos c ON c.CodigoConcurso = x.CodigoConcurso WHERE c.DataSorteio IS NOT NULL),
+g AS (SELECT CodigoConcurso, CAST(h AS BIGINT) AS HORAS_ANTES, count(*) AS LINHAS,
+             CAST(coalesce(sum(Cotas), 0) AS BIGINT) AS COTAS FROM r GROUP BY 1, 2)
+SELECT *, CAST(sum(COTAS) OVER (PARTITION BY CodigoConcurso ORDER BY HORAS_ANTES DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS COTAS_ACUMULADAS
+FROM g
+"""
+
+TOP_ACCOUNTS_SHARE_MONTHLY_SQL = """
+WITH u AS (SELECT CAST(date_trunc('month', Data) AS DATE) AS MES, CodigoUsuario, sum(Valor) AS VALOR
+           FROM pagamentos WHERE Situacao = 'C' AND CodigoUsuario IS NOT NULL AND Valor IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT MES, sum(VALOR) AS total FROM u GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY MES ORDER BY VALOR DESC, CodigoUsuario) AS POSICAO FROM u)
+SELECT r.MES, CAST(r.POSICAO AS INTEGER) AS POSICAO, r.CodigoUsuario, r.VALOR,
+       CASE WHEN t.total <> 0 THEN r.VALOR / t.total END AS PARTE
+FROM r JOIN t ON t.MES = r.MES WHERE r.POSICAO <= 5
+"""

@@ -19,6 +19,8 @@ CASES = {
     "participation_quarantine": (audience.participation_quarantine, audience.PARTICIPATION_QUARANTINE_SQL),
     "pool_fill_rates": (audience.pool_fill_rates, audience.POOL_FILL_RATES_SQL),
     "bettor_monthly_activity": (audience.bettor_monthly_activity, audience.BETTOR_MONTHLY_ACTIVITY_SQL),
+    "contest_sales_curve": (audience.contest_sales_curve, audience.CONTEST_SALES_CURVE_SQL),
+    "top_accounts_share_monthly": (audience.top_accounts_share_monthly, audience.TOP_ACCOUNTS_SHARE_MONTHLY_SQL),
 }
 
 

@@ -61,3 +61,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
     for job in (draws.token_frequency, draws.top_tokens_per_lottery, draws.token_pair_frequency,
                 audience.contest_spend_by_user, audience.contest_shares_by_origin):
         assert spark_rows(job(spark, root)) == spark_rows(job(spark, sf001))
+
+
+def test_seconds_between_ignores_the_session_zone(spark):
+    from tessera.functions.parsing import seconds_between
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame([("2014-10-18 23:00:00", "2014-10-19 02:30:05")], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        assert df.select(seconds_between("a", "b")).first()[0] == 3 * 3600 + 30 * 60 + 5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
