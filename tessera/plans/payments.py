@@ -92,17 +92,21 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     One JSON parse per line (Spark's JSON reader, in permissive mode with a corrupt-record
     column), then native casts; no Python runs per row."""
     j = F.from_json("registro", _RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = feed.select("arquivo", "linha", "registro", j.alias("j"))
+    # The JSON reader ignores text after the first value, so the line must also begin with '{'
+    # and end with '}' once JSON whitespace is trimmed.
+    text = F.expr("trim(BOTH ' \t\r\n' FROM registro)")
     well_formed = (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
-                   & F.col("registro").rlike(r"(?s)^\s*\{.*\}\s*$"))
+                   & text.startswith("{") & text.endswith("}"))
+    parsed = feed.select("arquivo", "linha", j.alias("j"), well_formed.alias("well_formed"))
     typed = {n: typed_value(F.col(f"j.{n}"), t) for n, t in PAYMENT_FIELDS}
     failures = F.filter(
         F.array(*[F.when(F.col(f"j.{n}").isNotNull() & typed[n].isNull(), F.lit(n)) for n, _ in PAYMENT_FIELDS]),
         lambda x: x.isNotNull())
+    ok = F.col("well_formed")
     return parsed.select(
-        "arquivo", "linha", well_formed.alias("well_formed"),
-        F.when(well_formed, failures).otherwise(F.array().cast("array<string>")).alias("failed"),
-        *[F.when(well_formed, typed[n]).cast(t).alias(n) for n, t in PAYMENT_FIELDS])
+        "arquivo", "linha", "well_formed",
+        F.when(ok, failures).otherwise(F.array().cast("array<string>")).alias("failed"),
+        *[F.when(ok, typed[n]).cast(t).alias(n) for n, t in PAYMENT_FIELDS])
 
 
 def _keys_present() -> F.Column:
