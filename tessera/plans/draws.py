@@ -282,35 +282,37 @@ def contests_missing_results(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 
 
 def overdue_tokens(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per game and token: its last draw, and how many later draws of the game passed without it.
-
-    The count of later draws is a prefix count over each game's draw times. It is done in two
-    levels so no task holds a whole game: a running count over the game's *days* (a calendar-
-    bounded list), and an exact count inside the one day of the token's last draw.
+    """Per game and token: its last draw, and how many of the game's later draws passed without it.
+
+    The considered contests are exactly those that appear in the join of results to the drawn
+    contests, so one join feeds both the tokens and the draw calendar. "Later draws" is a
+    prefix count over each game's draw times, done in two levels so no task holds a whole
+    game: a running count over the game's *days* (a calendar-bounded list), plus the draws of
+    the token's last day that come after its last draw (the few draws of one day, kept as a
+    list per game and day).
     """
     results, contests, lotteries = _inputs(spark, root)
-    considered = (contests.where(_before_or_on("DataSorteio", as_of) & ~F.col("CodigoLoteria").isin(*EXCLUDED_GAMES))
-                  .join(F.broadcast(lotteries.select("CodigoLoteria")), "CodigoLoteria")
-                  .join(results.select("CodigoConcurso").distinct(), "CodigoConcurso", "left_semi")
-                  .select("CodigoConcurso", "CodigoLoteria", "DataSorteio", F.to_date("DataSorteio").alias("dia")))
-    rows = results.select("CodigoConcurso", "Resultado").join(
-        considered.select("CodigoConcurso", "CodigoLoteria", "DataSorteio"), "CodigoConcurso")
+    drawn = (contests.where(_before_or_on("DataSorteio", as_of) & ~F.col("CodigoLoteria").isin(*EXCLUDED_GAMES))
+             .join(F.broadcast(lotteries.select("CodigoLoteria")), "CodigoLoteria")
+             .select("CodigoConcurso", "CodigoLoteria", "DataSorteio"))
+    rows = results.select("CodigoConcurso", "Resultado").join(drawn, "CodigoConcurso")
+    draws_at = (rows.select("CodigoLoteria", "CodigoConcurso", "DataSorteio").distinct()
+                .groupBy("CodigoLoteria", "DataSorteio").agg(F.count(F.lit(1)).alias("n")))
+    per_day = (draws_at.groupBy("CodigoLoteria", F.to_date("DataSorteio").alias("dia"))
+               .agg(F.sum("n").alias("n_day"), F.collect_list(F.struct("DataSorteio", "n")).alias("draws")))
+    per_day = per_day.withColumn(
+        "after_day",
+        F.coalesce(F.sum("n_day").over(Window.partitionBy("CodigoLoteria").orderBy("dia")
+                                       .rowsBetween(1, Window.unboundedFollowing)), F.lit(0)))
     last = (explode_tokens(rows.select("CodigoLoteria", "DataSorteio", "Resultado"), "Resultado")
             .groupBy("CodigoLoteria", "RESULTADO").agg(F.max("DataSorteio").alias("ULTIMO_SORTEIO"))
             .withColumn("dia", F.to_date("ULTIMO_SORTEIO")))
-    per_day = considered.groupBy("CodigoLoteria", "dia").agg(F.count(F.lit(1)).alias("n"))
-    later_days = per_day.withColumn(
-        "after_day",
-        F.coalesce(F.sum("n").over(Window.partitionBy("CodigoLoteria").orderBy("dia")
-                                   .rowsBetween(1, Window.unboundedFollowing)), F.lit(0)),
-    ).select("CodigoLoteria", "dia", "after_day")
-    same_day_later = (last.join(considered.select("CodigoLoteria", "dia", "DataSorteio"), ["CodigoLoteria", "dia"])
-                      .groupBy("CodigoLoteria", "RESULTADO")
-                      .agg(F.count(F.when(F.col("DataSorteio") > F.col("ULTIMO_SORTEIO"), 1)).alias("same_day")))
-    return (last.join(later_days, ["CodigoLoteria", "dia"])
-            .join(same_day_later, ["CodigoLoteria", "RESULTADO"])
-            .select(F.col("CodigoLoteria").alias("CODIGOLOTERIA"), "RESULTADO", "ULTIMO_SORTEIO",
-                    (F.col("after_day") + F.col("same_day")).alias("ATRASO")))
+    later_same_day = F.aggregate(
+        F.filter("draws", lambda d: d["DataSorteio"] > F.col("ULTIMO_SORTEIO")), F.lit(0).cast("bigint"),
+        lambda acc, d: acc + d["n"])
+    return last.join(per_day, ["CodigoLoteria", "dia"]).select(
+        F.col("CodigoLoteria").alias("CODIGOLOTERIA"), "RESULTADO", "ULTIMO_SORTEIO",
+        (F.col("after_day") + later_same_day).alias("ATRASO"))
 
 
 def token_pair_frequency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -327,16 +329,20 @@ def token_pair_frequency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def latest_results_per_game(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per game, its latest contest (by draw time, then larger code) drawn on or before the
-    as-of date that has a non-blank result, with the distinct result texts of that contest."""
+    as-of date that has a non-blank result, with the distinct result texts of that contest.
+
+    One join of usable results to drawn contests feeds both the pick of the latest contest (a
+    partial ``max_by`` per game) and the texts of the picked contests."""
     results, contests, lotteries = _inputs(spark, root)
     usable = results.where(F.trim("Resultado") != "").select("CodigoConcurso", "NumeroSorteio", "Resultado")
-    drawn = (contests.where(_before_or_on("DataSorteio", as_of))
-             .join(usable.select("CodigoConcurso").distinct(), "CodigoConcurso", "left_semi"))
-    latest = drawn.groupBy("CodigoLoteria").agg(
+    drawn = contests.where(_before_or_on("DataSorteio", as_of)).select(
+        "CodigoConcurso", "CodigoLoteria", "NumeroConcurso", "DataSorteio")
+    rows = usable.join(drawn, "CodigoConcurso")
+    latest = rows.groupBy("CodigoLoteria").agg(
         F.max_by(F.struct("CodigoConcurso", "NumeroConcurso", "DataSorteio"),
                  F.struct("DataSorteio", "CodigoConcurso")).alias("c")).select(
         "CodigoLoteria", "c.CodigoConcurso", "c.NumeroConcurso", "c.DataSorteio")
-    texts = (usable.join(latest.select("CodigoConcurso"), "CodigoConcurso", "left_semi")
+    texts = (rows.join(latest.select("CodigoConcurso"), "CodigoConcurso", "left_semi")
              .groupBy("CodigoConcurso", "Resultado").agg(F.min("NumeroSorteio").alias("ns"))
              .groupBy("CodigoConcurso").agg(F.array_sort(F.collect_list(F.struct("ns", "Resultado"))).alias("t"))
              .select("CodigoConcurso", F.transform("t", lambda x: x["Resultado"]).alias("RESULTADOS")))
