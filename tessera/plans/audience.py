@@ -282,16 +282,25 @@ def normalize_user_phones(spark: SparkSession, root: str) -> DataFrame:
     return users.select("CodigoUsuario", "TelefoneCelular", normalize_phone("TelefoneCelular").alias("Phone"))
 
 
-def approx_distinct_bettors_per_contest(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per contest (HyperLogLog++, relative standard deviation ``rsd``).
-
-    The sketches are merged partially on the map side, so the year-end special contest is
-    counted without moving its rows to a single task."""
+def approx_distinct_bettors_per_contest(spark: SparkSession, root: str, sketch: bool = False,
+                                        rsd: float = 0.01) -> DataFrame:
+    """Distinct users who bet in each contest, within the error the report allows.
+
+    By default the count is exact and computed in two levels: (contest, user) pairs are
+    de-duplicated on the map side and shuffled by both columns, so the year-end special contest
+    spreads over many tasks, then each contest's pairs are counted. ``sketch=True`` uses
+    HyperLogLog++ instead (``rsd`` relative standard deviation); its dense buffer is ~13 KB per
+    contest and task at rsd 0.01, which outweighs the pairs when most contests are small, so it
+    only pays off for few, very large contests."""
     parts = read_table(spark, root, "participacoes").select("CodigoPagamento", "CodigoConcurso")
     pays = read_table(spark, root, "pagamentos").select("CodigoPagamento", "CodigoUsuario") \
         .where(F.col("CodigoUsuario").isNotNull())
-    return (parts.join(pays, "CodigoPagamento").groupBy("CodigoConcurso")
-            .agg(F.approx_count_distinct("CodigoUsuario", rsd).cast("bigint").alias("APOSTADORES_EST")))
+    joined = parts.join(pays, "CodigoPagamento")
+    if sketch:
+        return (joined.groupBy("CodigoConcurso")
+                .agg(F.approx_count_distinct("CodigoUsuario", rsd).cast("bigint").alias("APOSTADORES_EST")))
+    return (joined.select("CodigoConcurso", "CodigoUsuario").distinct()
+            .groupBy("CodigoConcurso").agg(F.count(F.lit(1)).alias("APOSTADORES_EST")))
 
 
 def participation_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -185,7 +185,7 @@ def rolling_7day_of(r: DataFrame, days: int = 7) -> DataFrame:
     return daily.withColumn("TOTAL_7D", F.sum("val_geracao").over(w))
 
 
-def quantiles_per_plant(r: DataFrame, accuracy: int = 10000) -> DataFrame:
+def quantiles_per_plant(r: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per plant: exact count of values, approximate median and 95th percentile.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group; ``accuracy`` bounds

@@ -267,7 +267,7 @@ def chain_roots(payments: DataFrame) -> DataFrame:
                         F.col("depth").cast("int").alias("PROFUNDIDADE"))
 
 
-def value_quantiles(payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+def value_quantiles(payments: DataFrame, accuracy: int = 1000) -> DataFrame:
     return (payments.where(F.col("Valor").isNotNull()).groupBy("TipoCompra")
             .agg(F.count(F.lit(1)).alias("N"), F.percentile_approx("Valor", [0.5, 0.9, 0.99], accuracy).alias("_q"))
             .select("TipoCompra", "N", F.col("_q")[0].alias("P50"), F.col("_q")[1].alias("P90"),

@@ -32,10 +32,11 @@ def test_matches_reference_sql(spark, request, name, which):
     assert_same(job(spark, root), duck(root), sql)
 
 
+@pytest.mark.parametrize("sketch", [False, True])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_distinct_bettors_within_error_bound(spark, request, which):
+def test_distinct_bettors_within_error_bound(spark, request, which, sketch):
     root = request.getfixturevalue(which)
-    got = {r[0]: r[1] for r in audience.approx_distinct_bettors_per_contest(spark, root).collect()}
+    got = {r[0]: r[1] for r in audience.approx_distinct_bettors_per_contest(spark, root, sketch=sketch).collect()}
     exact = dict(duck(root).execute(audience.EXACT_DISTINCT_BETTORS_PER_CONTEST_SQL).fetchall())
     assert set(got) == set(exact)
     for contest, n in exact.items():
