@@ -197,7 +197,7 @@ def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_targe
             return _empty_summary(spark)
         accepted = (lines.where(F.col("well_formed"))
                     .join(status.where(F.col("STATUS") == "applied").select("arquivo"), "arquivo", "left_semi"))
-        summary = stage(merge_counts(accepted, status, target), f"{work}/summary")
+        summary = merge_counts(accepted, status, target)
         records = stage(latest_records(accepted), f"{work}/records")
         merged = upsert(target, records, KEYS, broadcast_max_rows)
         rejected = pending.join(status.where(F.col("STATUS") == "rejected").select("arquivo", "MOTIVO"), "arquivo")
