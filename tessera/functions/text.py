@@ -26,9 +26,9 @@ def first_name(c: Column | str, literal: bool = False) -> Column:
     upper-cased and the rest lower-cased (Unicode rules). NULL, empty and all-space names
     give ``''``.
 
-    ``literal=True`` reproduces the formula of the original marketing query, which takes the
-    initial from the *untrimmed* name and the rest from the trimmed one, so ``' ana lima'``
-    gives ``' na'``.
+    ``literal=True`` takes the initial from the *untrimmed* name and the rest from the trimmed
+    one, so ``' ana lima'`` gives ``' na'``; the contest audience list keeps that form so its
+    greetings stay identical to the lists already sent.
     """
     raw = _col(c)
     trimmed = F.trim(raw)

@@ -367,7 +367,7 @@ FROM d a
 """
 
 # Exact per-plant counts and sorted values; the approximate job is checked against the
-# rank-error bound of its contract with these.
+# rank-error bound the job promises with these.
 PLANT_VALUES_SQL = f"""
 WITH {_R}
 SELECT nom_usina, list(val_geracao ORDER BY val_geracao) AS vals FROM r
