@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import day_start_ntz, month_start
 from tessera.functions.text import count_symbol
 from tessera.operators.ranking import top_k_per_group
-from tessera.operators.tokens import explode_tokens, is_even_number, is_odd_number, kept_tokens, token_pairs
+from tessera.operators.tokens import explode_tokens, is_even_number, is_odd_number, token_pairs
 from tessera.sources.sinks import replace_partitions, replace_table
 from tessera.sources.tables import read_table
 
@@ -515,5 +515,5 @@ __all__ = [
     "hot_numbers_report", "token_frequency", "top_tokens_per_lottery", "token_leaders",
     "sports_outcome_shares", "sports_outcome_by_match", "hot_numbers_refresh", "hot_numbers_backfill",
     "token_frequency_monthly", "contests_missing_results", "overdue_tokens", "token_pair_frequency",
-    "latest_results_per_game", "kept_tokens",
+    "latest_results_per_game",
 ]
