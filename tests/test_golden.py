@@ -157,3 +157,17 @@ def test_rejected_files_are_quarantined(spark, tmp_path):
     q = spark.read.parquet(str(tmp_path / "t" / "_quarantine"))
     assert sorted((r["arquivo"], r["linha"], r["MOTIVO"]) for r in q.collect()) == [
         ("b.json", 1, "malformed"), ("b.json", 2, "malformed")]
+
+
+def test_backfill_rerun_replaces_only_its_days(spark, draws_root, tmp_path):
+    out = str(tmp_path / "report")
+    draws.hot_numbers_backfill(spark, draws_root, start="2024-03-29", end="2024-03-31", out=out)
+    before = {r["AS_OF"].isoformat() for r in spark.read.parquet(out).select("AS_OF").distinct().collect()}
+    assert before == {"2024-03-29", "2024-03-30", "2024-03-31"}
+    rerun = draws.hot_numbers_backfill(spark, draws_root, start="2024-03-30", end="2024-03-30", out=out)
+    assert {r["AS_OF"].isoformat() for r in rerun.select("AS_OF").distinct().collect()} == {"2024-03-30"}
+    stored = spark.read.parquet(out)
+    after = {r["AS_OF"].isoformat() for r in stored.select("AS_OF").distinct().collect()}
+    assert after == before
+    per_day = stored.groupBy("AS_OF").count().collect()
+    assert all(r["count"] == 6 for r in per_day)
