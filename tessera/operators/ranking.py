@@ -49,12 +49,13 @@ def argmax_per_group(df: DataFrame, keys: list[str], item: str, value: str) -> D
 
 
 def flag_peak(df: DataFrame, label: str, value: str, flag: str = "is_peak") -> DataFrame:
-    """Adds a flag that is true on exactly one row: the highest non-NULL value, smallest label on ties.
-
-    Meant for results whose size is bounded by a calendar or a clock (days of a range, times
-    of day), where a single ordered partition is cheap.
-    """
-    w = Window.orderBy(F.col(value).desc_nulls_last(), F.col(label).asc())
-    return (df.withColumn("_rn", F.row_number().over(w))
-              .withColumn(flag, (F.col("_rn") == 1) & F.col(value).isNotNull())
-              .drop("_rn"))
+    """Adds a flag that is true on exactly one row: the highest non-NULL value, smallest label on
+    ties. ``label`` must be unique per row.
+
+    The peak is found by a partially combined aggregate (one row) and joined back by label with
+    that single row broadcast, so no task ever holds the whole input."""
+    peak = (df.where(F.col(value).isNotNull())
+            .agg(F.min_by(F.col(label), F.struct(-F.col(value), F.col(label))).alias("_peak_label"))
+            .where(F.col("_peak_label").isNotNull()))
+    joined = df.join(F.broadcast(peak), F.col(label) == F.col("_peak_label"), "left")
+    return joined.withColumn(flag, F.col("_peak_label").isNotNull()).drop("_peak_label")

@@ -1,7 +1,8 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job reads one raw table as an append-only stream, joins static lookups, and keeps a
-running aggregate in Spark's state store. Every micro-batch is partially aggregated before
+running aggregate in Spark's state store. Contest sales and daily generation publish only the
+keys each batch changed; live token counts publish the full current counts every batch. Every micro-batch is partially aggregated before
 its shuffle to the state store, so a hot key (the year-end special contest, a busy day)
 arrives there as one updated row per batch and never holds back the other keys. No job
 uses a watermark: late readings and late result rows must still be counted, and the state
@@ -24,7 +25,7 @@ from tessera.plans import audience, draws, generation
 from tessera.plans.payments import PAYMENT_COLUMNS, apply_staged_files
 from tessera.sources.sinks import VersionedTable
 from tessera.sources.tables import read_table, read_table_stream
-from tessera.streaming.publish import latest_published, publish_complete
+from tessera.streaming.publish import latest_by_key, latest_published, publish_complete, publish_updates
 
 
 def _paths(spark: SparkSession, job: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -36,10 +37,14 @@ def _paths(spark: SparkSession, job: str, out: str | None, checkpoint: str | Non
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def _finish(spark: SparkSession, query: StreamingQuery, out: str) -> DataFrame:
+def _wait(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def _finish(spark: SparkSession, query: StreamingQuery, out: str) -> DataFrame:
+    _wait(query)
     return latest_published(spark, out)
 
 
@@ -51,14 +56,17 @@ def contest_sales_query(spark: SparkSession, root: str, out: str, checkpoint: st
     parts = read_table_stream(spark, root, "participacoes", max_files_per_trigger)
     pools = read_table(spark, root, "grupos").select("CodigoGrupo", "ValorCota", "Origem")
     rows = parts.select("CodigoGrupo", "CodigoConcurso", "Cotas").join(pools, "CodigoGrupo")
-    return publish_complete(audience.shares_by_origin_totals(rows), out, checkpoint, available_now)
+    return publish_updates(audience.shares_by_origin_totals(rows), out, checkpoint, available_now)
 
 
 def contest_sales_stream(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Totals per contest and origin; each batch publishes only the (contest, origin) pairs it
+    changed, and the result is the latest row per pair."""
     out, checkpoint = _paths(spark, "contest_sales_stream", out, checkpoint)
     q = contest_sales_query(spark, root, out, checkpoint, True, max_files_per_trigger)
-    return _finish(spark, q, out)
+    _wait(q)
+    return latest_by_key(spark, out, ["CodigoConcurso", "Origem"])
 
 
 # --- daily generation --------------------------------------------------------------------
@@ -71,14 +79,16 @@ def generation_daily_query(spark: SparkSession, root: str, out: str, checkpoint:
              .groupBy(F.to_date("din_instante").alias("Data"), "nom_subsistema")
              .agg(F.sum("val_geracao").alias("_v"))
              .select("Data", "nom_subsistema", F.coalesce("_v", F.lit(0.0)).alias("val_geracao")))
-    return publish_complete(daily, out, checkpoint, available_now)
+    return publish_updates(daily, out, checkpoint, available_now)
 
 
 def generation_daily_stream(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily totals per subsystem; a late reading re-publishes the corrected total of its day."""
     out, checkpoint = _paths(spark, "generation_daily_stream", out, checkpoint)
     q = generation_daily_query(spark, root, out, checkpoint, True, max_files_per_trigger)
-    return _finish(spark, q, out)
+    _wait(q)
+    return latest_by_key(spark, out, ["Data", "nom_subsistema"])
 
 
 # --- live token counts -------------------------------------------------------------------
@@ -123,9 +133,7 @@ def payments_stream_upsert(spark: SparkSession, root: str, state: str | None = N
                            max_files_per_trigger: int | None = None) -> DataFrame:
     state, checkpoint = _paths(spark, "payments_stream_upsert", state, checkpoint)
     q = payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    _wait(q)
     current = VersionedTable(spark, state).read()
     return current if current is not None else read_table(spark, root, "pagamentos").select(*PAYMENT_COLUMNS)
 

@@ -1,16 +1,22 @@
-"""Publishing the complete current result of a streaming aggregation after every micro-batch.
-
-A streaming aggregation in ``complete`` mode hands ``foreachBatch`` the whole current result.
-Each batch is written to ``<out>/batch=<id>``: a replayed batch (after a failure) rewrites
-the same folder with the same rows, so publishing is idempotent, and readers take the
-newest complete folder. The running state itself lives in Spark's state store under the
-query's checkpoint, so a restart resumes from the last committed batch without losing or
-double-counting input rows.
+"""Publishing the result of a streaming aggregation after every micro-batch.
+
+Two ways, both idempotent (a batch replayed after a failure rewrites its own folder
+``<out>/batch=<id>`` with the same rows) and both resumable (the running state lives in
+Spark's state store under the query's checkpoint, so a restart neither loses nor
+double-counts input rows):
+
+* ``publish_complete`` - ``complete`` mode: every batch writes the whole current result, and
+  readers take the newest folder. Right when consumers need a full snapshot per batch and the
+  result is small (games x tokens).
+* ``publish_updates`` - ``update`` mode: every batch writes only the keys whose totals changed,
+  with their new totals, so the work per batch follows the batch, not the result. Readers take
+  the latest row per key across folders (``latest_by_key``), a partially combined aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -55,3 +61,26 @@ def publish_complete(aggregated: DataFrame, out: str, checkpoint: str, available
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def publish_updates(aggregated: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the streaming query; every batch writes the changed keys with their new totals."""
+    base = out.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def latest_by_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame | None:
+    """The current result from a change log: per key, its row from the newest batch."""
+    if not published_batches(spark, out):
+        return None
+    log = spark.read.parquet(out.rstrip("/"))
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
