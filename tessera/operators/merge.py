@@ -53,9 +53,3 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str],
     present = keyed_target.select(*keys).join(side(keyed.select(*keys)), keys, "left_semi").distinct()
     inserted = keyed.join(side(present), keys, "left_anti")
     return merged.unionByName(unkeyed_target).unionByName(inserted).unionByName(unkeyed)
-
-
-def non_null_key_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys (all parts non-NULL) held by more than one row, with their row count."""
-    return (df.where(_all_keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1))

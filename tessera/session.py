@@ -33,14 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable directory, and return it."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, below the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"

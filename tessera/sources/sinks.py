@@ -33,10 +33,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
