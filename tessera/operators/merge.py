@@ -53,3 +53,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str],
     present = keyed_target.select(*keys).join(side(keyed.select(*keys)), keys, "left_semi").distinct()
     inserted = keyed.join(side(present), keys, "left_anti")
     return merged.unionByName(unkeyed_target).unionByName(inserted).unionByName(unkeyed)
+
+
+def merge_into_table(source: DataFrame, table: str, keys: list[str]) -> None:
+    """The same upsert as a ``MERGE INTO`` on a catalog table that supports row-level operations
+    (a Delta or Iceberg table, for instance), which rewrites only the files holding matched keys
+    instead of the whole table. Plain Parquet tables do not support it; ``upsert`` covers them.
+
+    Matching uses plain equality on ``keys`` (a NULL key never matches, so such records are
+    inserted); every matched target row gets all columns of its record."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(f"{table}.{k}") == F.col(f"_src.{k}"))
+    (source.alias("_src").mergeInto(table, cond)
+     .whenMatched().updateAll()
+     .whenNotMatched().insertAll()
+     .merge())

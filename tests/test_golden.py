@@ -171,3 +171,14 @@ def test_backfill_rerun_replaces_only_its_days(spark, draws_root, tmp_path):
     assert after == before
     per_day = stored.groupBy("AS_OF").count().collect()
     assert all(r["count"] == 6 for r in per_day)
+
+
+def test_merge_into_requires_a_row_level_catalog(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from tessera.operators.merge import merge_into_table
+    spark.createDataFrame([(1, 1, 10.0)], "k1 bigint, k2 bigint, v double").write.parquet(str(tmp_path / "t"))
+    spark.read.parquet(str(tmp_path / "t")).createOrReplaceTempView("plain_payments")
+    src = spark.createDataFrame([(1, 1, 12.5)], "k1 bigint, k2 bigint, v double")
+    with pytest.raises(PySparkException):
+        merge_into_table(src, "plain_payments", ["k1", "k2"])
