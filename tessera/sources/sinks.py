@@ -26,8 +26,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = True) -> DataFrame:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    With ``cluster`` the rows are first shuffled by the partition columns, so each partition is
+    written by one task as one file instead of one small file per task; meant for results whose
+    partitions are small (a report per day), not for partitions of very different sizes."""
+    if cluster:
+        df = df.repartition(*partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
     return df.sparkSession.read.parquet(path)
