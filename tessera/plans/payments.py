@@ -294,6 +294,15 @@ def payments_merge_summary(spark: SparkSession, root: str, out: str | None = Non
     return summary.select("arquivo", "STATUS", "REGISTROS", "ATUALIZADOS", "INSERIDOS")
 
 
+def typed_staged_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged line typed into the 60 payment columns, with ``BEM_FORMADA`` (the line is one
+    JSON object) and ``FALHAS`` (fields present but failing their typing rule); the common first
+    step of the load, its error report and its stream, exposed for inspection."""
+    lines = parse_feed(read_table(spark, root, "pagamentos_json"))
+    return lines.select("arquivo", "linha", F.col("well_formed").alias("BEM_FORMADA"),
+                        F.col("failed").alias("FALHAS"), *PAYMENT_COLUMNS)
+
+
 def staged_payment_errors(spark: SparkSession, root: str) -> DataFrame:
     return staged_errors(parse_feed(read_table(spark, root, "pagamentos_json")))
 

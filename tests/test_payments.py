@@ -203,3 +203,23 @@ def test_value_quantiles_within_rank_bound(spark, request, which):
         for q, col in ((0.5, "P50"), (0.9, "P90"), (0.99, "P99")):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[group][col]]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (group, q)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_typed_lines_equal_replay_typing(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = duckdb.connect().execute(f"SELECT arquivo, linha, registro FROM '{root}/pagamentos_json.parquet'").fetchall()
+    want = {}
+    for a, l, r in rows:
+        rec, failed = parse_line(r)
+        want[(a, l)] = (rec is not None, sorted(failed) if rec is not None else [],
+                        tuple((rec or {}).get(c) for c in payments.PAYMENT_COLUMNS))
+    got = {}
+    for r in payments.typed_staged_payments(spark, root).collect():
+        got[(r["arquivo"], r["linha"])] = (r["BEM_FORMADA"], sorted(r["FALHAS"]),
+                                           tuple(r[c] for c in payments.PAYMENT_COLUMNS))
+    assert set(got) == set(want)
+    from tests.oracle import _norm
+    for k in want:
+        assert got[k][:2] == want[k][:2], k
+        assert _norm(got[k][2], 10) == _norm(want[k][2], 10), k
