@@ -25,6 +25,7 @@ from tessera.plans import audience, draws, generation
 from tessera.plans.payments import PAYMENT_COLUMNS, apply_staged_files
 from tessera.session import run_dir
 from tessera.sources.sinks import VersionedTable
+from tessera.sources.staged import read_staged_files_stream
 from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming.publish import latest_by_key, latest_published, publish_complete, publish_updates
 
@@ -112,11 +113,17 @@ def live_token_counts_stream(spark: SparkSession, root: str, as_of=draws.DEFAULT
 
 
 def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, staged_path: str | None = None) -> StreamingQuery:
     """Each micro-batch settles the staged files it carries (applied or quarantined with the
     reason in the table's commit log) and commits a new table version. Files already settled
-    are skipped, so a batch replayed after a failure applies nothing twice."""
-    feed = read_table_stream(spark, root, "pagamentos_json", max_files_per_trigger)
+    are skipped, so a batch replayed after a failure applies nothing twice.
+
+    The feed is the ``pagamentos_json`` table of ``root`` as it grows, or, with ``staged_path``,
+    the staged JSON Lines files landing in that folder (each file whole in one batch)."""
+    if staged_path:
+        feed = read_staged_files_stream(spark, staged_path, max_files_per_trigger=max_files_per_trigger)
+    else:
+        feed = read_table_stream(spark, root, "pagamentos_json", max_files_per_trigger)
     table = VersionedTable(spark, state)
     initial = read_table(spark, root, "pagamentos")
 
@@ -129,9 +136,9 @@ def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint
 
 
 def payments_stream_upsert(spark: SparkSession, root: str, state: str | None = None, checkpoint: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, staged_path: str | None = None) -> DataFrame:
     state, checkpoint = _paths(spark, "payments_stream_upsert", state, checkpoint)
-    q = payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger)
+    q = payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger, staged_path)
     _wait(q)
     current = VersionedTable(spark, state).read()
     return current if current is not None else read_table(spark, root, "pagamentos").select(*PAYMENT_COLUMNS)

@@ -182,3 +182,20 @@ def test_merge_into_requires_a_row_level_catalog(spark, tmp_path):
     src = spark.createDataFrame([(1, 1, 12.5)], "k1 bigint, k2 bigint, v double")
     with pytest.raises(PySparkException):
         merge_into_table(src, "plain_payments", ["k1", "k2"])
+
+
+def test_staged_files_round_trip(spark, tmp_path):
+    from tessera.sources.staged import read_staged_files
+    folder = tmp_path / "staged"
+    folder.mkdir()
+    # Made-up staged files for the test: one with Windows line ends and no final line feed.
+    (folder / "a.json").write_text('{"CodigoPagamento": 2, "NumeroParcela": 1}\n{"CodigoPagamento": 3}\n')
+    (folder / "b.json").write_text('{"CodigoPagamento": 4}\r\n{"CodigoPagamento": 5')
+    (folder / "notes.txt").write_text("not staged\n")
+    rows = sorted(tuple(r) for r in read_staged_files(spark, str(folder)).collect())
+    assert rows == [("a.json", 1, '{"CodigoPagamento": 2, "NumeroParcela": 1}'), ("a.json", 2, '{"CodigoPagamento": 3}'),
+                    ("b.json", 1, '{"CodigoPagamento": 4}'), ("b.json", 2, '{"CodigoPagamento": 5')]
+    feed = read_staged_files(spark, str(folder))
+    target = _target(spark, [(2, 1, 1.0)])
+    _, log = payments.load_staged_payments_into(spark, str(tmp_path / "t"), target, feed)
+    assert {r["arquivo"]: r["STATUS"] for r in log.collect()} == {"a.json": "applied", "b.json": "rejected"}

@@ -78,3 +78,22 @@ def test_payment_stream_equals_batch_load(spark, sf001, split_root):
     _write_parts(spark, sf001, root, "pagamentos_json", "arquivo", 3)
     got = jobs.payments_stream_upsert(spark, root, max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(payments.load_staged_payments(spark, sf001))
+
+
+def test_payment_stream_from_staged_files(spark, sf001, split_root):
+    root = tempfile.mkdtemp(prefix="tessera-files-", dir=split_root)
+    os.symlink(f"{split_root}/pagamentos.parquet", f"{root}/pagamentos.parquet")
+    staged = os.path.join(root, "staged")
+    os.mkdir(staged)
+    lines = spark.read.parquet(f"{sf001}/pagamentos_json.parquet").orderBy("arquivo", "linha").collect()
+    files: dict[str, list[str]] = {}
+    for r in lines:
+        files.setdefault(r["arquivo"], []).append(r["registro"])
+    for i, name in enumerate(sorted(files)):
+        path = os.path.join(staged, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(files[name]) + "\n")
+        # Files land one after another, in name order.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.payments_stream_upsert(spark, root, max_files_per_trigger=2, staged_path=staged)
+    assert spark_rows(got) == spark_rows(payments.load_staged_payments(spark, sf001))
