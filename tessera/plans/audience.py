@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import month_start, seconds_between
 from tessera.functions.text import first_name, normalize_phone
+from tessera.operators.joins import heavy_keys, skewed_key_join
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import run_dir
 from tessera.sources.sinks import replace_table
@@ -49,7 +50,10 @@ def bets(payments: DataFrame, participations: DataFrame, groups: DataFrame, cont
         parts = parts.where(F.col("CodigoConcurso") == contest)
     pays = confirmed_bet_payments(payments).select("CodigoPagamento", "CodigoUsuario", "Valor")
     pools = groups.select("CodigoGrupo", "ValorCota", "Origem")
-    return (parts.join(pays, "CodigoPagamento").join(pools, "CodigoGrupo")
+    # A pool can hold a large share of all participations (the year-end special's own pool);
+    # its rows meet their pool through a broadcast instead of piling into one join partition.
+    hot_pools = heavy_keys(parts, "CodigoGrupo")
+    return (skewed_key_join(parts.join(pays, "CodigoPagamento"), pools, "CodigoGrupo", heavy=hot_pools)
             .withColumn("VALOR_APOSTA", F.col("Cotas") * F.col("ValorCota")))
 
 
@@ -110,10 +114,20 @@ def contest_spend_by_user_of(payments: DataFrame, participations: DataFrame, gro
 
 
 def contest_shares_by_origin_of(participations: DataFrame, groups: DataFrame) -> DataFrame:
-    """Shares sold and their value per contest and pool origin (payment status not consulted)."""
-    rows = (participations.select("CodigoGrupo", "CodigoConcurso", "Cotas")
-            .join(groups.select("CodigoGrupo", "ValorCota", "Origem"), "CodigoGrupo"))
-    return shares_by_origin_totals(rows)
+    """Shares sold and their value per contest and pool origin (payment status not consulted).
+
+    Participations are first reduced to one row per (pool, contest): the price is per pool, so
+    the value of those rows is the price times their summed shares. A pool holding a large share
+    of all participations then reaches the join with the pools as a handful of rows."""
+    per_pool = participations.groupBy("CodigoGrupo", "CodigoConcurso").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("Cotas").alias("_shares"))
+    rows = per_pool.join(groups.select("CodigoGrupo", "ValorCota", "Origem"), "CodigoGrupo")
+    return rows.groupBy("CodigoConcurso", "Origem").agg(
+        F.sum("_rows").alias("LINHAS"),
+        F.coalesce(F.sum("_shares"), F.lit(0)).alias("COTAS"),
+        F.coalesce(F.sum(F.col("_shares") * F.col("ValorCota")), F.lit(0).cast("decimal(38,2)"))
+        .cast("decimal(38,2)").alias("VALOR"),
+    )
 
 
 def shares_by_origin_totals(rows: DataFrame) -> DataFrame:
