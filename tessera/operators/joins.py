@@ -1,45 +1,56 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``skewed_key_join`` splits a fact table by key heat. Keys holding more than ``heavy_fraction`` of
-the fact rows are *heavy*; there are at most ``1 / heavy_fraction`` of them, a bound that does
-not grow with the data. The dimension rows of the heavy keys (at most one per key, since the
-dimension is unique on the key) are broadcast to the heavy fact rows, which are then joined
-where they already are, without a shuffle; all other rows take the ordinary shuffled join. A
-key with a third of all rows therefore never lands in a single task, whatever the plan around
-the join looks like (adaptive skew splitting does not reach every plan shape).
-
-Finding the heavy keys costs one count and one partially aggregated pass over the fact keys.
+``salted_key_join`` salts only the heavy keys. Keys holding more than ``heavy_fraction`` of the
+rows are *heavy*; there are at most ``1 / heavy_fraction`` of them, a bound that does not grow
+with the data, so their list is small enough to carry in the plan as literals. A heavy key's
+fact rows get a salt in ``[0, salts)`` from a hash of the row (deterministic, so a retried task
+recomputes the same salt), and its dimension row is repeated once per salt; every other key has
+salt 0. The join on (key, salt) then spreads a key with a third of all rows over ``salts``
+partitions, whatever plan surrounds it (adaptive skew splitting does not reach every plan
+shape), while the fact side is still read once.
+
+Finding the heavy keys costs a count and one partially aggregated pass over the key column of a
+source table (the fact itself, or a cheaper table upstream of it), run before the join is planned.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HEAVY_FRACTION = 0.001
+MAX_SALTS = 1024
 
 
-def heavy_keys(fact: DataFrame, key: str, heavy_fraction: float = DEFAULT_HEAVY_FRACTION,
-               total: int | None = None) -> DataFrame:
-    """Keys holding more than ``heavy_fraction`` of the rows (at most ``1 / heavy_fraction`` keys)."""
-    n = fact.count() if total is None else total
+def heavy_key_counts(source: DataFrame, key: str, heavy_fraction: float = DEFAULT_HEAVY_FRACTION
+                     ) -> tuple[list, int, int]:
+    """(heavy keys, their largest row count, the per-key row limit). At most ``1 / heavy_fraction``
+    keys can exceed the limit, so the returned list is bounded whatever the data size."""
+    n = source.count()
     limit = max(1, int(n * heavy_fraction))
-    return (fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > limit).select(key))
+    rows = (source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > limit).collect())
+    return [r[key] for r in rows], max((r["_n"] for r in rows), default=0), limit
 
 
-def skewed_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, heavy: DataFrame | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` for ``how`` in inner/left, with heavy keys joined by broadcast.
+def salted_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, source: DataFrame | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` for ``how`` in inner/left, with heavy keys salted.
 
-    ``dim`` must hold at most one row per ``key``. ``heavy`` may be given when the heavy keys are
-    cheaper to find on a table upstream of ``fact`` (it must come from ``heavy_keys``, so that
-    its size bound holds)."""
+    ``dim`` must hold at most one row per ``key``. ``source`` is where heavy keys are counted
+    (default ``fact``); any table whose key distribution follows the fact's will do."""
     if how not in ("inner", "left"):
-        raise ValueError("skewed_key_join supports inner and left joins")
-    heavy = F.broadcast(heavy if heavy is not None else heavy_keys(fact, key, heavy_fraction))
-    hot_fact = fact.join(heavy, key, "left_semi")
-    cold_fact = fact.join(heavy, key, "left_anti")
-    hot_dim = dim.join(heavy, key, "left_semi")
-    return (hot_fact.join(F.broadcast(hot_dim), key, how)
-            .unionByName(cold_fact.join(dim, key, how)))
+        raise ValueError("salted_key_join supports inner and left joins")
+    keys, top, limit = heavy_key_counts(source if source is not None else fact, key, heavy_fraction)
+    if not keys:
+        return fact.join(dim, key, how)
+    salts = min(MAX_SALTS, max(2, math.ceil(top / limit)))
+    hot = F.col(key).isin(keys)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
+        .cast("int"))
+    salted_dim = dim.withColumn(
+        "_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

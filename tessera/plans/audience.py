@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import month_start, seconds_between
 from tessera.functions.text import first_name, normalize_phone
-from tessera.operators.joins import heavy_keys, skewed_key_join
+from tessera.operators.joins import salted_key_join
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import run_dir
 from tessera.sources.sinks import replace_table
@@ -51,9 +51,8 @@ def bets(payments: DataFrame, participations: DataFrame, groups: DataFrame, cont
     pays = confirmed_bet_payments(payments).select("CodigoPagamento", "CodigoUsuario", "Valor")
     pools = groups.select("CodigoGrupo", "ValorCota", "Origem")
     # A pool can hold a large share of all participations (the year-end special's own pool);
-    # its rows meet their pool through a broadcast instead of piling into one join partition.
-    hot_pools = heavy_keys(parts, "CodigoGrupo")
-    return (skewed_key_join(parts.join(pays, "CodigoPagamento"), pools, "CodigoGrupo", heavy=hot_pools)
+    # its rows are salted over several join partitions instead of piling into one.
+    return (salted_key_join(parts.join(pays, "CodigoPagamento"), pools, "CodigoGrupo", source=parts)
             .withColumn("VALOR_APOSTA", F.col("Cotas") * F.col("ValorCota")))
 
 

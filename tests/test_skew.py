@@ -80,3 +80,15 @@ def test_hot_keys_give_exact_results(spark, skewed_root, forced_skew, name):
     job, sql = CASES[name]
     assert_same(job(spark, skewed_root), duck(skewed_root), sql)
 
+
+
+def test_salted_join_equals_plain_join(spark, skewed_root):
+    from tessera.operators.joins import heavy_key_counts, salted_key_join
+    parts = spark.read.parquet(f"{skewed_root}/participacoes.parquet")
+    pools = spark.read.parquet(f"{skewed_root}/grupos.parquet").select("CodigoGrupo", "ValorCota", "Origem")
+    keys, top, limit = heavy_key_counts(parts, "CodigoGrupo", 0.01)
+    assert 1 in keys and top >= 10000 and limit == 305
+    for how in ("inner", "left"):
+        salted = salted_key_join(parts, pools, "CodigoGrupo", how, heavy_fraction=0.01)
+        plain = parts.join(pools, "CodigoGrupo", how)
+        assert sorted(map(str, salted.collect())) == sorted(map(str, plain.select(*salted.columns).collect()))
