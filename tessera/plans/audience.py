@@ -190,12 +190,14 @@ def quarantine_participations(participations: DataFrame, groups: DataFrame, paym
     """Every participation with ``PROBLEMA``: the first failing check, or NULL when it passes.
 
     Checks, in order: unknown pool, unknown payment, contest differing from the pool's,
-    missing or non-positive share count. Pools are unique per code; payment codes are reduced
-    to their distinct values before the join, so no participation is multiplied."""
+    missing or non-positive share count. Pools are unique per code (heavy pools are salted);
+    payment codes are reduced to their distinct values before the join, so no participation is
+    multiplied."""
     pools = groups.select("CodigoGrupo", F.col("CodigoConcurso").alias("_pool_contest"), F.lit(True).alias("_pool"))
     pays = payments.select("CodigoPagamento").where(F.col("CodigoPagamento").isNotNull()).distinct() \
         .withColumn("_pay", F.lit(True))
-    checked = participations.join(pools, "CodigoGrupo", "left").join(pays, "CodigoPagamento", "left")
+    with_pools = salted_key_join(participations, pools, "CodigoGrupo", "left")
+    checked = with_pools.join(pays, "CodigoPagamento", "left")
     problem = (F.when(F.col("_pool").isNull(), "pool_unknown")
                .when(F.col("_pay").isNull(), "payment_unknown")
                .when(F.col("CodigoConcurso") != F.col("_pool_contest"), "contest_mismatch")
