@@ -9,8 +9,8 @@ salt 0. The join on (key, salt) then spreads a key with a third of all rows over
 partitions, whatever plan surrounds it (adaptive skew splitting does not reach every plan
 shape), while the fact side is still read once.
 
-Finding the heavy keys costs a count and one partially aggregated pass over the key column of a
-source table (the fact itself, or a cheaper table upstream of it), run before the join is planned.
+Finding the heavy keys costs one small Spark job over the key column of a source table (the fact
+itself, or a cheaper table upstream of it), run before the join is planned.
 """
 
 from __future__ import annotations
@@ -22,28 +22,50 @@ from pyspark.sql import functions as F
 
 DEFAULT_HEAVY_FRACTION = 0.001
 MAX_SALTS = 1024
+# Below this estimated size a skewed join is cheap anyway, and looking for heavy keys would cost
+# more than it saves.
+DEFAULT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from file sizes; no Spark job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def heavy_key_counts(source: DataFrame, key: str, heavy_fraction: float = DEFAULT_HEAVY_FRACTION
                      ) -> tuple[list, int, int]:
-    """(heavy keys, their largest row count, the per-key row limit). At most ``1 / heavy_fraction``
-    keys can exceed the limit, so the returned list is bounded whatever the data size."""
-    n = source.count()
+    """(heavy keys, their largest row count, the per-key row limit).
+
+    One Spark job returns the total and the ``1 / heavy_fraction`` largest key counts together (a
+    union over one partially combined aggregate, ordered and limited per task); only keys above
+    the limit can be among them, so the list that reaches the driver is bounded whatever the
+    data size."""
+    cap = math.ceil(1 / heavy_fraction)
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc()).limit(cap).select(F.lit(False).alias("_total"), key, "_n")
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(True).alias("_total"), F.lit(None).cast(source.schema[key].dataType).alias(key), "_n")
+    rows = top.unionByName(total).collect()
+    n = next((r["_n"] for r in rows if r["_total"]), 0) or 0
     limit = max(1, int(n * heavy_fraction))
-    rows = (source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > limit).collect())
-    return [r[key] for r in rows], max((r["_n"] for r in rows), default=0), limit
+    heavy = [(r[key], r["_n"]) for r in rows if not r["_total"] and r["_n"] > limit]
+    return [k for k, _ in heavy], max((c for _, c in heavy), default=0), limit
 
 
 def salted_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, source: DataFrame | None = None) -> DataFrame:
+                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, source: DataFrame | None = None,
+                    min_bytes: int | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` for ``how`` in inner/left, with heavy keys salted.
 
     ``dim`` must hold at most one row per ``key``. ``source`` is where heavy keys are counted
-    (default ``fact``); any table whose key distribution follows the fact's will do."""
+    (default ``fact``); any table whose key distribution follows the fact's will do. When the
+    source is estimated below ``min_bytes`` (default ``DEFAULT_MIN_BYTES``) the plain join is used."""
     if how not in ("inner", "left"):
         raise ValueError("salted_key_join supports inner and left joins")
-    keys, top, limit = heavy_key_counts(source if source is not None else fact, key, heavy_fraction)
+    src = source if source is not None else fact
+    if estimated_bytes(src) < (DEFAULT_MIN_BYTES if min_bytes is None else min_bytes):
+        return fact.join(dim, key, how)
+    keys, top, limit = heavy_key_counts(src, key, heavy_fraction)
     if not keys:
         return fact.join(dim, key, how)
     salts = min(MAX_SALTS, max(2, math.ceil(top / limit)))
