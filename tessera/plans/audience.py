@@ -227,8 +227,9 @@ def sales_curve(payments: DataFrame, participations: DataFrame, contests: DataFr
     paid = (payments.where(F.col("CodigoPagamento").isNotNull() & F.col("Data").isNotNull())
             .groupBy("CodigoPagamento").agg(F.min("Data").alias("pago")))
     drawn = contests.where(F.col("DataSorteio").isNotNull()).select("CodigoConcurso", "DataSorteio")
-    rows = (participations.select("CodigoPagamento", "CodigoConcurso", "Cotas")
-            .join(paid, "CodigoPagamento").join(drawn, "CodigoConcurso"))
+    parts = participations.select("CodigoPagamento", "CodigoConcurso", "Cotas")
+    # The year-end special holds a large share of all participations: salt it in the contest join.
+    rows = salted_key_join(parts.join(paid, "CodigoPagamento"), drawn, "CodigoConcurso", source=parts)
     seconds = seconds_between("pago", "DataSorteio")
     hours = F.greatest(F.floor(seconds / 3600), F.lit(0)).cast("bigint")
     per_hour = rows.groupBy("CodigoConcurso", hours.alias("HORAS_ANTES")).agg(

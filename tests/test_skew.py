@@ -98,3 +98,10 @@ def test_salted_join_equals_plain_join(spark, skewed_root):
         salted = salted_key_join(parts, pools, "CodigoGrupo", how, heavy_fraction=0.01, min_bytes=0)
         plain = parts.join(pools, "CodigoGrupo", how)
         assert sorted(map(str, salted.collect())) == sorted(map(str, plain.select(*salted.columns).collect()))
+
+
+def test_sales_curve_with_salting_matches_plain(spark, sf001, always_salt):
+    from tests.oracle import spark_rows
+    salted = audience.contest_sales_curve(spark, sf001)
+    assert_same(salted, duck(sf001), audience.CONTEST_SALES_CURVE_SQL)
+    assert spark_rows(salted)
