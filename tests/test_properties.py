@@ -72,3 +72,16 @@ def test_seconds_between_ignores_the_session_zone(spark):
         assert df.select(seconds_between("a", "b")).first()[0] == 3 * 3600 + 30 * 60 + 5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_outcome_shares_add_up_to_100(spark, sf001):
+    import re
+    from decimal import Decimal
+    for day in ("2024-12-31", "2024-06-30", "2023-03-15"):
+        text = draws.sports_outcome_shares(spark, sf001, as_of=day).first()["DEZENAS"]
+        if text is None:
+            continue
+        parts = [Decimal(x) for x in re.findall(r"(-?\d+\.\d{2})%", text)]
+        assert len(parts) == 3 and sum(parts) == Decimal("100.00")
+    for r in draws.sports_outcome_by_match(spark, sf001).collect():
+        assert abs(r["HOME"] + r["DRAW"] + r["AWAY"] - 100.0) < 1e-9
