@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.parsing import NUMBER_PATTERN, month_start
+from tessera.functions.parsing import month_start
 from tessera.operators.graph import follow_links
 from tessera.operators.merge import DEFAULT_BROADCAST_MAX_ROWS, upsert
 from tessera.session import remove_own_folder, run_dir, stage
@@ -77,9 +77,14 @@ def typed_value(raw: F.Column, type_name: str) -> F.Column:
     if type_name == "string":
         return raw
     if type_name == "bigint":
-        return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,0)").try_cast("bigint"))
+        # The decimal cast accepts exactly the plainly written numbers (no NaN, infinities or
+        # suffixes) and rounds a fraction half away from zero.
+        return text.try_cast("decimal(38,0)").try_cast("bigint")
     if type_name == "double":
-        return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+        # Only digits, signs, points and exponents may appear; the cast rejects any other
+        # arrangement. Cheaper per value than a regular expression, and equivalent to it.
+        plain = F.translate(text, "0123456789+-.eE", "") == ""
+        return F.when(plain, text.try_cast("double"))
     if type_name == "timestamp_ntz":
         return text.try_cast("timestamp_ntz")
     raise ValueError(type_name)
