@@ -7,7 +7,8 @@ The package is organised by concern:
 * ``tessera.functions`` - ``Column`` expressions: text cleanup, name and phone formatting,
                           contact-format rules, lenient number and instant parsing.
 * ``tessera.operators`` - reusable DataFrame operators: token explosion, top-k and arg-extremes,
-                          upsert, connected components, pointer chasing.
+                          salted joins for heavy keys, upsert, connected components,
+                          pointer chasing.
 * ``tessera.plans``     - the jobs themselves (draws, audience, payments, generation,
                           contacts, school), each a function of DataFrames plus a runner
                           that reads the tables from a folder.

@@ -25,7 +25,7 @@ JOBS = [
     generation.hydro_plant_extremes_by_state, generation.monthly_generation_by_type, generation.generation_data_gaps,
     generation.duplicate_generation_readings, generation.plant_peak_hour, generation.rolling_7day_generation,
     generation.approx_generation_quantiles, generation.daily_generation_forecast,
-    payments.staged_payment_errors, payments.payments_target_key_audit, payments.daily_confirmed_revenue,
+    payments.staged_payment_errors, payments.typed_staged_payments, payments.payments_target_key_audit, payments.daily_confirmed_revenue,
     payments.payment_status_mix_monthly, payments.approx_payment_value_quantiles,
     contacts.validate_contacts, contacts.contact_quality_summary, contacts.user_locale_conflicts,
     contacts.user_segment_snapshot,

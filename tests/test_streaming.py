@@ -97,3 +97,21 @@ def test_payment_stream_from_staged_files(spark, sf001, split_root):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     got = jobs.payments_stream_upsert(spark, root, max_files_per_trigger=2, staged_path=staged)
     assert spark_rows(got) == spark_rows(payments.load_staged_payments(spark, sf001))
+
+
+def test_live_token_counts_snapshot_and_restart(spark, sf001, split_root):
+    root = tempfile.mkdtemp(prefix="tessera-live-", dir=split_root)
+    partial = tempfile.mkdtemp(prefix="tessera-live-partial-", dir=split_root)
+    for folder in (root, partial):
+        for name in ("concursos", "loterias"):
+            os.symlink(f"{split_root}/{name}.parquet", f"{folder}/{name}.parquet")
+    chunks = _write_parts(spark, sf001, root, "resultados", "CodigoConcurso", 3, first=2)
+    _write_parts(spark, sf001, partial, "resultados", "CodigoConcurso", 3, first=2)
+    out, ck = f"{root}/_out", f"{root}/_ck"
+    first = jobs.live_token_counts_stream(spark, root, out=out, checkpoint=ck, max_files_per_trigger=1)
+    assert spark_rows(first) == spark_rows(draws.token_frequency(spark, partial))
+    df = spark.read.parquet(f"{sf001}/resultados.parquet")
+    df.where(F.col("CodigoConcurso").isin(chunks[2])).coalesce(1).write.mode("append").parquet(
+        f"{root}/resultados.parquet")
+    final = jobs.live_token_counts_stream(spark, root, out=out, checkpoint=ck, max_files_per_trigger=1)
+    assert spark_rows(final) == spark_rows(draws.token_frequency(spark, sf001))
