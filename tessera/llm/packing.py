@@ -9,6 +9,7 @@ fullest one closes. No task needs another's state, nothing is shuffled, and memo
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -150,3 +151,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
                  pa.array(places_of[:, 0]), pa.array(places_of[:, 1])], schema=schema)
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(pack, PIECES)
+
+
+def packed_documents(spark, root: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens. ``tokenizer`` is the path of a vocabulary file; by
+    default ``word_bpe_49k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return pack_documents(docs, tokenizer or default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
