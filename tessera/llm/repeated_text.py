@@ -128,11 +128,12 @@ def _stretches(of: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return of[first], at[first], at[last]
 
 
-def _compare(length: int):
+def _compare(length: int, slices: int):
     """Finds equal strings among the contexts of each shard, read in order of their shard.
 
     Repeated strings come out as stretches of starts. Strings of an anchor with several shards also come out with
-    a fingerprint: each distinct one once, with its start if it is still alone."""
+    a fingerprint: each distinct one once, with its start if it is still alone. Fingerprints leave in packed lists,
+    one for each slice of their range."""
     def flush(held: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(held)
         texts = [np.frombuffer(b.as_buffer(), np.uint8) for b in table.column("bytes")]
@@ -146,12 +147,17 @@ def _compare(length: int):
         places = begin[of[send]] + at[send]
         prints = _part_hashes(_running(np.concatenate(texts)), places, places + length) if len(send) else np.empty(0, np.uint64)
         context = table.column("context").to_numpy()
-        alone = ~again[send]
+        own = np.stack([prints.view(np.int64), context[of[send]], np.where(again[send], -1, at[send])], 1)
+        slice_of = (prints % np.uint64(slices)).astype(np.int64)
+        own = own[by := np.argsort(slice_of, kind="stable")]
+        cuts = np.searchsorted(slice_of[by], np.arange(slices + 1))
+        filled = np.flatnonzero(np.diff(cuts))
+        packed = [own[cuts[i]: cuts[i + 1]].tobytes() for i in filled]
+        none = [None] * len(filled)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([context[row], context[of[send]]])), pa.array(np.concatenate([low, at[send]])),
-             pa.array(np.concatenate([high, np.where(alone, at[send], -1)])),
-             pa.array(np.concatenate([np.zeros(len(row), np.int64), prints.view(np.int64)]),
-                      mask=np.arange(len(row) + len(send)) < len(row))], names=["context", "low", "high", "print"])
+            [pa.array([*context[row].tolist(), *none], pa.int64()), pa.array([*low.tolist(), *none], pa.int64()),
+             pa.array([*high.tolist(), *none], pa.int64()), pa.array([None] * len(row) + filled.tolist(), pa.int64()),
+             pa.array([None] * len(row) + packed, pa.binary())], names=["context", "low", "high", "slice", "prints"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -176,12 +182,16 @@ def _compare(length: int):
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Starts whose string another shard holds too, found by binary search in the sorted fingerprints."""
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is not None:
-        prints = table.column("print").to_numpy()
+    packed = [np.frombuffer(b.as_buffer(), np.int64) for batch in batches for b in batch.column("prints")]
+    if packed:
+        prints, context, start = np.concatenate(packed).reshape(-1, 3).T
         ordered = np.sort(prints)
         several = np.searchsorted(ordered, prints, "right") - np.searchsorted(ordered, prints, "left") > 1
-        yield from table.filter(pa.array(several & (table.column("high").to_numpy() >= 0))).select(["context", "low", "high"]).to_batches()
+        found = np.flatnonzero(several & (start >= 0))
+        found = found[np.lexsort((start[found], context[found]))]
+        numbers, of = np.unique(context[found], return_inverse=True)
+        of, low, high = _stretches(of, start[found])
+        yield pa.RecordBatch.from_arrays([pa.array(numbers[of]), pa.array(low), pa.array(high)], names=["context", "low", "high"])
 
 
 def _text(kept: bytes) -> str:
@@ -236,10 +246,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, finish: Callable[[bytes],
     dealt = (found.where("bytes is not null").select("anchor", "context", "starts", "bytes").join(crowds, "anchor").withColumn("shards", shards)
              .withColumn("shard", F.xxhash64("anchor", F.pmod("context", "shards")))
              .repartition("shard").dropDuplicates(["shard", "context"]).sortWithinPartitions("shard"))
+    spread = crowds.withColumn("shards", shards).where("shards > 1").agg(F.sum("n")).first()[0] or 0
+    slices = 1 + spread // SHARD_CONTEXTS  # lists of fingerprints keep their size as contexts grow in number
     compared = stage(dealt.select("shard", "shards", "context", "starts", "bytes").mapInArrow(
-        _compare(length), "context long, low long, high long, print long"), f"{work}/compared")
-    merged = (compared.where("print is not null").repartition("print").mapInArrow(_merge, "context long, low long, high long"))
-    repeated = compared.where("print is null").select("context", "low", "high").unionByName(merged)
+        _compare(length, slices), "context long, low long, high long, slice long, prints binary"), f"{work}/compared")
+    merged = (compared.where("prints is not null").select("slice", "prints").repartition("slice")
+              .mapInArrow(_merge, "context long, low long, high long"))
+    repeated = compared.where("prints is null").select("context", "low", "high").unionByName(merged)
     whole = contexts.where("copies > 1").select("context")
     starts = (members.join(repeated.withColumnsRenamed({"low": "from", "high": "to"}), "context")
               .select("text_key", (F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to")).alias("high"))
