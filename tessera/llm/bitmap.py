@@ -16,9 +16,9 @@ def build(keys: DataFrame, bits: int = 26) -> np.ndarray:
     place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
     words = (keys.select(F.shiftright(place, 6).cast("int").alias("slot"),
                          F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
-             .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow())
     out = np.zeros(1 << (bits - 6), np.uint64)
-    out[words.slot.to_numpy(np.int64)] = words.bits.to_numpy(np.int64).view(np.uint64)
+    out[words["slot"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.sampling import distinct_texts
 from tessera.llm.words import NOT_LETTERS, text_bytes
 from tessera.session import run_dir, stage
 
@@ -51,11 +52,10 @@ def _triples(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int
 
 
 def train(docs: DataFrame, most_texts: int = 4000) -> TextModel:
-    """Learns triples from at most ``most_texts`` texts with a known ``lang`` (smallest hash of text first).
+    """Learns triples from at most ``most_texts`` texts with a known ``lang`` (see ``sampling``).
 
     Only sums per language and triple reach the driver. Without labelled texts only ``und`` is known."""
-    labelled = (docs.where("lang is not null and text is not null").select("lang", "text")
-                .orderBy(F.xxhash64("text"), "lang").limit(most_texts))
+    labelled = distinct_texts(docs.where("lang is not null").select("lang", "text"), most_texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,7 @@ def train(docs: DataFrame, most_texts: int = 4000) -> TextModel:
                                                      names=["lang", "triple", "n"])
 
     sums = (labelled.mapInArrow(count, "lang string, triple int, n long").groupBy("lang", "triple")
-            .agg(F.sum("n").alias("n")).toPandas())
+            .agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(sums.lang.unique())
     table = np.full((1 << _BITS, len(languages) + 1), 0.05)
     table[sums.triple, np.searchsorted(languages, sums.lang)] += sums.n

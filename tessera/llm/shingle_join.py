@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
+from tessera.llm.sampling import distinct_texts
 from tessera.llm.words import blocks, mix, shingle_hashes
 from tessera.operators.graph import connected_components
 from tessera.session import run_dir, stage
@@ -44,7 +45,7 @@ def _class_of(own: np.ndarray) -> int:
 
 
 def frequent_ngrams(docs: DataFrame, size: int, most_texts: int = 8192, least: int = 4) -> np.ndarray:
-    """A bitmap of n-grams found in at least ``least`` of at most ``most_texts`` texts (smallest hash first).
+    """A bitmap of n-grams found in at least ``least`` of at most ``most_texts`` texts (see ``sampling``).
 
     It only shapes the global order, and any order gives the same result; this one keeps common lines and
     passages from making candidates."""
@@ -53,8 +54,7 @@ def frequent_ngrams(docs: DataFrame, size: int, most_texts: int = 8192, least: i
             for _, own in _sets(batch.column("text"), size, None):
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["key"])
 
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(most_texts)
-    counted = sample.repartition(16).mapInArrow(spread, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counted = distinct_texts(docs.select("text"), most_texts).mapInArrow(spread, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     return bitmap.build(counted.where(F.col("n") >= least).select("key"), 24)
 
 

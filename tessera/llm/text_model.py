@@ -156,9 +156,9 @@ def build_filter(words: DataFrame, total: int) -> tuple[CountFilter, dict[str, f
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype("i4")), pa.array(bits.view(np.int64))], names=["slot", "bits"])
 
     entries = own.mapInArrow(hashed, "key long, share double").unionByName(grams)
-    filled = entries.mapInArrow(enter, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
+    filled = entries.mapInArrow(enter, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)  # its size bounds what reaches the driver
-    table[filled.slot.to_numpy()] = filled.bits.to_numpy().view(np.uint64)
+    table[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return CountFilter(table), units
 
 
@@ -242,8 +242,8 @@ def _frequent(scored: DataFrame) -> DataFrame:
 
 def _sum_scores(docs: DataFrame, scored: DataFrame, total: int, base_end: float, end: float, end_known: bool) -> DataFrame:
     spark = docs.sparkSession
-    top = _frequent(scored).toPandas().sort_values("key")
-    known = spark.sparkContext.broadcast((top.key.to_numpy(), np.stack([top.base, top.score, top.n > 0], 1).astype(float)))
+    top = _frequent(scored).toArrow().sort_by("key")
+    known = spark.sparkContext.broadcast((top["key"].to_numpy(), np.stack([top["base"].to_numpy(), top["score"].to_numpy(), top["n"].to_numpy() > 0], 1)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = known.value

@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, bits: int = 18, most_texts: int =
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text")
-            .mapInArrow(terms, "doc_id long, toxic int, terms binary").toPandas())
+            .mapInArrow(terms, "doc_id long, toxic int, terms binary").toArrow().to_pandas())
     rows = rows.sort_values(["doc_id", "toxic"], kind="stable")
     sizes = [len(t) // 4 for t in rows.terms]
     return fit(np.frombuffer(b"".join(rows.terms), "<i4").astype(np.int64), np.concatenate([[0], sizes]).cumsum().astype(int),
