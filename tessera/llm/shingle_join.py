@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
 from tessera.llm.sampling import distinct_texts
 from tessera.llm.words import blocks, mix, shingle_hashes
 from tessera.operators.graph import connected_components
-from tessera.session import run_dir, stage
+from tessera.session import remove_own_folder, run_dir, stage
 
 _TOP = np.uint64(1 << 62)
 
@@ -81,9 +81,17 @@ def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> li
     return out
 
 
-def _may_reach(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
-    """Whether two sets of these sizes whose first common element has these places can reach the threshold."""
-    return ((100 + percent) * (1 + F.least(n_a - at_a, n_b - at_b)) >= percent * (n_a + n_b))
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """``class, other, common`` for pairs that may reach the threshold, from one row per shared first n-gram.
+
+    All that two sets share up to the end of the shorter of their first parts is known. What may follow is bounded
+    by the size of one set after its first part and of the other after the last n-gram they share."""
+    rest = lambda n: F.ceil(percent * F.col(n) / 100) - 1
+    most = F.greatest(F.least(rest("n"), F.col("o_n") - F.col("o_at")), F.least(rest("o_n"), F.col("n") - F.col("at")))
+    return (pairs.where(100 * F.least("n", "o_n") >= percent * F.greatest("n", "o_n"))
+            .groupBy("class", "other").agg(F.count(F.lit(1)).alias("common"), *(F.max(c).alias(c) for c in ("n", "at", "o_n", "o_at")))
+            .where((100 + percent) * (F.col("common") + most) >= percent * (F.col("n") + F.col("o_n")))
+            .select("class", "other", "common"))
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -135,21 +143,18 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
 
     centre = found.groupBy("key").agg(F.min(F.struct("class", "n", "at")).alias("c"), F.max("class").alias("last")).where("c.class < last")
-    near = (found.join(centre, "key").where(F.col("class") != F.col("c.class"))
-            .where(_may_reach(F.col("n"), F.col("at"), F.col("c.n"), F.col("c.at"), percent))
-            .groupBy("class", F.col("c.class").alias("other")).agg(F.count(F.lit(1)).alias("common")))
+    near = _candidates(found.join(centre, "key").where(F.col("class") != F.col("c.class")).select(
+        "class", "n", "at", F.col("c.class").alias("other"), F.col("c.n").alias("o_n"), F.col("c.at").alias("o_at")), percent)
     best = near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other"))
-    links = stage(_verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres"), f"{work}/links")
+    links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     placed = stage(found.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")), f"{work}/placed")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
     still = placed.join(open_keys, "key")
-    other = still.select("key", *(F.col(c).alias(f"o_{c}") for c in ("class", "n", "at", "component")))
-    rest = (still.join(other, "key").where("class < o_class and component != o_component")
-            .where(_may_reach(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at"), percent))
-            .select("class", F.col("o_class").alias("other")).distinct())
-    links = links.unionByName(stage(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"), f"{work}/more_links"))
+    other = still.select("key", F.col("class").alias("other"), *(F.col(c).alias(f"o_{c}") for c in ("n", "at", "component")))
+    rest = _candidates(still.join(other, "key").where("class < other and component != o_component"), percent)
+    links = links.unionByName(_verified(docs, rest.select("class", "other"), text_keys, size, percent, frequent, f"{work}/rest"))
 
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     known = rows.where("n > 0").select("doc_id", "n", "class").join(groups, "class", "left").select(
@@ -181,9 +186,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
             yield pa.RecordBatch.from_arrays([pa.array([_class_of(own) for own in found], pa.int64()),
                                               pa.array([own.tobytes() for own in found], pa.binary())], names=["class", "grams"])
 
-    built = (docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary")
-             .join(ends, "class", "left_semi"))
-    built = stage(built.groupBy("class").agg(F.first("grams").alias("grams")), f"{work}/sets")
+    built = stage(docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary"), f"{work}/sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +200,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
                 keep += [i for i, n in zip(run.tolist(), overlaps(probe, sets, needed), strict=True) if n >= 0]
             yield pa.RecordBatch.from_arrays([pa.array(own[keep]), pa.array(other[keep])], names=["class", "other"])
 
-    return (pairs.join(built, "class").join(built.select(F.col("class").alias("other"), F.col("grams").alias("other_grams")), "other")
-            .select("class", "other", "grams", "other_grams").mapInArrow(compare, "class long, other long"))
+    # Copies of a text may have sent their set once from each task, so a pair can come more than once.
+    links = stage(pairs.join(built, "class").join(built.select(F.col("class").alias("other"), F.col("grams").alias("other_grams")), "other")
+                  .select("class", "other", "grams", "other_grams").mapInArrow(compare, "class long, other long").distinct(), f"{work}/links")
+    remove_own_folder(docs.sparkSession, f"{work}/sets")
+    return links
 
 
 def near_duplicate_documents(spark, root: str) -> DataFrame:
