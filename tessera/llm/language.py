@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.sampling import distinct_texts
-from tessera.llm.words import NOT_LETTERS, text_bytes
+from tessera.llm.words import NOT_LETTERS, small_batches, text_bytes
 from tessera.session import run_dir, stage
 
 UNKNOWN = "und"
@@ -58,7 +58,7 @@ def train(docs: DataFrame, most_texts: int = 4000) -> TextModel:
     labelled = distinct_texts(docs.where("lang is not null").select("lang", "text"), most_texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             langs = np.array(batch.column("lang").to_pylist())
             for first, triples, bounds in _triples(batch.column("text")):
                 owner = np.repeat(langs[first: first + len(bounds) - 1], np.diff(bounds))
@@ -81,7 +81,7 @@ def text_evidence(rows: DataFrame, model: TextModel, tempering: float = 0.1) ->
     Neighbouring triples overlap and so tell less than independent ones would; ``tempering`` scales their
     sum down accordingly."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sums, letters = np.zeros((batch.num_rows, len(model.languages))), np.zeros(batch.num_rows, np.int64)
             for first, triples, bounds in _triples(batch.column("_text")):
                 letters[first: first + len(bounds) - 1] = np.diff(bounds)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -278,7 +280,7 @@ def detect(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     NULL and empty texts have no spans. Repeated rows give repeated results."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             base, added = find_spans(batch.column("text").to_pylist(), tagger)
             counts = np.array([[sum(k == kind for _, k, _ in spans) for kind in range(len(KINDS))] for spans in base],
                               np.int64).reshape(-1, len(KINDS))
@@ -306,7 +308,7 @@ def mask(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
         return "".join([*parts, text[done:]]) if spans else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             new = [masked(t, a + b) for t, a, b in zip(texts, *find_spans(texts, tagger), strict=True)]
             at = batch.schema.get_field_index("text")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
 from tessera.llm.suffixes import common_prefixes, suffix_array
-from tessera.llm.words import mix, text_bytes
+from tessera.llm.words import mix, small_batches, text_bytes
 from tessera.session import run_dir, stage
 
 GRAM = 32  # bytes hashed for an anchor
@@ -212,7 +212,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, finish: Callable[[bytes],
     long = docs.where(F.octet_length("text") >= length).select("text", "text_key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = batch.column("text_key").to_numpy()
             for row, _, _, anchor, _, _, _ in anchors(batch.column("text"), length):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in _pairs(anchor, keys[row])], names=["key", "text_key", "n"])
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, finish: Callable[[bytes],
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         sent: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = batch.column("text_key").to_numpy()
             fresh = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool)
             for row, low, high, anchor, context, place, text in anchors(batch.column("text"), length):
@@ -286,7 +286,7 @@ def _removed(starts: list[dict], size: int, length: int) -> list[tuple[int, int]
 def _without(docs: DataFrame, cover: DataFrame, touched, length: int, finish: Callable[[bytes], str]) -> DataFrame:
     """Texts that lose nothing are finished where they are read; only the others meet their stretches by a join."""
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             later = bitmap.holds(touched.value, batch.column("text_key").to_numpy().view(np.uint64))
             texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
@@ -297,7 +297,7 @@ def _without(docs: DataFrame, cover: DataFrame, touched, length: int, finish: Ca
                 names=["doc_id", "text_key", "n_bytes", "bytes", "kept"])
 
     def late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, removed, spans = [], [], []
             for text, done, starts in zip(*(batch.column(c).to_pylist() for c in ("bytes", "kept", "starts")), strict=True):
                 gone = _removed(starts or [], len(text or b""), length)

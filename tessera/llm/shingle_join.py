@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
 from tessera.llm.sampling import distinct_texts
-from tessera.llm.words import blocks, mix, shingle_hashes
+from tessera.llm.words import blocks, mix, shingle_hashes, small_batches
 from tessera.operators.graph import connected_components
 from tessera.session import remove_own_folder, run_dir, stage
 
@@ -50,7 +50,7 @@ def frequent_ngrams(docs: DataFrame, size: int, most_texts: int = 8192, least: i
     It only shapes the global order, and any order gives the same result; this one keeps common lines and
     passages from making candidates."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, own in _sets(batch.column("text"), size, None):
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["key"])
 
@@ -108,7 +108,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     frequent = spark.sparkContext.broadcast(frequent_ngrams(docs, size))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             classes, sizes, first = [], [], []
             for _, own in _sets(batch.column("text"), size, frequent.value):
                 n = len(own)
@@ -127,7 +127,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, sizes = batch.column("first").flatten().to_numpy().view(np.uint64), batch.column("first").value_lengths().to_numpy()
             own, n = batch.column("class").to_numpy(), batch.column("n").to_numpy()
             fresh = np.array([c not in seen and not seen.add(c) for c in own.tolist()], bool)
@@ -178,7 +178,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = batch.column("text_key").to_numpy()
             take = [i for i in np.flatnonzero(bitmap.holds(wanted.value, keys.view(np.uint64))).tolist()
                     if keys[i] not in seen and not seen.add(keys[i])]
@@ -189,7 +189,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
     built = stage(docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary"), f"{work}/sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own, other = (batch.column(c).to_numpy() for c in ("class", "other"))
             order = np.argsort(other, kind="stable")
             keep = []

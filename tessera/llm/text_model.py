@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import blocks, mix, text_bytes
+from tessera.llm.words import blocks, mix, small_batches, text_bytes
 from tessera.session import run_dir, stage
 
 ORDERS = (2, 4, 6)  # lengths of the byte n-grams, the predicted byte included
@@ -94,7 +94,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(words[at], pa.binary()), pa.array(np.bincount(back, n, len(at)).astype(np.int64))],
                                               names=["word", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             train = batch.column("_train").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
                 if not len(block.hashes):
@@ -117,21 +117,21 @@ def build_filter(words: DataFrame, total: int) -> tuple[CountFilter, dict[str, f
     letters = words.where("n > 0").select(F.concat(F.lit(b" "), "word", F.lit(b" ")).cast("string").alias("text"), "n")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> pa.RecordBatch:
+            keys, counts = _merged(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
         for batch in batches:
             starts, grams = byte_grams(batch.column("text"))
             n = np.repeat(batch.column("n").to_numpy(), np.diff(starts))
-            for kind in grams:
-                for own in kind:
-                    ids, sums = _merged(own, n)
-                    keys, counts = np.concatenate([keys, ids]), np.concatenate([counts, sums])
-            if len(keys) > 3_000_000:
-                keys, counts = _merged(keys, counts)
-                if len(keys) > 2_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        keys, counts = _merged(keys, counts)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            held += [_merged(own, n) for kind in grams for own in kind]
+            if sum(len(keys) for keys, _ in held) > 3_000_000:
+                yield merged()
+        if held:
+            yield merged()
 
     bytes_total = letters.agg(F.sum((F.octet_length("text") - 1) * F.col("n"))).first()[0] or 0
     units = {"word": max(1.0, total / MOST_GRAMS), "bytes": max(1.0, bytes_total / MOST_GRAMS)}
@@ -247,7 +247,7 @@ def _sum_scores(docs: DataFrame, scored: DataFrame, total: int, base_end: float,
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = known.value
-        for batch in batches:
+        for batch in small_batches(batches):
             parts = []
             for block in blocks(batch.column("text")):
                 own = block.hashes.view(np.int64)

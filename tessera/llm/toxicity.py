@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import NOT_LETTERS, blocks
+from tessera.llm.words import NOT_LETTERS, blocks, small_batches
 
 BEGINNINGS = (5, 6, 8)
 
@@ -107,7 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, bits: int = 18, most_texts: int =
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, bounds = terms_of(batch.column("text"), bits)
             raw = [found[a:b].astype("<i4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(raw, pa.binary())],
@@ -128,7 +128,7 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             p = 1 / (1 + np.exp(-margins(shared.value, *terms_of(batch.column("text"), bits))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(p), pa.array((p >= threshold).astype("i4"))],
