@@ -134,24 +134,24 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             row = np.repeat(np.arange(len(sizes)), sizes)
             at = np.arange(len(keys)) - np.repeat(sizes.cumsum() - sizes, sizes)
             keep = np.flatnonzero(bitmap.holds(more.value, keys) & fresh[row])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(own[row[keep]]), pa.array(n[row[keep]]),
-                                              pa.array(at[keep] + 1)], names=["key", "class", "n", "at"])
+            shared_by = 1000 * np.bincount(row[keep], minlength=len(sizes)) // np.maximum(sizes, 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[keep].view(np.int64)), *(pa.array(c[row[keep]]) for c in (own, n, shared_by)), pa.array(at[keep] + 1)],
+                names=["key", "class", "n", "typical", "at"])
 
     # One row for each class and n-gram that may occur in another class too.
-    found = stage(rows.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, at long")
-                  .groupBy("key", "class").agg(F.first("n").alias("n"), F.first("at").alias("at")), f"{work}/found")
+    found = stage(rows.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, typical long, at long")
+                  .groupBy("key", "class").agg(*(F.first(c).alias(c) for c in ("n", "typical", "at"))), f"{work}/found")
     text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
 
-    centre = found.groupBy("key").agg(F.min(F.struct("class", "n", "at")).alias("c"), F.max("class").alias("last")).where("c.class < last")
+    # Edited copies often differ more from each other than from their model, whose n-grams nearly all occur again.
+    centre = found.groupBy("key").agg(F.max(F.struct("typical", "class", "n", "at")).alias("c"), F.count(F.lit(1)).alias("of")).where("of > 1")
     near = _candidates(found.join(centre, "key").where(F.col("class") != F.col("c.class")).select(
         "class", "n", "at", F.col("c.class").alias("other"), F.col("c.n").alias("o_n"), F.col("c.at").alias("o_at")), percent)
     best = near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other"))
     links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
-    groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
-    placed = stage(found.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")), f"{work}/placed")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    still = placed.join(open_keys, "key")
+    still = stage(_open(found, links), f"{work}/open")
     other = still.select("key", F.col("class").alias("other"), *(F.col(c).alias(f"o_{c}") for c in ("n", "at", "component")))
     rest = _candidates(still.join(other, "key").where("class < other and component != o_component"), percent)
     links = links.unionByName(_verified(docs, rest.select("class", "other"), text_keys, size, percent, frequent, f"{work}/rest"))
@@ -164,6 +164,14 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             .unionByName(rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
 
 
+def _open(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of ``found`` whose n-gram occurs in more than one group, with their group so far."""
+    groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
+    placed = found.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    several = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    return placed.join(several, "key")
+
+
 def _memberships(links: DataFrame) -> DataFrame:
     """Both ends of each link hold the second end as a key."""
     return links.select(F.col("class").alias("item"), F.col("other").alias("key")).unionByName(
