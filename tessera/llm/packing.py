@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_500_000
 _LONGEST_CACHED = 64
 _SPECIAL = re.compile(rb"<\|")
 
@@ -35,6 +35,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.ignores_case = all(
+            self.tokenizer.encode(c).ids == self.tokenizer.encode(c.lower()).ids for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -52,15 +54,21 @@ class WordTokenizer:
             out[w] = np.array(ids, "<u4").tobytes()
         return out
 
+    def _words(self, text: str) -> list[bytes]:
+        """Words of a text, in lower case where the vocabulary ignores case: fewer distinct ones to encode.
+        Texts that may hold a special token keep theirs."""
+        raw = text.encode("utf-8", "replace")
+        return (raw.lower() if self.ignores_case and b"<|" not in raw else raw).split()
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         for i in range(0, len(texts), 256):
-            split = [(t or "").encode("utf-8", "replace").split() for t in texts[i: i + 256]]
+            split = [self._words(t or "") for t in texts[i: i + 256]]
             new = set().union(*split) - self.known.keys()
             if len(self.known) + len(new) > _CACHED_WORDS:
                 self.known = {}
                 new = set().union(*split)
-            fresh = self._encode(sorted(new)) if new else {}
+            fresh = self._encode(list(new)) if new else {}
             self.known.update((w, v) for w, v in fresh.items() if len(w) <= _LONGEST_CACHED)
             fresh = {w: v for w, v in fresh.items() if len(w) > _LONGEST_CACHED}
             for words in split:
