@@ -11,6 +11,7 @@ blocks, and every pair of blocks is compared once.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,10 @@ from tessera.llm.vectors import key_runs, matrix, same_width, usable
 from tessera.operators.graph import connected_components
 from tessera.session import run_dir, stage
 
-BANDS, BAND_BITS, BLOCK_ROWS = 16, 12, 512
+BANDS, BAND_BITS, BLOCK_ROWS = 20, 16, 512
 
 
+@functools.cache
 def rotations(width: int, bits: int, seed: int = 7) -> list[np.ndarray]:
     """Random orthogonal matrices that together have at least ``bits`` columns."""
     rng = np.random.default_rng([seed, width])
@@ -71,7 +73,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, sure: float = 5.0) ->
     whether that is the row's own. Rows without a label and vectors that are NULL, zero or hold NULL or
     non-finite components link with nothing. Repeated rows link with each other. Vectors of different length
     never link. Two vectors at a cosine of 0.98 miss each other in every band with a probability of about
-    0.001, closer ones less; ``sure`` is the width of the confidence bound in standard deviations.
+    0.0002, closer ones less; ``sure`` is the width of the confidence bound in standard deviations.
     """
     spark, work = vectors.sparkSession, run_dir(vectors.sparkSession, "link_vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
