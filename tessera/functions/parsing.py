@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A plainly written decimal number: optional sign, digits with an optional decimal point,
 # optional exponent. No NaN, no infinities, no type suffixes, no thousands separators.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DAY_FIRST_INSTANT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DAY_FIRST_INSTANT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,12 +24,13 @@ def _col(c: Column | str) -> Column:
 
 
 def to_number_or_null(c: Column | str, decimal_mark: str = ".") -> Column:
-    """Text to double after trimming spaces; anything that is not a number gives NULL."""
+    """Text to double after trimming spaces; anything that is not a number, or too large for a double, gives NULL."""
     text = F.trim(_col(c))
     if decimal_mark != ".":
         # A '.' in a decimal-comma file is not a decimal point, so text holding one is rejected.
         text = F.when(~text.contains("."), F.replace(text, F.lit(decimal_mark), F.lit(".")))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_iso_instant(c: Column | str) -> Column:

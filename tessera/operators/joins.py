@@ -21,15 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HEAVY_FRACTION = 0.001
-MAX_SALTS = 1024
-# Below this estimated size a skewed join is cheap anyway, and looking for heavy keys would cost
-# more than it saves.
-DEFAULT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from file sizes; no Spark job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def heavy_key_counts(source: DataFrame, key: str, heavy_fraction: float = DEFAULT_HEAVY_FRACTION
@@ -53,22 +44,19 @@ def heavy_key_counts(source: DataFrame, key: str, heavy_fraction: float = DEFAUL
 
 
 def salted_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, source: DataFrame | None = None,
-                    min_bytes: int | None = None) -> DataFrame:
+                    heavy_fraction: float = DEFAULT_HEAVY_FRACTION, source: DataFrame | None = None
+                    ) -> DataFrame:
     """``fact.join(dim, key, how)`` for ``how`` in inner/left, with heavy keys salted.
 
     ``dim`` must hold at most one row per ``key``. ``source`` is where heavy keys are counted
-    (default ``fact``); any table whose key distribution follows the fact's will do. When the
-    source is estimated below ``min_bytes`` (default ``DEFAULT_MIN_BYTES``) the plain join is used."""
+    (default ``fact``); any table whose key distribution follows the fact's will do."""
     if how not in ("inner", "left"):
         raise ValueError("salted_key_join supports inner and left joins")
     src = source if source is not None else fact
-    if estimated_bytes(src) < (DEFAULT_MIN_BYTES if min_bytes is None else min_bytes):
-        return fact.join(dim, key, how)
     keys, top, limit = heavy_key_counts(src, key, heavy_fraction)
     if not keys:
         return fact.join(dim, key, how)
-    salts = min(MAX_SALTS, max(2, math.ceil(top / limit)))
+    salts = max(2, math.ceil(top / limit))
     hot = F.col(key).isin(keys)
     salted_fact = fact.withColumn(
         "_salt", F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)

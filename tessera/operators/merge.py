@@ -13,9 +13,8 @@ records are those whose key is absent from the target (a left anti join against
 distinct matching keys). There is no full outer join, because adaptive execution can split a
 hot key on the left side of left outer, semi and anti joins, but not in a full outer join.
 
-When the source holds at most ``broadcast_max_rows`` records (counted first, one small
-action), the records are broadcast and the target is never shuffled, which matters when a
-small daily feed meets a very large table. Above the limit the same plan runs with shuffles.
+Spark broadcasts the records by itself where their stored size allows it, so a small daily feed
+leaves a very large target unshuffled.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 100_000
-
 
 def _all_keys_present(keys: list[str], prefix: str = "") -> F.Column:
     cond = F.lit(True)
@@ -33,39 +30,16 @@ def _all_keys_present(keys: list[str], prefix: str = "") -> F.Column:
     return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str],
-           broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, source_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """The target after applying ``source`` (same columns as ``target``, in its order)."""
     columns = target.columns
     src = source.select(*columns)
-    n = source_rows if source_rows is not None else src.count()
-    small = n <= broadcast_max_rows
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     keyed_target, unkeyed_target = target.where(_all_keys_present(keys)), target.where(~_all_keys_present(keys))
     keyed, unkeyed = src.where(_all_keys_present(keys)), src.where(~_all_keys_present(keys))
     renamed = keyed.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_present"))
     cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    merged = keyed_target.join(side(renamed), cond, "left").select(
+    merged = keyed_target.join(renamed, cond, "left").select(
         *[F.when(F.col("_s_present"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
-    present = keyed_target.select(*keys).join(side(keyed.select(*keys)), keys, "left_semi").distinct()
-    inserted = keyed.join(side(present), keys, "left_anti")
+    present = keyed_target.select(*keys).join(keyed.select(*keys), keys, "left_semi").distinct()
+    inserted = keyed.join(present, keys, "left_anti")
     return merged.unionByName(unkeyed_target).unionByName(inserted).unionByName(unkeyed)
-
-
-def merge_into_table(source: DataFrame, table: str, keys: list[str]) -> None:
-    """The same upsert as a ``MERGE INTO`` on a catalog table that supports row-level operations
-    (a Delta or Iceberg table, for instance), which rewrites only the files holding matched keys
-    instead of the whole table. Plain Parquet tables do not support it; ``upsert`` covers them.
-
-    Matching uses plain equality on ``keys`` (a NULL key never matches, so such records are
-    inserted); every matched target row gets all columns of its record."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(f"{table}.{k}") == F.col(f"_src.{k}"))
-    (source.alias("_src").mergeInto(table, cond)
-     .whenMatched().updateAll()
-     .whenNotMatched().insertAll()
-     .merge())

@@ -204,7 +204,7 @@ def sports_outcome_by_match(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     windowed = contests_in_window(contests, as_of).where(F.col("CodigoLoteria") == game)
     rows = (results.select("CodigoConcurso", "Resultado")
             .join(windowed.select("CodigoConcurso"), "CodigoConcurso")
-            .where(F.col("Resultado").rlike(f"^[421]{{{slots}}}$")))
+            .where(F.col("Resultado").rlike(f"^[421]{{{slots}}}\\z")))
     aggs = [F.count(F.lit(1)).alias("JOGOS")]
     for i in range(1, slots + 1):
         sym = F.substring("Resultado", i, 1)
@@ -322,6 +322,21 @@ def token_pair_frequency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return counts.select(F.col("CodigoLoteria").alias("CODIGOLOTERIA"), "TOKEN_A", "TOKEN_B", "FREQ")
 
 
+def jackpots_in_order(contests: DataFrame) -> DataFrame:
+    """Each dated contest's carried-over jackpot, its change from the game's previous contest and whether it
+    fell, which only a win brings about. One game's draws fit one task: they are bounded by the calendar."""
+    in_order = Window.partitionBy("CodigoLoteria").orderBy("DataSorteio", "NumeroConcurso", "CodigoConcurso")
+    change = F.col("ValorAcumulado") - F.lag("ValorAcumulado").over(in_order)
+    return (contests.where(F.col("DataSorteio").isNotNull())
+            .select("CodigoLoteria", "CodigoConcurso", "NumeroConcurso", "DataSorteio", "ValorAcumulado", change.alias("VARIACAO"))
+            .withColumn("ZEROU", F.col("VARIACAO") < 0))
+
+
+def jackpot_carryover_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Jackpot build-ups and resets of every game, contest by contest."""
+    return jackpots_in_order(read_table(spark, root, "concursos"))
+
+
 def latest_results_per_game(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per game, its latest contest (by draw time, then larger code) drawn on or before the
     as-of date that has a non-blank result, with the distinct result texts of that contest.
@@ -512,3 +527,11 @@ __all__ = [
     "token_frequency_monthly", "contests_missing_results", "overdue_tokens", "token_pair_frequency",
     "latest_results_per_game",
 ]
+
+JACKPOT_CARRYOVER_BY_GAME_SQL = """
+SELECT *, VARIACAO < 0 AS ZEROU FROM (
+  SELECT CodigoLoteria, CodigoConcurso, NumeroConcurso, DataSorteio, ValorAcumulado,
+         ValorAcumulado - lag(ValorAcumulado) OVER (
+           PARTITION BY CodigoLoteria ORDER BY DataSorteio, NumeroConcurso, CodigoConcurso) AS VARIACAO
+  FROM concursos WHERE DataSorteio IS NOT NULL)
+"""

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.parsing import month_start
 from tessera.operators.graph import follow_links
-from tessera.operators.merge import DEFAULT_BROADCAST_MAX_ROWS, upsert
+from tessera.operators.merge import upsert
 from tessera.session import remove_own_folder, run_dir, stage
 from tessera.sources.sinks import VersionedTable
 from tessera.sources.tables import read_table
@@ -66,9 +66,9 @@ PAYMENT_FIELDS = [
 ]
 PAYMENT_COLUMNS = [name for name, _ in PAYMENT_FIELDS]
 
-_CORRUPT = "_corrupt_record"
-_RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_COLUMNS]
-                           + [T.StructField(_CORRUPT, T.StringType())])
+_END = "_fim"
+_RAW_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*PAYMENT_COLUMNS, _END]]))
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def typed_value(raw: F.Column, type_name: str) -> F.Column:
@@ -86,7 +86,8 @@ def typed_value(raw: F.Column, type_name: str) -> F.Column:
         plain = F.translate(text, "0123456789+-.eE", "") == ""
         return F.when(plain, text.try_cast("double"))
     if type_name == "timestamp_ntz":
-        return text.try_cast("timestamp_ntz")
+        # The cast alone would also take a bare year, and drop a zone offset.
+        return F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ntz"))
     raise ValueError(type_name)
 
 
@@ -94,15 +95,13 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed line with ``well_formed``, the array ``failed`` of fields that break their
     rule, and the 60 typed payment columns.
 
-    One JSON parse per line (Spark's JSON reader, in permissive mode with a corrupt-record
-    column), then native casts; no Python runs per row."""
-    j = F.from_json("registro", _RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    # The JSON reader ignores text after the first value, so the line must also begin with '{'
-    # and end with '}' once JSON whitespace is trimmed.
-    text = F.expr("trim(BOTH ' \t\r\n' FROM registro)")
-    well_formed = (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
-                   & text.startswith("{") & text.endswith("}"))
-    parsed = feed.select("arquivo", "linha", j.alias("j"), well_formed.alias("well_formed"))
+    One JSON parse per line, then native casts; no Python runs per row. A JSON reader ignores what
+    follows the first value, so the line is read as the first element of an array that ends with a
+    mark: only a line that is exactly one object leaves two elements with the mark second."""
+    j = F.from_json(F.concat(F.lit("["), "registro", F.lit(f',{{"{_END}":"1"}}]')), _RAW_SCHEMA)
+    one = (F.size("all") == 2) & F.get("all", F.lit(0)).isNotNull() & (F.get("all", F.lit(1))[_END] == "1")
+    parsed = feed.select("arquivo", "linha", j.alias("all")).select(
+        "arquivo", "linha", F.get("all", F.lit(0)).alias("j"), F.coalesce(one, F.lit(False)).alias("well_formed"))
     typed = {n: typed_value(F.col(f"j.{n}"), t) for n, t in PAYMENT_FIELDS}
     failures = F.filter(
         F.array(*[F.when(F.col(f"j.{n}").isNotNull() & typed[n].isNull(), F.lit(n)) for n, _ in PAYMENT_FIELDS]),
@@ -182,46 +181,68 @@ def merge_counts(accepted: DataFrame, status: DataFrame, target: DataFrame) -> D
         .cast("bigint").alias("INSERIDOS")))
 
 
-def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_target: DataFrame, feed: DataFrame,
-                       broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def file_contents(feed: DataFrame) -> DataFrame:
+    """``arquivo, CONTEUDO``: a digest of each staged file's numbered lines, in any order."""
+    line = F.xxhash64("linha", "registro")
+    return feed.groupBy("arquivo").agg(F.concat_ws(":", F.count(F.lit(1)), F.bit_xor(line)).alias("CONTEUDO"))
+
+
+def _unsettled(feed: DataFrame, done: DataFrame | None) -> DataFrame:
+    """The lines of files that are new, or were rejected and have changed since.
+
+    A file that was applied and has changed is an error: applying it again would count it twice, and
+    leaving its new lines out would lose them."""
+    if done is None:
+        return feed
+    settled = done.groupBy("arquivo").agg(F.max(F.col("STATUS") == "applied").alias("_applied"),
+                                          F.collect_set("CONTEUDO").alias("_seen"))
+    seen = file_contents(feed).join(settled, "arquivo").withColumn("_same", F.array_contains("_seen", F.col("CONTEUDO")))
+    changed = seen.where(F.col("_applied") & ~F.col("_same")).select("arquivo").orderBy("arquivo").first()
+    if changed:
+        raise ValueError(f"staged file {changed['arquivo']} was applied and has changed since")
+    return feed.join(seen.where("_same").select("arquivo"), "arquivo", "left_anti")
+
+
+def apply_staged_files(spark: SparkSession, table: VersionedTable, initial_target: DataFrame, feed: DataFrame) -> DataFrame:
     """Applies the files of ``feed`` not yet settled in ``table``'s log and commits a new version.
 
-    Returns the log rows of this step (empty when there was nothing new). Files already in the
-    log, applied or rejected, are skipped, so a retry after a crash or a replayed stream batch
-    never applies a file twice. The lines of rejected files are kept, with the reason, in the
+    Returns the log rows of this step (empty when there was nothing new). Files that the log holds
+    with the same content are skipped, so a retry never applies a file twice; a rejected file that
+    was corrected is taken again. The lines of rejected files are kept, with the reason, in the
     table's ``_quarantine`` folder under the same commit number."""
     current = table.read()
     target = current if current is not None else initial_target.select(*PAYMENT_COLUMNS)
-    done = table.log()
-    pending = feed if done is None else feed.join(done.select("arquivo").distinct(), "arquivo", "left_anti")
+    pending = _unsettled(feed, table.log())
     work = f"{table.root}/_work/{uuid.uuid4().hex}"
     try:
         lines = stage(parse_feed(pending), f"{work}/lines")
         status = stage(file_status(lines), f"{work}/status")
         if status.isEmpty():
             return _empty_summary(spark)
-        accepted = (lines.where(F.col("well_formed"))
-                    .join(status.where(F.col("STATUS") == "applied").select("arquivo"), "arquivo", "left_semi"))
-        summary = merge_counts(accepted, status, target)
-        records = stage(latest_records(accepted), f"{work}/records")
-        merged = upsert(target, records, KEYS, broadcast_max_rows)
+        accepted = _accepted(lines, status)
+        summary = merge_counts(accepted, status, target).join(file_contents(pending), "arquivo")
+        merged = upsert(target, stage(latest_records(accepted), f"{work}/records"), KEYS)
         rejected = pending.join(status.where(F.col("STATUS") == "rejected").select("arquivo", "MOTIVO"), "arquivo")
         version = table.commit(merged, summary, {"quarantine": rejected.select("arquivo", "linha", "registro", "MOTIVO")})
-        return table.log().where(F.col("version") == version).drop("version", "commit")
+        return table.log().where(F.col("version") == version).drop("version", "commit", "CONTEUDO")
     finally:
         remove_own_folder(spark, work)
 
 
+def _accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
+    return (lines.where(F.col("well_formed"))
+            .join(status.where(F.col("STATUS") == "applied").select("arquivo"), "arquivo", "left_semi"))
+
+
 def _empty_summary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "arquivo string, STATUS string, MOTIVO string, REGISTROS bigint, "
                                      "ATUALIZADOS bigint, INSERIDOS bigint")
 
 
-def load_staged_payments_into(spark: SparkSession, state_root: str, initial_target: DataFrame, feed: DataFrame,
-                              broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
+def load_staged_payments_into(spark: SparkSession, state_root: str, initial_target: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs the load against the versioned table at ``state_root``; returns (table, log of this run)."""
     table = VersionedTable(spark, state_root)
-    summary = apply_staged_files(spark, table, initial_target, feed, broadcast_max_rows)
+    summary = apply_staged_files(spark, table, initial_target, feed)
     current = table.read()
     return (current if current is not None else initial_target.select(*PAYMENT_COLUMNS)), summary
 
@@ -291,12 +312,14 @@ def load_staged_payments(spark: SparkSession, root: str, out: str | None = None)
     return table
 
 
-def payments_merge_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per staged file of the load: applied or rejected, lines, rows updated and inserted."""
-    state = out or f"{run_dir(spark, 'payments_merge_summary')}/pagamentos"
-    _, summary = load_staged_payments_into(spark, state, read_table(spark, root, "pagamentos"),
-                                           read_table(spark, root, "pagamentos_json"))
-    return summary.select("arquivo", "STATUS", "REGISTROS", "ATUALIZADOS", "INSERIDOS")
+def payments_merge_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged file of a load: applied or rejected, lines, rows updated and inserted. Only counts; no
+    table is written."""
+    lines = stage(parse_feed(read_table(spark, root, "pagamentos_json")).select("arquivo", "linha", "well_formed", "failed", *KEYS),
+                  f"{run_dir(spark, 'payments_merge_summary')}/lines")
+    status = file_status(lines)
+    counts = merge_counts(_accepted(lines, status), status, read_table(spark, root, "pagamentos"))
+    return counts.select("arquivo", "STATUS", "REGISTROS", "ATUALIZADOS", "INSERIDOS")
 
 
 def typed_staged_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +332,9 @@ def typed_staged_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_payment_errors(spark: SparkSession, root: str) -> DataFrame:
-    return staged_errors(parse_feed(read_table(spark, root, "pagamentos_json")))
+    """Every problem of the staged feed. The feed is parsed once; only keys and failures are kept."""
+    lines = parse_feed(read_table(spark, root, "pagamentos_json")).select("arquivo", "linha", "well_formed", "failed", *KEYS)
+    return staged_errors(stage(lines, f"{run_dir(spark, 'staged_payment_errors')}/lines"))
 
 
 def payments_target_key_audit(spark: SparkSession, root: str) -> DataFrame:

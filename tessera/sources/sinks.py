@@ -39,12 +39,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], clus
     return df.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class VersionedTable:
     """A table at ``root`` whose versions live in ``root/v=<n>`` and whose commits are listed
     in ``root/_log`` (one Parquet file per commit, with a ``version`` column).
@@ -59,23 +53,27 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
 
-    def log(self) -> DataFrame | None:
-        if not _exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.parquet(self.log_path)
-
-    def current_version(self) -> int | None:
-        """The newest committed version: the highest ``commit=<n>`` folder of the log that
-        finished writing (a listing, no Spark job)."""
+    def _commits(self) -> list[int]:
+        """Versions whose ``commit=<n>`` folder of the log finished writing (a listing, no Spark job)."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.log_path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(p):
+            return []
+        return [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                if st.isDirectory() and st.getPath().getName().startswith("commit=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+
+    def log(self) -> DataFrame | None:
+        """The rows of all finished commits; an unfinished one has changed nothing."""
+        commits = self._commits()
+        if not commits:
             return None
-        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-                    if st.isDirectory() and st.getPath().getName().startswith("commit=")
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        return max(versions) if versions else None
+        return (self.spark.read.option("basePath", self.log_path)
+                .parquet(*(f"{self.log_path}/commit={v}" for v in sorted(commits))))
+
+    def current_version(self) -> int | None:
+        return max(self._commits(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version

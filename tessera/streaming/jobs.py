@@ -114,9 +114,10 @@ def live_token_counts_stream(spark: SparkSession, root: str, as_of=draws.DEFAULT
 
 def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None, staged_path: str | None = None) -> StreamingQuery:
-    """Each micro-batch settles the staged files it carries (applied or quarantined with the
-    reason in the table's commit log) and commits a new table version. Files already settled
-    are skipped, so a batch replayed after a failure applies nothing twice.
+    """Each micro-batch adds its lines to the table's ``_feed`` folder, in a folder of its own that a repeated
+    batch replaces. ``apply_feed`` then applies all files gathered so far in one step, so files that arrived
+    in parts are whole again, and the table is written once for many batches. Call it when a run has ended,
+    or now and then beside a continuous one, at times when no file is half delivered.
 
     The feed is the ``pagamentos_json`` table of ``root`` as it grows, or, with ``staged_path``,
     the staged JSON Lines files landing in that folder (each file whole in one batch)."""
@@ -124,13 +125,13 @@ def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint
         feed = read_staged_files_stream(spark, staged_path, max_files_per_trigger=max_files_per_trigger)
     else:
         feed = read_table_stream(spark, root, "pagamentos_json", max_files_per_trigger)
-    table = VersionedTable(spark, state)
-    initial = read_table(spark, root, "pagamentos")
+    # An empty first part, so that a run without any new line finds a feed to read.
+    spark.createDataFrame([], "arquivo string, linha bigint, registro string").write.mode("overwrite").parquet(f"{state}/_feed/batch=-1")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_staged_files(batch.sparkSession, table, initial, batch)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.select("arquivo", "linha", "registro").write.mode("overwrite").parquet(f"{state}/_feed/batch={batch_id}")
 
-    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -140,9 +141,18 @@ def payments_stream_upsert(spark: SparkSession, root: str, state: str | None = N
     state, checkpoint = _paths(spark, "payments_stream_upsert", state, checkpoint)
     q = payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger, staged_path)
     _wait(q)
-    current = VersionedTable(spark, state).read()
-    return current if current is not None else read_table(spark, root, "pagamentos").select(*PAYMENT_COLUMNS)
+    return apply_feed(spark, root, state)
+
+
+def apply_feed(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Applies every staged file gathered below ``state`` that is not settled yet; returns the payments table."""
+    table, initial = VersionedTable(spark, state), read_table(spark, root, "pagamentos")
+    schema = "arquivo string, linha bigint, registro string, batch bigint"
+    feed = spark.read.schema(schema).parquet(f"{state}/_feed").drop("batch")
+    apply_staged_files(spark, table, initial, feed)
+    current = table.read()
+    return current if current is not None else initial.select(*PAYMENT_COLUMNS)
 
 
 __all__ = ["contest_sales_stream", "generation_daily_stream", "live_token_counts_stream", "payments_stream_upsert",
-           "contest_sales_query", "generation_daily_query", "token_counts_query", "payments_upsert_query"]
+           "contest_sales_query", "generation_daily_query", "token_counts_query", "payments_upsert_query", "apply_feed"]

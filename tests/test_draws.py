@@ -19,6 +19,7 @@ CASES = {
     "contests_missing_results": (draws.contests_missing_results, draws.CONTESTS_MISSING_RESULTS_SQL),
     "overdue_tokens": (draws.overdue_tokens, draws.OVERDUE_TOKENS_SQL),
     "token_pair_frequency": (draws.token_pair_frequency, draws.TOKEN_PAIR_FREQUENCY_SQL),
+    "jackpot_carryover_by_game": (draws.jackpot_carryover_by_game, draws.JACKPOT_CARRYOVER_BY_GAME_SQL),
     "latest_results_per_game": (draws.latest_results_per_game, draws.LATEST_RESULTS_PER_GAME_SQL),
 }
 

@@ -173,17 +173,6 @@ def test_backfill_rerun_replaces_only_its_days(spark, draws_root, tmp_path):
     assert all(r["count"] == 6 for r in per_day)
 
 
-def test_merge_into_requires_a_row_level_catalog(spark, tmp_path):
-    from pyspark.errors import PySparkException
-
-    from tessera.operators.merge import merge_into_table
-    spark.createDataFrame([(1, 1, 10.0)], "k1 bigint, k2 bigint, v double").write.parquet(str(tmp_path / "t"))
-    spark.read.parquet(str(tmp_path / "t")).createOrReplaceTempView("plain_payments")
-    src = spark.createDataFrame([(1, 1, 12.5)], "k1 bigint, k2 bigint, v double")
-    with pytest.raises(PySparkException):
-        merge_into_table(src, "plain_payments", ["k1", "k2"])
-
-
 def test_staged_files_round_trip(spark, tmp_path):
     from tessera.sources.staged import read_staged_files
     folder = tmp_path / "staged"
@@ -199,3 +188,14 @@ def test_staged_files_round_trip(spark, tmp_path):
     target = _target(spark, [(2, 1, 1.0)])
     _, log = payments.load_staged_payments_into(spark, str(tmp_path / "t"), target, feed)
     assert {r["arquivo"]: r["STATUS"] for r in log.collect()} == {"a.json": "applied", "b.json": "rejected"}
+
+
+def test_jackpots_by_hand(spark, tmp_path):
+    rows = [(1, 10, 1, "2024-01-01", 5), (1, 11, 2, "2024-01-02", 9), (1, 12, 3, "2024-01-03", 0), (1, 13, 4, "2024-01-04", None),
+            (1, 14, 5, "2024-01-05", 3), (1, 15, 6, None, 3), (2, 20, 1, "2024-01-02", 1), (2, 21, 2, "2024-01-03", 1)]
+    spark.createDataFrame(rows, "CodigoLoteria long, CodigoConcurso long, NumeroConcurso long, d string, v int").selectExpr(
+        "CodigoLoteria", "CodigoConcurso", "NumeroConcurso", "cast(d as timestamp_ntz) DataSorteio",
+        "cast(v as decimal(18,2)) ValorAcumulado").write.parquet(str(tmp_path / "concursos.parquet"))
+    got = draws.jackpot_carryover_by_game(spark, str(tmp_path)).orderBy("CodigoConcurso").collect()
+    assert [(r.CodigoConcurso, None if r.VARIACAO is None else int(r.VARIACAO), r.ZEROU) for r in got] == [
+        (10, None, None), (11, 4, False), (12, -9, True), (13, None, None), (14, None, None), (20, None, None), (21, 0, False)]

@@ -165,14 +165,38 @@ def test_rerun_applies_nothing_twice(spark, sf001, tmp_path):
     assert spark_rows(again) == spark_rows(whole) == spark_rows(table)
 
 
-def test_shuffle_and_broadcast_upserts_agree(spark, sf001):
-    from tessera.operators.merge import upsert
-    target = spark.read.parquet(f"{sf001}/pagamentos.parquet")
-    lines = payments.parse_feed(spark.read.parquet(f"{sf001}/pagamentos_json.parquet"))
-    records = payments.latest_records(lines.where("well_formed"))
-    a = upsert(target, records, payments.KEYS, broadcast_max_rows=10 ** 9)
-    b = upsert(target, records, payments.KEYS, broadcast_max_rows=0)
-    assert spark_rows(a) == spark_rows(b)
+def staged(spark, *lines):
+    """A made-up feed from (file, line number, text) rows."""
+    return spark.createDataFrame(lines, "arquivo string, linha bigint, registro string")
+
+
+def test_a_line_is_exactly_one_object(spark):
+    good = ['{}', ' {"Valor": 1} ', '{"CodigoPagamento": 1, "CodigoPagamento": 2}', '{"Data": "2024-01-02T03:04:05"}']
+    bad = ['{}{}', '{} , {}', '{} junk }', '{}]', '[{}]', '', 'null', '1', '{', None]
+    lines = payments.parse_feed(staged(spark, *[("f", i, t) for i, t in enumerate([*good, *bad])])).orderBy("linha").collect()
+    assert [r.well_formed for r in lines] == [True] * len(good) + [False] * len(bad)
+    assert lines[2].CodigoPagamento == 2 and lines[3].Data is not None and not lines[3].failed
+    years = payments.parse_feed(staged(spark, ("f", 1, '{"Data": "2024"}'), ("f", 2, '{"Data": "2024-01-01 00:00:00+05:00"}')))
+    assert [r.failed for r in years.collect()] == [["Data"], ["Data"]]
+
+
+def test_load_loses_no_file(spark, sf0001, tmp_path):
+    target = spark.read.parquet(f"{sf0001}/pagamentos.parquet").limit(5)
+    record = lambda n, v: f'{{"CodigoPagamento": {n}, "NumeroParcela": 1, "Valor": {v}}}'
+    table = payments.VersionedTable(spark, str(tmp_path / "t"))
+    first, second = ("a", 1, record(-1, 1)), ("b", 1, record(-2, 2))
+    payments.apply_staged_files(spark, table, target, staged(spark, first))
+    payments.apply_staged_files(spark, table, target, staged(spark, first, second))
+    (tmp_path / "t/_log/commit=1/_SUCCESS").unlink()  # as if the job had died before the commit was complete
+    assert payments.apply_staged_files(spark, table, target, staged(spark, first, second)).count() == 1
+    assert table.read().where("CodigoPagamento < 0").count() == 2
+    # A rejected file is taken once it is corrected; an applied one may not change.
+    payments.apply_staged_files(spark, table, target, staged(spark, ("c", 1, "oops")))
+    assert payments.apply_staged_files(spark, table, target, staged(spark, ("c", 1, "oops"))).count() == 0
+    payments.apply_staged_files(spark, table, target, staged(spark, ("c", 1, record(-3, 3))))
+    assert table.read().where("CodigoPagamento < 0").count() == 3
+    with pytest.raises(ValueError, match="staged file a "):
+        payments.apply_staged_files(spark, table, target, staged(spark, first, ("a", 2, record(-4, 4))))
 
 
 REPORTS = {

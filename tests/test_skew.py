@@ -75,14 +75,8 @@ CASES = {
 }
 
 
-@pytest.fixture()
-def always_salt(monkeypatch):
-    from tessera.operators import joins
-    monkeypatch.setattr(joins, "DEFAULT_MIN_BYTES", 0)
-
-
 @pytest.mark.parametrize("name", sorted(k for k, v in CASES.items() if v[1]))
-def test_hot_keys_give_exact_results(spark, skewed_root, forced_skew, always_salt, name):
+def test_hot_keys_give_exact_results(spark, skewed_root, forced_skew, name):
     job, sql = CASES[name]
     assert_same(job(spark, skewed_root), duck(skewed_root), sql)
 
@@ -95,12 +89,12 @@ def test_salted_join_equals_plain_join(spark, skewed_root):
     keys, top, limit = heavy_key_counts(parts, "CodigoGrupo", 0.01)
     assert 1 in keys and top >= 10000 and limit == 305
     for how in ("inner", "left"):
-        salted = salted_key_join(parts, pools, "CodigoGrupo", how, heavy_fraction=0.01, min_bytes=0)
+        salted = salted_key_join(parts, pools, "CodigoGrupo", how, heavy_fraction=0.01)
         plain = parts.join(pools, "CodigoGrupo", how)
         assert sorted(map(str, salted.collect())) == sorted(map(str, plain.select(*salted.columns).collect()))
 
 
-def test_sales_curve_with_salting_matches_plain(spark, sf001, always_salt):
+def test_sales_curve_with_salting_matches_plain(spark, sf001):
     from tests.oracle import spark_rows
     salted = audience.contest_sales_curve(spark, sf001)
     assert_same(salted, duck(sf001), audience.CONTEST_SALES_CURVE_SQL)
