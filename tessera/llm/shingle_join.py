@@ -120,9 +120,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(classes, pa.int64()),
                                               pa.array(sizes, pa.int64()), lists], names=["doc_id", "text_key", "class", "n", "first"])
 
-    rows = stage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        features, "doc_id long, text_key long, class long, n long, first array<long>"), f"{work}/rows")
-    repeated = rows.select(F.explode("first").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    full = stage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        features, "doc_id long, text_key long, class long, n long, first array<long>"), f"{work}/full")
+    rows = stage(full.drop("first"), f"{work}/rows")
+    repeated = full.select(F.explode("first").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     more = spark.sparkContext.broadcast(bitmap.build(repeated.select("key"), 27))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +141,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                 names=["key", "class", "n", "typical", "at"])
 
     # One row for each class and n-gram that may occur in another class too.
-    found = stage(rows.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, typical long, at long")
+    found = stage(full.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, typical long, at long")
                   .groupBy("key", "class").agg(*(F.first(c).alias(c) for c in ("n", "typical", "at"))), f"{work}/found")
+    remove_own_folder(spark, f"{work}/full")  # the first parts are by far the largest columns
     text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
 
     # Edited copies often differ more from each other than from their model, whose n-grams nearly all occur again.
@@ -156,6 +158,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     rest = _candidates(still.join(other, "key").where("class < other and component != o_component"), percent)
     links = links.unionByName(_verified(docs, rest.select("class", "other"), text_keys, size, percent, frequent, f"{work}/rest"))
 
+    for folder in ("found", "open"):
+        remove_own_folder(spark, f"{work}/{folder}")
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     known = rows.where("n > 0").select("doc_id", "n", "class").join(groups, "class", "left").select(
         "doc_id", "n", F.coalesce("component", "class").alias("group"))
