@@ -115,6 +115,31 @@ def append_links(links: DataFrame, batch: DataFrame) -> DataFrame:
     return links.unionByName(batch.select(*links.columns))
 
 
+def course_links(classes: DataFrame, value: str) -> DataFrame:
+    """``curso, valor, seq``: the teachers (``professor_id``) or classes (``turma_id``) of each course, in class order."""
+    return classes.where(F.col("curso.codigo").isNotNull() & F.col(value).isNotNull()).select(
+        F.col("curso.codigo").alias("curso"), F.col(value).alias("valor"), F.col("turma_id").alias("seq"))
+
+
+def changed_lists(people: DataFrame, classes: DataFrame, teachers: DataFrame, attached: DataFrame) -> DataFrame:
+    """The register's ordered lists as rows: ``LISTA, DONO, POSICAO`` (from 1) and ``VALOR``.
+
+    Lists are each student's grades (course and grade), each class's students, and each course's teachers and
+    classes. One list is bounded by one student, class or course."""
+    def listed(df: DataFrame, name: str, owner: str, items: F.Column, value) -> DataFrame:
+        return (df.select(F.lit(name).alias("LISTA"), F.col(owner).cast("string").alias("DONO"), F.posexplode(items).alias("p", "v"))
+                .select("LISTA", "DONO", (F.col("p") + 1).alias("POSICAO"), value(F.col("v")).alias("VALOR")))
+
+    def linked(links: DataFrame, name: str) -> DataFrame:
+        lists = links.groupBy("curso").agg(F.sort_array(F.collect_list(F.struct("seq", "valor"))).alias("l"))
+        return listed(lists, name, "curso", F.col("l"), lambda v: v["valor"].cast("string"))
+
+    grades = listed(people, "notas", "pessoa_id", F.col("historico"),
+                    lambda v: F.concat_ws(": ", v["curso"], v["nota_final"].cast("string")))
+    students = listed(classes, "alunos", "turma_id", F.col("alunos"), lambda v: v.cast("string"))
+    return (grades.unionByName(students).unionByName(linked(teachers, "professores")).unionByName(linked(attached, "turmas")))
+
+
 def grade_stats(people: DataFrame) -> DataFrame:
     entries = (people.where(F.col("papel") == STUDENT)
                .select("pessoa_id", F.explode("historico").alias("g"))

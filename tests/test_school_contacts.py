@@ -107,3 +107,15 @@ def test_appends_keep_order_and_repeats(spark):
     batch = spark.createDataFrame([(101, 1, 7), (101, 3, 8)], "turma_id bigint, aluno_id bigint, seq bigint")
     out = {r["turma_id"]: r["alunos"] for r in school.append_enrolments(classes, batch).collect()}
     assert out == {100: [1, 2], 101: [3, 1, 3], 102: [2]}
+
+
+def test_changed_lists_keep_order_and_repeats(spark):
+    people = spark.createDataFrame([(1, [("b", 5.0), ("a", None), ("b", 5.0)])],
+                                   "pessoa_id long, historico array<struct<curso string, nota_final double>>")
+    classes = spark.createDataFrame([(7, ("X",), 4, [9, 3, 9]), (8, ("X",), 4, [])],
+                                    "turma_id long, curso struct<codigo string>, professor_id long, alunos array<long>")
+    lists = school.changed_lists(people, classes, school.course_links(classes, "professor_id"), school.course_links(classes, "turma_id"))
+    assert sorted((r.LISTA, r.DONO, r.POSICAO, r.VALOR) for r in lists.collect()) == [
+        ("alunos", "7", 1, "9"), ("alunos", "7", 2, "3"), ("alunos", "7", 3, "9"),
+        ("notas", "1", 1, "b: 5.0"), ("notas", "1", 2, "a"), ("notas", "1", 3, "b: 5.0"),
+        ("professores", "X", 1, "4"), ("professores", "X", 2, "4"), ("turmas", "X", 1, "7"), ("turmas", "X", 2, "8")]
