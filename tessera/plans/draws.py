@@ -77,6 +77,27 @@ def token_counts(results: DataFrame, windowed: DataFrame, lotteries: DataFrame,
     rows = results.select("CodigoConcurso", "Resultado").join(counted, "CodigoConcurso")
     tokens = explode_tokens(rows.select("AS_OF", "CodigoLoteria", "Resultado"), "Resultado")
     freq = tokens.groupBy("AS_OF", "CodigoLoteria", "RESULTADO").agg(F.count(F.lit(1)).alias("FREQ"))
+    return _with_games(freq, lotteries)
+
+
+def token_counts_by_day(results: DataFrame, contests: DataFrame, lotteries: DataFrame, start, end,
+                        excluded=EXCLUDED_GAMES) -> DataFrame:
+    """``token_counts`` for every as-of day of a range. Tokens are counted per draw day first, and only these
+    counts are repeated for the days whose windows hold them."""
+    start, end = _date(start), _date(end)
+    dated = (contests.where(~F.col("CodigoLoteria").isin(*excluded))
+             .where(F.col("DataSorteio") >= day_start_ntz(start - dt.timedelta(days=WINDOW_DAYS)))
+             .select("CodigoConcurso", "CodigoLoteria", F.to_date("DataSorteio").alias("DIA")))
+    rows = results.select("CodigoConcurso", "Resultado").join(dated, "CodigoConcurso")
+    per_day = (explode_tokens(rows.select("CodigoLoteria", "DIA", "Resultado"), "Resultado")
+               .groupBy("CodigoLoteria", "DIA", "RESULTADO").agg(F.count(F.lit(1)).alias("FREQ")))
+    days = F.sequence(F.lit(start), F.least(F.lit(end), F.date_add("DIA", WINDOW_DAYS)))
+    freq = (per_day.select("CodigoLoteria", "RESULTADO", "FREQ", F.explode(days).alias("AS_OF"))
+            .groupBy("AS_OF", "CodigoLoteria", "RESULTADO").agg(F.sum("FREQ").alias("FREQ")))
+    return _with_games(freq, lotteries)
+
+
+def _with_games(freq: DataFrame, lotteries: DataFrame) -> DataFrame:
     games = F.broadcast(lotteries.select("CodigoLoteria", "Nickname"))
     return freq.join(games, "CodigoLoteria").select(
         "AS_OF", F.col("Nickname").alias("LOTERIA"), F.col("CodigoLoteria").alias("CODIGOLOTERIA"),
@@ -244,7 +265,7 @@ def hot_numbers_backfill(spark: SparkSession, root: str, start=dt.date(2024, 12,
     path = out or f"{run_dir(spark, 'hot_numbers_backfill')}/report"
     results, contests, lotteries = _inputs(spark, root)
     windowed = contests_in_window(contests, start, end)
-    freq = token_counts(results, windowed, lotteries)
+    freq = token_counts_by_day(results, contests, lotteries, start, end)
     report = hot_numbers_report(freq, results, windowed, as_of_dates(spark, start, end))
     stored = replace_partitions(report, path, ["AS_OF"])
     return stored.where(F.col("AS_OF").between(F.lit(_date(start)), F.lit(_date(end)))).select(
