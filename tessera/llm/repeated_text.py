@@ -207,6 +207,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, finish: Callable[[bytes],
     they are read as text again; a cut may fall inside a character, whose rest is replaced). Strings are judged on the texts as they
     came, so all copies go. NULL texts count as empty; shorter texts than ``length`` stay whole, whatever repeats.
     """
+    if length < GRAM:
+        raise ValueError(f"length must be at least {GRAM}, the number of bytes hashed for an anchor")
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "remove_repeats")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     long = docs.where(F.octet_length("text") >= length).select("text", "text_key")
