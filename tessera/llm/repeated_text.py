@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -216,7 +217,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, finish: Callable[[bytes],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             keys = batch.column("text_key").to_numpy()
-            for row, _, _, anchor, _, _, _ in anchors(batch.column("text"), length):
+            found = ((row, anchor) for row, _, _, anchor, _, _, _ in anchors(batch.column("text"), length) if len(row))
+            for _, parts in groupby(found, lambda part: part[0][-1]):  # a long text's segments count together
+                row, anchor = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in _pairs(anchor, keys[row])], names=["key", "text_key", "n"])
 
     counted = stage(long.mapInArrow(count, "key long, text_key long, n long").groupBy("key").agg(

@@ -58,6 +58,16 @@ def test_long_texts_are_read_in_overlapping_segments(spark, monkeypatch):
     assert found == {i: max(0, len((t or "").encode()) - LENGTH + 1) for i, t in enumerate(texts)}
 
 
+def test_a_passage_repeated_only_across_segments_of_one_text_goes(spark):
+    rng = np.random.default_rng(8)
+    passage, between = rng.bytes(50).hex(), rng.bytes(repeated_text.SEGMENT // 2 + 1000).hex()
+    texts = [f"<{passage}> {between} ({passage})", between[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeated_text.remove_repeats(docs, LENGTH, bytes.hex).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes.fromhex(r.kept)) for r in got] == expected(texts, LENGTH)
+    assert got[0].n_removed == 2 * len(passage)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept int, low int")
     assert repeated_text.remove_repeats(docs, LENGTH).count() == 0
