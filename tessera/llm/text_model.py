@@ -7,13 +7,19 @@ on a logarithmic scale: an n-gram is entered once for every level up to its own,
 asking for level after level until one is missing. The filter has a fixed size and holds only n-grams with
 more than a fixed share of all occurrences, of which there can be only so many; it is sent to every worker.
 
-Word scores are worked out once per distinct word. Those of the most frequent words, a bounded number, are
-sent to the workers that read the texts; the few remaining words find theirs by a join.
+A word's probability after the one or two words before it comes from the counts of word pairs and triples over
+the whole training corpus, smoothed towards its probability with less context. These n-grams grow in number with
+the corpus, so their filter is split into parts of bounded size; chunks of texts send each part their n-grams and
+get the levels back.
+
+Single words are scored once each. The scores of the most frequent ones, a bounded number, are sent to the workers
+that read the texts; the few remaining words find theirs by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,17 +36,31 @@ FILTER_BITS, PROBES = 27, 3
 MOST_GRAMS = 1 << 22  # an n-gram is stored if it makes up more than this fraction of its kind
 MOST_WORDS = 1 << 20  # distinct words whose scores are sent to the workers
 CLASSES = 24  # of new words, by how plausible their spelling is
+PART_GRAMS = 1 << 22  # occurrences of n-grams for each part of the filter
+KEY_BYTES, COUNT_BYTES = 5, 6  # of an n-gram within its part
+CHUNK_WORDS = 1 << 20  # tokens of texts that ask for their n-grams together
+END = np.uint64(0x9FB21C651E98DF25)  # stands for the end of a text among hashed words
 _SALT = np.uint64(0x632BE59BD9B4E019)
 
 
 class CountFilter(NamedTuple):
-    """Counts of hashed n-grams, in levels; ``unit`` is the count of the lowest level per kind."""
+    """Counts of hashed n-grams, in levels."""
 
     bits: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Counts in units of the kind's lowest level; 0 for n-grams that are not stored."""
-        keys, back = np.unique(keys, return_inverse=True)
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+        filled = np.zeros(1 << FILTER_BITS, bool)
+        levels, level = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64), 1
+        while len(keys):
+            for at in places(keys, np.full(len(keys), level)):
+                filled[at] = True
+            level += 1
+            keys, levels = keys[levels >= level], levels[levels >= level]
+        return cls(np.packbits(filled, bitorder="little").view(np.uint64))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of distinct n-grams; 0 for those that are not stored."""
         level, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(alive):
             found = np.ones(len(alive), bool)
@@ -48,9 +68,25 @@ class CountFilter(NamedTuple):
                 found &= (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
             alive = alive[found]
             level[alive] += 1
+        return level
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Counts in units of the kind's lowest level; 0 for n-grams that are not stored."""
+        keys, back = np.unique(keys, return_inverse=True)
+        level = self.levels(keys)
         return np.where(level > 0, STEP ** (level - 0.5), 0.0)[back]
 
 
+def least_count(level: np.ndarray) -> np.ndarray:
+    """The smallest whole count of each level."""
+    return np.where(level > 0, np.ceil(STEP ** (level - 1.0) - 1e-9), 0.0)
+
+
+def most_count(level: np.ndarray) -> np.ndarray:
+    """The largest whole count of each level."""
+    return np.ceil(STEP ** level.astype(float) - 1e-9) - 1
+
+
 def places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
     """The filter's bits for n-grams at a level."""
     h = mix(keys + level.astype(np.uint64) * _SALT)
@@ -194,7 +230,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, train, n_tokens, n_known, train_tokens, base_score, score``. Tokens are the words and one
     end. ``base_score`` sums log10((c + 1) / (N + V + 1)) over them, from a token's count c, their total N and
     the number of distinct ones V in the training rows; ``score`` is the model's log10 probability of the text,
-    read as known words, classes of new words and an end.
+    read as known words, classes of new words and an end, each after the two before it.
     NULL and empty texts are an end alone. Repeated rows are scored again; without training rows every token
     is unknown.
     """
@@ -225,7 +261,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     held = found.where("n > 0").agg(F.sum("stored")).first()[0] or 1.0
     scored = stage(found.select("key", "n", "base", F.when(F.col("stored") > 0, F.log10(F.col("stored") * ((1 - new - end) / held))).otherwise(
         F.log10(F.element_at(F.array(*map(F.lit, shares)), F.col("spelling") + 1))).alias("score")), f"{work}/scores")
-    return _sum_scores(docs, scored, total, float(np.log10((ends + 1) / (total + distinct + 1))), float(np.log10(end)), ends > 0)
+    return _sum_scores(docs, scored, total, float(np.log10((ends + 1) / (total + distinct + 1))), float(np.log10(end)), ends)
 
 
 def _frequent(scored: DataFrame) -> DataFrame:
@@ -240,43 +276,165 @@ def _frequent(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("n") >= least)
 
 
-def _sum_scores(docs: DataFrame, scored: DataFrame, total: int, base_end: float, end: float, end_known: bool) -> DataFrame:
-    spark = docs.sparkSession
-    top = _frequent(scored).toArrow().sort_by("key")
-    known = spark.sparkContext.broadcast((top["key"].to_numpy(), np.stack([top["base"].to_numpy(), top["score"].to_numpy(), top["n"].to_numpy() > 0], 1)))
+def _pack(values: np.ndarray, size: int) -> bytes:
+    """The ``size`` lowest bytes of whole numbers, all lowest bytes first, which compresses well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return out.view(np.uint64).ravel()
+
+
+def with_levels(chunks: DataFrame, grams: Callable[[dict], tuple[np.ndarray, np.ndarray]], occurrences: int) -> DataFrame:
+    """``chunks`` with ``levels``, the count levels of their n-grams over all chunks.
+
+    ``grams`` gives the keys of a chunk's n-grams and how much each counts. The filter is split by key into as
+    many parts as ``occurrences`` of n-grams need, so none of them is too rare to be held. Each chunk asks a part
+    once for each of its distinct keys; ``levels_of`` reads the answers."""
+    parts = 1 + occurrences // PART_GRAMS
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _rows(batches):
+            keys, n = grams(chunk)
+            keys, back = np.unique(keys, return_inverse=True)
+            n = np.bincount(back, n, len(keys))
+            part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # rises with the key
+            cuts = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys)).tolist()
+            pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk["chunk"]] * len(pieces), pa.int64()), pa.array(part[cuts[:-1]].astype(np.int64)),
+                 pa.array([_pack(keys[a:b], KEY_BYTES) for a, b in pieces], pa.binary()),
+                 pa.array([_pack(n[a:b], COUNT_BYTES) for a, b in pieces], pa.binary())], names=["chunk", "part", "keys", "n"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, asked in groupby(_rows(batches), lambda row: row["part"]):
+            chunk, keys, n = zip(*((row["chunk"], _unpack(row["keys"], KEY_BYTES), _unpack(row["n"], COUNT_BYTES)) for row in asked), strict=True)
+            ends = np.cumsum([len(k) for k in keys]).tolist()
+            ids, back = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.bincount(back, np.concatenate(n), len(ids))
+            levels = CountFilter.of(ids[n > 0], n[n > 0]).levels(ids).astype(np.uint8)[back]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chunk), pa.array([part] * len(chunk)),
+                 pa.array([levels[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())],
+                names=["chunk", "part", "levels"])
+
+    answers = (chunks.mapInArrow(ask, "chunk long, part long, keys binary, n binary").repartition("part").sortWithinPartitions("part")
+               .mapInArrow(answer, "chunk long, part long, levels binary"))
+    return chunks.join(answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("levels")), "chunk")
+
+
+def levels_of(chunk: dict, keys: np.ndarray) -> np.ndarray:
+    """The levels of a chunk's n-grams, from the same keys that it asked for."""
+    levels = np.frombuffer(b"".join(part["levels"] for part in chunk["levels"]), np.uint8)
+    return levels[np.unique(keys, return_inverse=True)[1]].astype(np.int64)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one; lists of numbers and structs as Python objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Texts in chunks of about ``CHUNK_WORDS`` tokens: their ids, marks and sizes, their tokens as places in the
+    list of the chunk's distinct ``words``, and those of them that are not among the ``frequent`` ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def merged() -> pa.RecordBatch:
+            ids, train, sizes, tokens = zip(*held, strict=True)
+            held.clear()
+            words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+            rare = words.view(np.int64)[~np.isin(words.view(np.int64), shared.value)]
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            return pa.RecordBatch.from_arrays(
+                [one(pa.concat_arrays(ids)), one(pa.concat_arrays(train)), pa.array([np.concatenate(sizes).astype("i4").tobytes()]),
+                 pa.array([at.astype("i4").tobytes()]), pa.array([words.tobytes()]), one(pa.array(rare))],
+                names=["doc_id", "train", "sizes", "tokens", "words", "rare"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = known.value
         for batch in small_batches(batches):
-            parts = []
             for block in blocks(batch.column("text")):
-                own = block.hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-                hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-                sums = np.concatenate([np.zeros((1, 3)), np.where(hit[:, None], values[at] if len(keys) else 0.0, 0.0).cumsum(0)])
-                sums = np.diff(sums[block.bounds], axis=0)
-                owner = np.repeat(np.arange(block.n), np.diff(block.bounds))
-                left, who = own[~hit], owner[~hit]
-                cuts = np.searchsorted(who, np.arange(block.n + 1))
-                parts.append((np.diff(block.bounds), sums, left, np.diff(cuts)))
-            tokens, sums, left, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32()), pa.array(left))
+                own = slice(block.first, block.first + block.n)
+                held.append((batch.column("doc_id")[own], batch.column("_train")[own], np.diff(block.bounds) + 1,
+                             np.insert(block.hashes, block.bounds[1:], END)))
+            if sum(len(h[3]) for h in held) > CHUNK_WORDS:
+                yield merged()
+        if held:
+            yield merged()
+
+    return docs.select("doc_id", "_train", "text").mapInArrow(
+        cut, "doc_id array<long>, train array<boolean>, sizes binary, tokens binary, words binary, rare array<long>"
+    ).withColumn("chunk", F.monotonically_increasing_id())
+
+
+def word_grams(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all word pairs of a chunk's texts, then of all triples, and 1 for each in a training text.
+
+    A text's first word follows the end of a text; no triple reaches further back."""
+    words = np.frombuffer(chunk["words"], np.uint64)[np.frombuffer(chunk["tokens"], np.int32)]
+    sizes = np.frombuffer(chunk["sizes"], np.int32)
+    pairs = mix(np.roll(words, 1) * np.uint64(31) + words)
+    triples = mix(np.roll(pairs, 1) * np.uint64(37) + words)
+    later, train = _later(sizes), np.repeat(np.array(chunk["train"], float), sizes)
+    return np.concatenate([pairs, triples[later]]), np.concatenate([train, train[later]])
+
+
+def _later(sizes: np.ndarray) -> np.ndarray:
+    """Places of all tokens but the first of each text."""
+    later = np.ones(sizes.sum(), bool)
+    later[sizes.cumsum() - sizes] = False
+    return np.flatnonzero(later)
+
+
+def in_context(p: np.ndarray, seen: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Probabilities after a context that came ``total`` times, ``seen`` times with the word, smoothed towards ``p``.
+
+    The weight of ``p`` grows like the number of different words after a context, by a power of its count."""
+    weight = 2 * np.maximum(total, 1) ** 0.85
+    return np.where(total > 0, (np.minimum(seen, total) + weight * p) / (total + weight), p)
+
+
+def _sum_scores(docs: DataFrame, scored: DataFrame, total: int, base_end: float, end: float, ends: int) -> DataFrame:
+    spark, work = docs.sparkSession, run_dir(docs.sparkSession, "score_texts")
+    top = _frequent(scored).toArrow()
+    keys = np.append(top["key"].to_numpy(), END.view(np.int64))
+    values = np.vstack([np.stack([top[c].to_numpy() for c in ("base", "score", "n")], 1), [[base_end, end, ends]]])
+    order = np.argsort(keys)
+    known = spark.sparkContext.broadcast((keys[order], values[order]))
+    chunks = stage(text_chunks(docs, keys), f"{work}/chunks")
+    tokens = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
+    rare = (chunks.select("chunk", F.explode("rare").alias("key")).join(scored, "key").groupBy("chunk")
+            .agg(F.sort_array(F.collect_list(F.struct("key", "base", "score", F.col("n").cast("double")))).alias("found")))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = known.value
+        for chunk in _rows(batches):
+            words, sizes = np.frombuffer(chunk["words"], np.int64), np.frombuffer(chunk["sizes"], np.int32)
+            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+            of_word = values[at]
+            others = keys[at] != words
+            if others.any():
+                found = {r["key"]: (r["base"], r["score"], r["n"]) for r in chunk["found"]}
+                of_word[others] = [found[k] for k in words[others].tolist()]
+            base, score, n = of_word[np.frombuffer(chunk["tokens"], np.int32)].T
+            levels, later = levels_of(chunk, word_grams(chunk)[0]), _later(sizes)
+            pairs, triples = levels[: len(n)], levels[len(n):]
+            p = in_context(10**score, least_count(pairs), np.roll(n, 1))
+            p[later] = in_context(p[later], least_count(triples), most_count(np.roll(pairs, 1)[later]))
+            starts = sizes.cumsum() - sizes
+            sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64), base, np.log10(p))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("_train"), pa.array(tokens.astype(np.int64)),
-                 *(pa.array(s) for s in sums.T.copy()), rare], names=["doc_id", "train", "words", "base", "score", "known", "rare"])
-
-    rows = stage(docs.select("doc_id", "_train", "text").mapInArrow(
-        add_up, "doc_id long, train boolean, words long, base double, score double, known double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "score_texts") + "/rows")
-    rest = (rows.select("row", F.explode("rare").alias("key")).join(scored, "key").groupBy("row")
-            .agg(F.sum("base").alias("b"), F.sum("score").alias("s"), F.sum((F.col("n") > 0).cast("long")).alias("k")))
-    none = F.lit(0.0)
-    return rows.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "train", (F.col("words") + 1).alias("n_tokens"),
-        (F.col("known").cast("long") + F.coalesce("k", F.lit(0)) + int(end_known)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("b", none) + base_end).alias("base_score"),
-        (F.col("score") + F.coalesce("s", none) + end).alias("score"))
+                [pa.array(chunk["doc_id"], pa.int64()), pa.array(chunk["train"], pa.bool_()), pa.array(sizes.astype(np.int64)), *map(pa.array, sums)],
+                names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
+
+    return (with_levels(chunks.drop("rare"), word_grams, int(2 * tokens)).join(rare, "chunk", "left")
+            .mapInArrow(add_up, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def document_scores(spark, root: str) -> DataFrame:

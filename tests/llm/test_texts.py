@@ -125,6 +125,13 @@ def test_the_model_beats_single_word_counts_on_held_out_documents(spark, sf001):
     assert held_out[0] > 0.95 * held_out[1]
 
 
+def test_words_in_their_usual_order_score_higher(spark):
+    rows = [(i, "the old mill stands by the quiet river", True) for i in range(20)]
+    rows += [(100, "the old mill stands by the quiet river", False), (101, "river the by mill quiet old the stands", False)]
+    scores = {r.doc_id: r.score for r in text_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, _train boolean")).collect()}
+    assert scores[100] > scores[101] + 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(none).count() == 0
