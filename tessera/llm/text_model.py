@@ -1,16 +1,14 @@
 """Scores texts by a language model whose counts live in a log-frequency Bloom filter.
 
-Every word is either one of the model's known words or new. New words are told apart by how plausibly they
-are spelled, as byte n-grams have it, so misspelt or random words cost more than regular ones. Word and byte
-n-gram counts are gathered over the whole training corpus and stored
-on a logarithmic scale: an n-gram is entered once for every level up to its own, so its count is read back by
-asking for level after level until one is missing. The filter has a fixed size and holds only n-grams with
-more than a fixed share of all occurrences, of which there can be only so many; it is sent to every worker.
-
-A word's probability after the one or two words before it comes from the counts of word pairs and triples over
-the whole training corpus, smoothed towards its probability with less context. These n-grams grow in number with
-the corpus, so their filter is split into parts of bounded size; chunks of texts send each part their n-grams and
-get the levels back.
+Every word is either one of the model's known words, scored from its exact count, or new. New words are told apart
+by how plausibly they are spelled, as byte n-grams have it, so misspelt or random words cost more than regular ones.
+A word's probability after the one or two words before it comes from the counts of word pairs and triples, smoothed
+towards its probability with less context.
+
+N-gram counts are gathered over the whole training corpus and stored on a logarithmic scale: an n-gram is entered
+once for every level up to its own, so its count is read back by asking for level after level until one is missing.
+N-grams grow in number with the corpus, so the filter is split into as many parts of bounded size as they need.
+Chunks of words or texts send each part their n-grams and get the levels back.
 
 Single words are scored once each. The scores of the most frequent ones, a bounded number, are sent to the workers
 that read the texts; the few remaining words find theirs by a join.
@@ -32,13 +30,13 @@ from tessera.session import run_dir, stage
 
 ORDERS = (2, 4, 6)  # lengths of the byte n-grams, the predicted byte included
 STEP = 1.5  # from one level of counts to the next
-FILTER_BITS, PROBES = 27, 3
-MOST_GRAMS = 1 << 22  # an n-gram is stored if it makes up more than this fraction of its kind
+FILTER_BITS, PROBES = 26, 3
 MOST_WORDS = 1 << 20  # distinct words whose scores are sent to the workers
 CLASSES = 24  # of new words, by how plausible their spelling is
-PART_GRAMS = 1 << 22  # occurrences of n-grams for each part of the filter
+PART_GRAMS = 1 << 21  # occurrences of n-grams for each part of the filter
 KEY_BYTES, COUNT_BYTES = 5, 6  # of an n-gram within its part
-CHUNK_WORDS = 1 << 20  # tokens of texts that ask for their n-grams together
+LISTED_WORDS = 1 << 15  # distinct words that ask for their byte n-grams together
+CHUNK_WORDS = 1 << 19  # tokens of texts that ask for their n-grams together
 END = np.uint64(0x9FB21C651E98DF25)  # stands for the end of a text among hashed words
 _SALT = np.uint64(0x632BE59BD9B4E019)
 
@@ -70,12 +68,6 @@ class CountFilter(NamedTuple):
             level[alive] += 1
         return level
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Counts in units of the kind's lowest level; 0 for n-grams that are not stored."""
-        keys, back = np.unique(keys, return_inverse=True)
-        level = self.levels(keys)
-        return np.where(level > 0, STEP ** (level - 0.5), 0.0)[back]
-
 
 def least_count(level: np.ndarray) -> np.ndarray:
     """The smallest whole count of each level."""
@@ -113,11 +105,6 @@ def byte_grams(column: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.
     return offsets - np.arange(len(offsets)), grams
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids, at = np.unique(keys, return_inverse=True)
-    return ids, np.bincount(at, counts, len(ids)).astype(np.int64)
-
-
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word, n`` for every distinct word of ``docs``; ``n`` counts it in rows marked ``_train``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,80 +135,49 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_filter(words: DataFrame, total: int) -> tuple[CountFilter, dict[str, float]]:
-    """The filter over the words (``word, n``) and their byte n-grams; also the units of both kinds."""
-    letters = words.where("n > 0").select(F.concat(F.lit(b" "), "word", F.lit(b" ")).cast("string").alias("text"), "n")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+def word_chunks(words: DataFrame) -> DataFrame:
+    """The words (``word, n``), written between spaces, in lists of bounded length with their counts."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
 
         def merged() -> pa.RecordBatch:
-            keys, counts = _merged(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            table = pa.Table.from_batches(held).combine_chunks()
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), c.combine_chunks())
+                                               for c in table.columns], names=["text", "n"])
 
         for batch in batches:
-            starts, grams = byte_grams(batch.column("text"))
-            n = np.repeat(batch.column("n").to_numpy(), np.diff(starts))
-            held += [_merged(own, n) for kind in grams for own in kind]
-            if sum(len(keys) for keys, _ in held) > 3_000_000:
-                yield merged()
+            for at in range(0, batch.num_rows, LISTED_WORDS):
+                held.append(batch.slice(at, LISTED_WORDS))
+                if sum(b.num_rows for b in held) >= LISTED_WORDS:
+                    yield merged()
         if held:
             yield merged()
 
-    bytes_total = letters.agg(F.sum((F.octet_length("text") - 1) * F.col("n"))).first()[0] or 0
-    units = {"word": max(1.0, total / MOST_GRAMS), "bytes": max(1.0, bytes_total / MOST_GRAMS)}
-    grams = (letters.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .select("key", (F.col("n") / units["bytes"]).alias("share")).where("share >= 1"))
-    own = words.select("word", (F.col("n") / units["word"]).alias("share")).where("share >= 1")
+    return (words.select(F.concat(F.lit(b" "), "word", F.lit(b" ")).cast("string").alias("text"), "n")
+            .mapInArrow(gather, "text array<string>, n array<long>").withColumn("chunk", F.monotonically_increasing_id()))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(word_keys(batch.column("word")).view(np.int64)), batch.column("share")],
-                                             names=["key", "share"])
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("key").to_numpy().view(np.uint64)
-            levels = 1 + np.floor(np.log(batch.column("share").to_numpy()) / np.log(STEP) + 1e-9).astype(np.int64)
-            owner = np.repeat(np.arange(len(keys)), levels)
-            level = np.arange(len(owner)) - np.repeat(levels.cumsum() - levels, levels) + 1
-            at = np.unique(np.concatenate(list(places(keys[owner], level)))) if len(keys) else np.empty(0, np.uint64)
-            slots, first = np.unique(at >> np.uint64(6), return_index=True)
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (at & np.uint64(63)), first) if len(at) else at
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype("i4")), pa.array(bits.view(np.int64))], names=["slot", "bits"])
+def spelling_grams(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the byte n-grams and contexts of a chunk's words, order by order, and how often each word came."""
+    starts, grams = byte_grams(pa.array(chunk["text"], pa.large_string()))
+    n = np.repeat(np.array(chunk["n"], float), np.diff(starts))
+    return np.concatenate([keys for kind in grams for keys in kind]), np.tile(n, 2 * len(ORDERS))
 
-    entries = own.mapInArrow(hashed, "key long, share double").unionByName(grams)
-    filled = entries.mapInArrow(enter, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)  # its size bounds what reaches the driver
-    table[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return CountFilter(table), units
 
-
-def word_keys(column: pa.Array) -> np.ndarray:
-    """Hashes of single words, the same as in running text."""
-    out = [block.hashes for block in blocks(column.cast(pa.large_binary()).cast(pa.large_string(), safe=False))]
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
-
-
-def spelled(column: pa.Array, counts: CountFilter, weight: float = 2.0) -> np.ndarray:
-    """Log10 probability of spelling each word (written between spaces), its end included.
+def spelling_class(chunk: dict, weight: float = 2.0) -> np.ndarray:
+    """Classes of a chunk's words by the mean log probability of their bytes, the end included, from the most
+    plausible on.
 
     Each order's share of a byte after its context is smoothed towards the next shorter one's, by ``weight``
-    stored units. The lowest order is smoothed towards all bytes alike."""
-    starts, grams = byte_grams(column)
-    p = np.full(starts[-1], 1 / 256)
-    for gram, context in grams:
-        seen, total = counts.counts(gram), counts.counts(context) * STEP**0.5  # no less than the contexts' own count
+    occurrences. The lowest order is smoothed towards all bytes alike."""
+    levels = levels_of(chunk, spelling_grams(chunk)[0]).reshape(len(ORDERS), 2, -1)
+    p = np.full(levels.shape[2], 1 / 256)
+    for gram, context in levels:
+        seen, total = least_count(gram), most_count(context)
         p = (np.minimum(seen, total) + weight * p) / (total + weight)
-    sums = np.concatenate([[0], np.log10(p).cumsum()])
-    return np.diff(sums[starts])
-
-
-def spelling_class(column: pa.Array, counts: CountFilter) -> np.ndarray:
-    """Classes of words by the mean log probability of their bytes, from the most plausible on."""
-    sizes = np.diff(text_bytes(column)[1]) - 1
-    return np.clip(-8 * spelled(column, counts) / np.maximum(sizes, 1), 0, CLASSES - 1).astype(int)
+    sizes = np.array([len(word.encode()) - 1 for word in chunk["text"]])
+    return np.clip(-8 * np.add.reduceat(np.log10(p), sizes.cumsum() - sizes) / sizes, 0, CLASSES - 1).astype(int)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -239,27 +195,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     about = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     ends = docs.where("_train").count()
     total, distinct = (about[0] or 0) + ends, (about[1] or 0) + (ends > 0)
-    counts, units = build_filter(words, total)
-    shared = spark.sparkContext.broadcast(counts)
+    lists = stage(word_chunks(words), f"{work}/lists")
+    letters = words.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, n = word_keys(batch.column("word")), batch.column("n").to_numpy()
+        for chunk in _rows(batches):
+            keys = np.concatenate([block.hashes for block in blocks(pa.array(chunk["text"], pa.large_string()))])
+            n = np.array(chunk["n"], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(n), pa.array(np.log10((n + 1) / (total + distinct + 1))),
-                 pa.array(shared.value.counts(keys)), pa.array(spelling_class(batch.column("text"), shared.value).astype("i4"))],
-                names=["key", "n", "base", "stored", "spelling"])
-
-    found = stage(words.select("word", "n", F.concat(F.lit(b" "), "word", F.lit(b" ")).cast("string").alias("text"))
-                  .mapInArrow(look_up, "key long, n long, base double, stored double, spelling int"), f"{work}/found")
-    # Words seen once, and those too rare for the filter, stand for the new words to come.
-    rare = (F.col("n") == 1) | ((F.col("n") > 0) & (F.col("stored") == 0))
-    classes = {r["spelling"]: r["n"] for r in found.where(rare).groupBy("spelling").agg(F.sum("n").alias("n")).collect()}
+                 pa.array(spelling_class(chunk).astype("i4"))], names=["key", "n", "base", "spelling"])
+
+    found = stage(with_levels(lists, spelling_grams, 2 * len(ORDERS) * letters)
+                  .mapInArrow(look_up, "key long, n long, base double, spelling int"), f"{work}/found")
+    # Words seen once stand for the new words to come.
+    classes = {r["spelling"]: r["n"] for r in found.where("n = 1").groupBy("spelling").agg(F.sum("n").alias("n")).collect()}
     new = (sum(classes.values()) + 1) / (total + 2)
     shares = [(classes.get(k, 0) + 0.1) / (sum(classes.values()) + 0.1 * CLASSES) * new for k in range(CLASSES)]
     end = (1 - new) * (ends + 0.5) / (total + 1)
-    held = found.where("n > 0").agg(F.sum("stored")).first()[0] or 1.0
-    scored = stage(found.select("key", "n", "base", F.when(F.col("stored") > 0, F.log10(F.col("stored") * ((1 - new - end) / held))).otherwise(
+    scored = stage(found.select("key", "n", "base", F.when(F.col("n") > 0, F.log10(F.col("n") * ((1 - new - end) / (about[0] or 1)))).otherwise(
         F.log10(F.element_at(F.array(*map(F.lit, shares)), F.col("spelling") + 1))).alias("score")), f"{work}/scores")
     return _sum_scores(docs, scored, total, float(np.log10((ends + 1) / (total + distinct + 1))), float(np.log10(end)), ends)
 

@@ -132,6 +132,22 @@ def test_words_in_their_usual_order_score_higher(spark):
     assert scores[100] > scores[101] + 3
 
 
+def test_rare_words_keep_their_counts_in_a_large_corpus(spark):
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 30_000).alias("text"), F.lit(True).alias("_train"))
+    few = [(1000, "a tonal a tonal a toral a", True), (1001, "tonal", False), (1002, "toral", False)]
+    scores = text_model.score_texts(rows.unionByName(spark.createDataFrame(few, rows.schema))).where("doc_id > 1000")
+    twice, once = (r.score for r in scores.orderBy("doc_id").collect())
+    assert math.isclose(twice - once, math.log10(2), abs_tol=0.15)
+
+
+def test_the_number_of_filter_parts_does_not_change_scores(spark, docs, monkeypatch):
+    rows = docs.where("doc_id < 160").select("doc_id", "text", (F.col("doc_id") % 7 != 2).alias("_train"))
+    whole = {r.doc_id: r.score for r in text_model.score_texts(rows).collect()}
+    monkeypatch.setattr(text_model, "PART_GRAMS", 5000)
+    split = {r.doc_id: r.score for r in text_model.score_texts(rows).collect()}
+    assert whole.keys() == split.keys() and all(math.isclose(whole[i], split[i], rel_tol=1e-6) for i in whole)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(none).count() == 0
