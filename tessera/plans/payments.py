@@ -9,7 +9,7 @@ or ``null`` field is NULL):
 
 * integer fields accept a plainly written number, as JSON number or quoted text; a fraction
   is rounded half away from zero (``2.5`` gives 3); a value out of range fails;
-* floating fields accept a plainly written number (no ``NaN``, infinities or words);
+* floating fields accept a plainly written number (no ``NaN``, infinities, words or numbers too large for a double);
 * timestamp fields accept ISO text (``yyyy-MM-dd HH:mm:ss``, a ``T`` separator, or a date);
 * text fields accept anything (numbers keep their JSON spelling).
 
@@ -68,6 +68,10 @@ PAYMENT_COLUMNS = [name for name, _ in PAYMENT_FIELDS]
 
 _END = "_fim"
 _RAW_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*PAYMENT_COLUMNS, _END]]))
+# A JSON reader turns a number into a double before it becomes text; with quotes round it, it stays as written.
+_NUMBER_OF_TEXT_FIELD = (r'(?<!\\)"(' + "|".join(n for n, t in PAYMENT_FIELDS if t == "string")
+                         + r')"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
@@ -84,7 +88,8 @@ def typed_value(raw: F.Column, type_name: str) -> F.Column:
         # Only digits, signs, points and exponents may appear; the cast rejects any other
         # arrangement. Cheaper per value than a regular expression, and equivalent to it.
         plain = F.translate(text, "0123456789+-.eE", "") == ""
-        return F.when(plain, text.try_cast("double"))
+        number = text.try_cast("double")
+        return F.when(plain & (F.abs(number) < float("inf")), number)
     if type_name == "timestamp_ntz":
         # The cast alone would also take a bare year, and drop a zone offset.
         return F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ntz"))
@@ -98,7 +103,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     One JSON parse per line, then native casts; no Python runs per row. A JSON reader ignores what
     follows the first value, so the line is read as the first element of an array that ends with a
     mark: only a line that is exactly one object leaves two elements with the mark second."""
-    j = F.from_json(F.concat(F.lit("["), "registro", F.lit(f',{{"{_END}":"1"}}]')), _RAW_SCHEMA)
+    record = F.regexp_replace("registro", _NUMBER_OF_TEXT_FIELD, '"$1":"$2"')
+    j = F.from_json(F.concat(F.lit("["), record, F.lit(f',{{"{_END}":"1"}}]')), _RAW_SCHEMA, _STRICT)
     one = (F.size("all") == 2) & F.get("all", F.lit(0)).isNotNull() & (F.get("all", F.lit(1))[_END] == "1")
     parsed = feed.select("arquivo", "linha", j.alias("all")).select(
         "arquivo", "linha", F.get("all", F.lit(0)).alias("j"), F.coalesce(one, F.lit(False)).alias("well_formed"))

@@ -247,3 +247,15 @@ def test_typed_lines_equal_replay_typing(spark, request, which):
     for k in want:
         assert got[k][:2] == want[k][:2], k
         assert _norm(got[k][2], 10) == _norm(want[k][2], 10), k
+
+
+def test_lines_are_typed_strictly_and_text_keeps_numbers_as_written(spark):
+    # Made-up staged lines.
+    lines = ['{"Valor":"1e400"}', '{"Valor":-1e400}', "{'Valor':2}", '{"Valor":NaN}', '{"IP":01}', '{"IP":1.50}', '{"Email" : 1e2 , "IP":-0.10}',
+             r'{"LoginConf":"a \"IP\": 1.50, b","IP":7}', '{"IP":[1,2],"Cupom":"1.50"}', '{"IP":1.50} x', '{"Valor":1e300}']
+    feed = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "arquivo string, linha bigint, registro string")
+    got = {r.linha: r for r in payments.parse_feed(feed).collect()}
+    assert [i for i in got if not got[i].well_formed] == [2, 3, 4, 9]
+    assert got[0].failed == got[1].failed == ["Valor"] and got[10].Valor == 1e300
+    assert (got[5].IP, got[6].Email, got[6].IP) == ("1.50", "1e2", "-0.10")
+    assert (got[7].LoginConf, got[7].IP) == ('a "IP": 1.50, b', "7") and (got[8].IP, got[8].Cupom) == ("[1,2]", "1.50")
