@@ -180,6 +180,38 @@ def hot_numbers_report(freq: DataFrame, results: DataFrame, windowed: DataFrame,
     return top.unionByName(leaders).unionByName(sports)
 
 
+def backtest(results: DataFrame, contests: DataFrame, lotteries: DataFrame, days: int = WINDOW_DAYS, hot: int = 3,
+             excluded=EXCLUDED_GAMES) -> DataFrame:
+    """How often the ``hot`` most frequent tokens of the ``days`` before a draw come up in it, per game, against the
+    share of all the window's tokens that do.
+
+    Tokens are counted per game and draw day, and only these counts are carried to the later draw days whose windows
+    hold them; contests of one day share a window. A game's draw days are few, so its counts grow with time, not with
+    the number of results. Contests whose window holds fewer than ``hot`` tokens are not tested."""
+    dated = (contests.where(F.col("DataSorteio").isNotNull() & ~F.col("CodigoLoteria").isin(*excluded))
+             .join(F.broadcast(lotteries.select("CodigoLoteria").distinct()), "CodigoLoteria")
+             .select("CodigoConcurso", "CodigoLoteria", F.to_date("DataSorteio").alias("DIA")))
+    drawn = explode_tokens(results.select("CodigoConcurso", "Resultado").join(dated, "CodigoConcurso"), "Resultado")
+    own = drawn.groupBy("CodigoLoteria", "DIA", "CodigoConcurso", "RESULTADO").agg(F.count(F.lit(1)).alias("FREQ"))
+    per_day = own.groupBy("CodigoLoteria", "DIA", "RESULTADO").agg(F.sum("FREQ").alias("FREQ"))
+    later = F.sequence(F.date_add("DIA", 1), F.date_add("DIA", days))
+    draw_days = per_day.select("CodigoLoteria", "DIA").distinct()
+    windows = (per_day.select("CodigoLoteria", "RESULTADO", "FREQ", F.explode(later).alias("DIA"))
+               .join(draw_days, ["CodigoLoteria", "DIA"], "left_semi")
+               .groupBy("CodigoLoteria", "DIA", "RESULTADO").agg(F.sum("FREQ").alias("FREQ")))
+    of_day = Window.partitionBy("CodigoLoteria", "DIA")
+    ranked = windows.select("CodigoLoteria", "DIA", "RESULTADO", F.count(F.lit(1)).over(of_day).alias("tokens"),
+                            F.row_number().over(of_day.orderBy(F.col("FREQ").desc(), "RESULTADO")).alias("rank")).where(F.col("tokens") >= hot)
+    tested = own.select("CodigoLoteria", "DIA", "CodigoConcurso").distinct().join(
+        ranked.where(F.col("rank") == 1).select("CodigoLoteria", "DIA", "tokens"), ["CodigoLoteria", "DIA"])
+    found = (own.join(ranked, ["CodigoLoteria", "DIA", "RESULTADO"]).groupBy("CodigoLoteria", "CodigoConcurso")
+             .agg(F.count(F.when(F.col("rank") <= hot, 1)).alias("hits"), F.count(F.lit(1)).alias("present")))
+    per_contest = tested.join(found, ["CodigoLoteria", "CodigoConcurso"], "left").na.fill(0, ["hits", "present"])
+    return per_contest.groupBy(F.col("CodigoLoteria").alias("CODIGOLOTERIA")).agg(
+        F.count(F.lit(1)).alias("SORTEIOS"), F.sum("hits").alias("ACERTOS"),
+        (F.sum("hits") / (hot * F.count(F.lit(1)))).alias("TAXA"), F.avg(F.col("present") / F.col("tokens")).alias("TAXA_BASE"))
+
+
 # ---------------------------------------------------------------------------------------
 # Runners: read the raw tables from a folder and return one job's result.
 
@@ -272,6 +304,10 @@ def hot_numbers_backfill(spark: SparkSession, root: str, start=dt.date(2024, 12,
         "AS_OF", "CODIGOLOTERIA", "LOTERIA", "DEZENAS")
 
 
+def hot_numbers_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest(*_inputs(spark, root))
+
+
 def token_frequency_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Token counts per game and calendar month of the draw, over the whole history."""
     results, contests, lotteries = _inputs(spark, root)
@@ -556,3 +592,19 @@ SELECT *, VARIACAO < 0 AS ZEROU FROM (
            PARTITION BY CodigoLoteria ORDER BY DataSorteio, NumeroConcurso, CodigoConcurso) AS VARIACAO
   FROM concursos WHERE DataSorteio IS NOT NULL)
 """
+
+HOT_NUMBERS_BACKTEST_SQL = """
+WITH c AS (SELECT CodigoConcurso, CodigoLoteria, CAST(DataSorteio AS DATE) AS dia FROM concursos
+           WHERE DataSorteio IS NOT NULL AND CodigoLoteria NOT IN (5, 6, 7) AND CodigoLoteria IN (SELECT CodigoLoteria FROM loterias)),
+t AS (SELECT * FROM (SELECT c.*, unnest(string_split(r.Resultado, ' ')) AS tok FROM resultados r JOIN c USING (CodigoConcurso))
+      WHERE tok <> '' AND trim(tok, ' ') NOT IN ('1', '2', '3', '4', '5', '6', '-')),
+drawn AS (SELECT DISTINCT CodigoLoteria, CodigoConcurso, dia FROM t),
+w AS (SELECT d.CodigoConcurso, d.CodigoLoteria, t.tok, count(*) AS n FROM drawn d
+      JOIN t ON t.CodigoLoteria = d.CodigoLoteria AND t.dia BETWEEN d.dia - 30 AND d.dia - 1 GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY CodigoConcurso ORDER BY n DESC, tok) AS place,
+             EXISTS (SELECT 1 FROM t WHERE t.CodigoConcurso = w.CodigoConcurso AND t.tok = w.tok) AS hit FROM w),
+e AS (SELECT CodigoLoteria, CodigoConcurso, count(*) FILTER (hit AND place <= 3) AS hits, avg(CAST(hit AS INTEGER)) AS base
+      FROM k GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT CodigoLoteria AS CODIGOLOTERIA, count(*) AS SORTEIOS, sum(hits) AS ACERTOS, sum(hits) / (3 * count(*)) AS TAXA, avg(base) AS TAXA_BASE
+FROM e GROUP BY 1
+"""

@@ -2,9 +2,9 @@
 
 The feed is a semicolon-separated file with a header, every field as text: the instant
 (``yyyy-MM-dd HH:mm:ss``), subsystem, state, plant type, plant name and the value in MW.
-Ingest parses each value on its own: an instant that does not parse sets the row aside
-(kept with its raw text in a reject table), a value that is not a plainly written number
-(empty, ``NaN``, infinities, words) becomes NULL. Names are copied exactly, trailing spaces
+Ingest parses each value on its own: a record that doesn't fit the header or whose instant does
+not parse is set aside (kept with its raw text in a reject table), a value that is not a plainly
+written number (empty, ``NaN``, infinities, words) becomes NULL. Names are copied exactly, trailing spaces
 included.
 
 All analytics start from the typed readings. Filters on the text columns (plant type,
@@ -29,8 +29,9 @@ from tessera.functions.parsing import (
     to_number_or_null,
 )
 from tessera.operators.ranking import arg_extremes, argmax_per_group, flag_peak
+from tessera.operators.spells import consecutive_spells
 from tessera.session import run_dir
-from tessera.sources.sinks import replace_table
+from tessera.sources.delimited import LINE, line_of, read_records
 from tessera.sources.tables import read_table
 
 READING_COLUMNS = ["din_instante", "nom_subsistema", "nom_estado", "nom_tipousina", "nom_usina", "val_geracao"]
@@ -44,63 +45,38 @@ GRID_YEAR = 2014
 # Ingest
 
 
-def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ";") -> DataFrame:
-    """A delimited file with a header, every field as text, reduced to ``columns`` by name.
-
-    Nothing is inferred and surrounding spaces are kept, so text is exactly as written; the
-    file may hold more columns than asked for.
-    """
-    return (spark.read.options(header=True, sep=sep, inferSchema=False, ignoreLeadingWhiteSpace=False,
-                               ignoreTrailingWhiteSpace=False, escape='"', mode="FAILFAST")
-            .csv(path).select(*columns))
-
-
-def type_readings(raw: DataFrame, day_first: bool = False, decimal_mark: str = ".") -> DataFrame:
-    """Typed readings plus a ``_raw_instante`` column holding the instant text.
-
-    Rows whose instant did not parse have a NULL ``din_instante``; ``readings`` and
-    ``rejected_readings`` split them."""
-    instant = parse_day_first_instant("din_instante") if day_first else parse_iso_instant("din_instante")
-    return raw.select(
-        instant.alias("din_instante"),
-        "nom_subsistema", "nom_estado", "nom_tipousina", "nom_usina",
-        to_number_or_null("val_geracao", decimal_mark).alias("val_geracao"),
-        F.col("din_instante").alias("_raw_instante"),
-    )
-
-
 def readings_of(raw: DataFrame, day_first: bool = False, decimal_mark: str = ".") -> DataFrame:
-    """``din_instante, nom_subsistema, nom_estado, nom_tipousina, nom_usina, val_geracao``."""
-    typed = type_readings(raw, day_first, decimal_mark)
-    return typed.where(F.col("din_instante").isNotNull()).select(*READING_COLUMNS)
-
-
-def rejected_readings_of(raw: DataFrame, day_first: bool = False) -> DataFrame:
-    """The raw rows whose instant does not parse, as they were written."""
+    """``din_instante, nom_subsistema, nom_estado, nom_tipousina, nom_usina, val_geracao`` of the rows whose instant
+    is readable."""
     instant = parse_day_first_instant("din_instante") if day_first else parse_iso_instant("din_instante")
-    return raw.where(instant.isNull())
+    typed = raw.select(instant.alias("din_instante"), "nom_subsistema", "nom_estado", "nom_tipousina", "nom_usina",
+                       to_number_or_null("val_geracao", decimal_mark).alias("val_geracao"))
+    return typed.where(F.col("din_instante").isNotNull())
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     return readings_of(read_table(spark, root, "geracao"))
 
 
-def read_readings_csv(spark: SparkSession, path: str, local_convention: bool = False, sep: str = ";") -> DataFrame:
-    """Typed readings from a delimited file, either ISO instants with decimal points or the
-    local convention (``dd/MM/yyyy HH:mm:ss`` instants, decimal commas)."""
-    raw = read_delimited(spark, path, READING_COLUMNS, sep)
-    if local_convention:
-        return readings_of(raw, day_first=True, decimal_mark=",")
-    return readings_of(raw)
+def ingest_readings(spark: SparkSession, path: str, out: str | None = None, local_convention: bool = False,
+                    quoted: bool = True, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+    """Reads a delimited generation file; returns the stored typed readings and the stored rejected records.
 
-
-def ingest_generation_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Types the generation feed, writes the typed readings and the rejected rows (raw text) as
-    tables, and returns the stored typed readings."""
-    base = out or run_dir(spark, "ingest_generation_readings")
-    raw = read_table(spark, root, "geracao")
-    replace_table(rejected_readings_of(raw), f"{base}/rejected")
-    return replace_table(readings_of(raw), f"{base}/readings")
+    The file has a header and any columns beside the needed ones. Instants are ISO with decimal points, or day-first
+    with decimal commas in the local convention. A record is rejected, with its whole line (``REGISTRO``), if it has more
+    or fewer fields than the header (``MOTIVO`` is ``fields``) or no readable instant (``instant``). Both kinds are
+    written in one pass over the file, into folders of their own."""
+    records = read_records(spark, path, sep, quoted)
+    instant = parse_day_first_instant("din_instante") if local_convention else parse_iso_instant("din_instante")
+    reason = F.when(F.col(LINE).isNotNull(), "fields").when(instant.isNull(), "instant")
+    kept = {"din_instante": instant, "val_geracao": to_number_or_null("val_geracao", "," if local_convention else ".")}
+    rows = records.select(*(F.when(reason.isNull(), kept.get(c, F.col(c))).alias(c) for c in READING_COLUMNS),
+                          F.when(reason.isNotNull(), line_of(records, sep)).alias("REGISTRO"), reason.alias("MOTIVO"))
+    path = out or f"{run_dir(spark, 'ingest_readings')}/readings"
+    rows.write.mode("overwrite").partitionBy("MOTIVO").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return (stored.where(F.col("MOTIVO").isNull()).select(*READING_COLUMNS),
+            stored.where(F.col("MOTIVO").isNotNull()).select("REGISTRO", "MOTIVO"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -161,6 +137,23 @@ def data_gaps(r: DataFrame, year: int = GRID_YEAR) -> DataFrame:
             .withColumn("AUSENTES", F.lit(grid_hours) - F.col("COM_VALOR") - F.col("SO_NULOS")))
 
 
+def idle_spells(r: DataFrame) -> DataFrame:
+    """``nom_usina, INICIO, FIM, HORAS``: every unbroken spell of hours in which a plant reported no output.
+
+    An hour is idle if its readings hold at least one value and none above 0. An hour without any value ends a
+    spell, and readings off the hour are ignored. Repeated and late readings are settled per plant and hour first."""
+    ts = F.col("din_instante")
+    hour = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("bigint") * 24 + F.hour(ts)
+    idle = (r.where((F.minute(ts) == 0) & (F.second(ts) == 0))
+            .groupBy("nom_usina", hour.alias("hora")).agg(F.max("val_geracao").alias("most")).where(F.col("most") <= 0))
+
+    def instant(number: str) -> F.Column:
+        return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(int({number} div 24), int({number} % 24))")
+
+    return consecutive_spells(idle, ["nom_usina"], "hora").select(
+        "nom_usina", instant("first").alias("INICIO"), instant("last").alias("FIM"), (F.col("last") - F.col("first") + 1).alias("HORAS"))
+
+
 def duplicate_readings_of(r: DataFrame) -> DataFrame:
     return (r.groupBy("nom_usina", "din_instante")
             .agg(F.count(F.lit(1)).alias("LINHAS"), F.count_distinct("val_geracao").alias("VALORES"))
@@ -253,6 +246,10 @@ def duplicate_generation_readings(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_readings_of(readings(spark, root))
 
 
+def plant_idle_spells(spark: SparkSession, root: str) -> DataFrame:
+    return idle_spells(readings(spark, root))
+
+
 def plant_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     return plant_peak_hour_of(readings(spark, root))
 
@@ -346,6 +343,14 @@ SELECT nom_usina, din_instante, count(*) AS LINHAS, count(DISTINCT val_geracao)
 FROM r GROUP BY 1, 2 HAVING count(*) > 1
 """
 
+PLANT_IDLE_SPELLS_SQL = f"""
+WITH {_R},
+h AS (SELECT nom_usina, din_instante FROM r WHERE date_trunc('hour', din_instante) = din_instante
+      GROUP BY 1, 2 HAVING max(val_geracao) <= 0),
+g AS (SELECT *, din_instante - to_hours(row_number() OVER (PARTITION BY nom_usina ORDER BY din_instante)) AS spell FROM h)
+SELECT nom_usina, min(din_instante) AS INICIO, max(din_instante) AS FIM, count(*) AS HORAS FROM g GROUP BY nom_usina, spell
+"""
+
 PLANT_PEAK_HOUR_SQL = f"""
 WITH {_R},
 m AS (SELECT nom_usina, strftime(din_instante, '%H:%M:%S') AS HORA, avg(val_geracao) AS MEDIA FROM r

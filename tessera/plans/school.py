@@ -20,6 +20,7 @@ from tessera.sources.tables import read_table
 
 STUDENT, TEACHER = "aluno", "professor"
 OPEN, CLOSED = "Ativa", "Finalizada"
+WEEKDAYS = ("segundas", "terças", "quartas", "quintas", "sextas", "sábados", "domingos")
 _GRADE = "struct<curso:string,nota_final:double>"
 
 
@@ -74,6 +75,32 @@ def rosters(classes: DataFrame, people: DataFrame) -> DataFrame:
                     F.when(F.col("ativa"), OPEN).otherwise(CLOSED).alias("STATUS")))
 
 
+def timetable(classes: DataFrame) -> DataFrame:
+    """``turma_id, DIA, HORA``: one row for each weekday of a class's schedule text.
+
+    The text lists weekdays, separated by ``,`` or `` e ``, then a comma and the start time, as in
+    ``Segundas, Quartas e Sextas, 07:30``. Case and surrounding spaces don't matter. A class with any other text has no row."""
+    text = F.lower("horario")
+    hour = F.trim(F.regexp_extract(text, r"(?s)^.*,([^,]*)\z", 1))
+    days = F.transform(F.split(F.regexp_extract(text, r"(?s)^(.*),[^,]*\z", 1), ",| e ", -1), lambda day: F.trim(day))
+    known = F.forall(days, lambda day: day.isin(*WEEKDAYS)) & hour.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z")
+    return (classes.select("turma_id", hour.alias("HORA"), days.alias("days"), known.alias("known")).where("known")
+            .select("turma_id", F.explode(F.array_distinct("days")).alias("DIA"), "HORA"))
+
+
+def clashes(classes: DataFrame) -> DataFrame:
+    """``PESSOA, DIA, HORA, TURMAS``: times at which a student or teacher is booked into several active classes.
+
+    Each class's people and times are bounded by the class, so only they are repeated. Bookings are de-duplicated
+    before they are gathered per person and time."""
+    active = classes.where("ativa and turma_id is not null")
+    people = F.array_distinct(F.concat(F.coalesce("alunos", F.array().cast("array<bigint>")), F.array("professor_id")))
+    booked = (active.select("turma_id", F.explode(people).alias("PESSOA")).where(F.col("PESSOA").isNotNull())
+              .join(timetable(active), "turma_id"))
+    return (booked.groupBy("PESSOA", "DIA", "HORA").agg(F.array_sort(F.collect_set("turma_id")).alias("TURMAS"))
+            .where(F.size("TURMAS") > 1))
+
+
 def close(classes: DataFrame, closures: DataFrame) -> DataFrame:
     """Applies a batch of closures (``turma_id, seq``): the class becomes inactive and keeps the
     first closing order it ever received, so applying a batch again changes nothing. Teachers
@@ -215,6 +242,10 @@ def flatten_grade_history(spark: SparkSession, root: str) -> DataFrame:
     return grade_records(_people(spark, root))
 
 
+def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return clashes(read_table(spark, root, "turmas"))
+
+
 def flatten_enrolments(spark: SparkSession, root: str) -> DataFrame:
     return enrolments(_classes(spark, root))
 
@@ -316,3 +347,16 @@ SELECT t.turma_id, t.professor_id,
 FROM turmas t LEFT JOIN pessoas p ON p.pessoa_id = t.professor_id
 WHERE t.professor_id IS NULL OR p.pessoa_id IS NULL OR p.papel <> 'professor'
 """
+
+TIMETABLE_CLASHES_SQL = """
+WITH t AS (SELECT turma_id, professor_id, alunos, string_split(lower(horario), ',') AS parts FROM turmas WHERE ativa),
+h AS (SELECT turma_id, professor_id, alunos, trim(parts[-1], ' ') AS HORA,
+             list_transform(string_split_regex(array_to_string(parts[:-2], ','), ',| e '), lambda d: trim(d, ' ')) AS dias
+      FROM t WHERE len(parts) > 1),
+d AS (SELECT turma_id, professor_id, alunos, HORA, unnest(list_distinct(dias)) AS DIA FROM h
+      WHERE regexp_full_match(HORA, '([01][0-9]|2[0-3]):[0-5][0-9]')
+        AND len(list_filter(dias, lambda d: d NOT IN ('segundas', 'terças', 'quartas', 'quintas', 'sextas', 'sábados', 'domingos'))) = 0),
+p AS (SELECT DISTINCT unnest(list_append(coalesce(alunos, []), professor_id)) AS PESSOA, DIA, HORA, turma_id FROM d)
+SELECT PESSOA, DIA, HORA, list(turma_id ORDER BY turma_id) AS TURMAS FROM p WHERE PESSOA IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -52,3 +52,8 @@ def sf0001() -> str:
 def odd() -> str:
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{data_root()}/sf0.1"

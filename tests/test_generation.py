@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 
+from tessera.operators.spells import consecutive_spells
 from tessera.plans import generation
 from tests.oracle import assert_same, duck
 
 CASES = {
-    "ingest_generation_readings": (generation.ingest_generation_readings, generation.INGEST_GENERATION_READINGS_SQL),
+    "readings": (generation.readings, generation.INGEST_GENERATION_READINGS_SQL),
+    "plant_idle_spells": (generation.plant_idle_spells, generation.PLANT_IDLE_SPELLS_SQL),
     "daily_generation_by_subsystem": (generation.daily_generation_by_subsystem,
                                       generation.DAILY_GENERATION_BY_SUBSYSTEM_SQL),
     "world_cup_peak_day": (generation.world_cup_peak_day, generation.WORLD_CUP_PEAK_DAY_SQL),
@@ -91,8 +94,8 @@ def _write_csv(folder: str, local: bool) -> str:
 
 def test_both_conventions_give_the_same_readings(spark):
     folder = tempfile.mkdtemp(prefix="tessera-csv-")
-    iso = generation.read_readings_csv(spark, _write_csv(folder, False))
-    local = generation.read_readings_csv(spark, _write_csv(folder, True), local_convention=True)
+    iso = generation.ingest_readings(spark, _write_csv(folder, False))[0]
+    local = generation.ingest_readings(spark, _write_csv(folder, True), local_convention=True)[0]
     a, b = sorted(map(tuple, iso.collect()), key=str), sorted(map(tuple, local.collect()), key=str)
     assert a == b and len(a) == 7
     assert {r[4] for r in a} == {"A", "B", "C", "D", "E "}
@@ -104,3 +107,31 @@ def test_both_conventions_give_the_same_readings(spark):
     assert peak == ["2014-06-12"]
     prof = {r["Hora"]: (r["val_geracao"], r["is_peak"]) for r in generation.time_of_day_profile_of(iso).collect()}
     assert prof == {"00:00:00": (5.0, False), "01:00:00": (6.0, False), "23:00:00": (8.5, True)}
+
+
+def test_records_that_cannot_be_read_are_kept_with_their_line(spark, tmp_path):
+    # A made-up file with damaged records.
+    good = '2014-01-01 00:00:00;SUL;RS;EOLIELÉTRICA;"A;1.5'
+    bad = ["2014-01-01 00:00:00;SUL;RS;EOLIELÉTRICA;A", good + ";", good + ";x", '"2014', ";;;;;", " 2014-01-01 00:00:00;SUL;;;A;1"]
+    header = "din_instante;nom_subsistema;nom_estado;nom_tipousina;nom_usina;val_geracao"
+    for part in range(2):
+        (tmp_path / f"{part}.csv").write_text("\n".join([header, good, *bad, header, good.replace("1.5", "1,5")]) + "\n", encoding="utf-8")
+    readings, rejected = generation.ingest_readings(spark, str(tmp_path), quoted=False)
+    assert sorted(str(r.val_geracao) for r in readings.collect()) == ["1.5", "1.5", "None", "None"]
+    assert {r.nom_usina for r in readings.collect()} == {'"A'}
+    fields, instant = [*bad[:4]], [*bad[4:], header]
+    assert sorted(map(tuple, rejected.collect())) == sorted(2 * [(x, "fields") for x in fields] + 2 * [(x, "instant") for x in instant])
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "0.csv").write_text(header + "\n")
+    assert [df.count() for df in generation.ingest_readings(spark, str(tmp_path / "none"))] == [0, 0]
+
+
+def test_spells_join_across_blocks(spark):
+    rng = random.Random(7)
+    numbers = {k: {n for n in range(-40, 200) if rng.random() < 0.85} for k in ("a", "b", None)}
+    rows = [(k, n) for k, own in numbers.items() for n in own] + [("a", None), ("b", min(numbers["b"]))]
+    df = spark.createDataFrame(rows, "k string, n bigint")
+    want = {(k, n, next(m for m in range(n, 201) if m + 1 not in own)) for k, own in numbers.items() for n in own if n - 1 not in own}
+    for block in (1, 7, 64, 1024):
+        got = [tuple(r) for r in consecutive_spells(df, ["k"], "n", block).collect()]
+        assert len(got) == len(want) and set(got) == want

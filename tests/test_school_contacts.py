@@ -17,6 +17,7 @@ CASES = {
     "validate_school_contacts": (school.validate_school_contacts, contacts.VALIDATE_SCHOOL_CONTACTS_SQL),
     "student_transcripts": (school.student_transcripts, school.STUDENT_TRANSCRIPTS_SQL),
     "teacher_history": (school.teacher_history, school.TEACHER_HISTORY_SQL),
+    "timetable_clashes": (school.timetable_clashes, school.TIMETABLE_CLASHES_SQL),
     "class_rosters": (school.class_rosters, school.CLASS_ROSTERS_SQL),
     "flatten_grade_history": (school.flatten_grade_history, school.FLATTEN_GRADE_HISTORY_SQL),
     "flatten_enrolments": (school.flatten_enrolments, school.FLATTEN_ENROLMENTS_SQL),
@@ -119,3 +120,15 @@ def test_changed_lists_keep_order_and_repeats(spark):
         ("alunos", "7", 1, "9"), ("alunos", "7", 2, "3"), ("alunos", "7", 3, "9"),
         ("notas", "1", 1, "b: 5.0"), ("notas", "1", 2, "a"), ("notas", "1", 3, "b: 5.0"),
         ("professores", "X", 1, "4"), ("professores", "X", 2, "4"), ("turmas", "X", 1, "7"), ("turmas", "X", 2, "8")]
+
+
+def test_schedule_texts_and_clashes(spark):
+    # Made-up classes; the schedules of the last four can't be read.
+    rows = [(1, "Segundas, Quartas e Sextas, 07:30", 9, [1, 2, 2, None], True), (2, " QUARTAS ,07:30 ", 9, [2], True), (3, "quartas, 07:30", 9, [1], False),
+            (4, "Sábados e sextas, 07:30", None, [2, 9], True), (5, "sextas,07:3", 9, [2], True), (6, "sextas", 9, [2], True),
+            (7, "sextas, feriados, 07:30", 9, [2], True), (8, None, 9, None, True)]
+    classes = spark.createDataFrame(rows, "turma_id bigint, horario string, professor_id bigint, alunos array<bigint>, ativa boolean")
+    assert {tuple(r) for r in school.timetable(classes).where("turma_id in (2, 4)").collect()} == {
+        (2, "quartas", "07:30"), (4, "sábados", "07:30"), (4, "sextas", "07:30")}
+    assert sorted(map(tuple, school.clashes(classes).collect())) == [
+        (2, "quartas", "07:30", [1, 2]), (2, "sextas", "07:30", [1, 4]), (9, "quartas", "07:30", [1, 2]), (9, "sextas", "07:30", [1, 4])]
