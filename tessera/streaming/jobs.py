@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.joins import salted_key_join
 from tessera.plans import audience, draws, generation
 from tessera.plans.payments import PAYMENT_COLUMNS, apply_staged_files
 from tessera.session import run_dir
@@ -55,7 +56,9 @@ def contest_sales_query(spark: SparkSession, root: str, out: str, checkpoint: st
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     parts = read_table_stream(spark, root, "participacoes", max_files_per_trigger)
     pools = read_table(spark, root, "grupos").select("CodigoGrupo", "ValorCota", "Origem")
-    rows = parts.select("CodigoGrupo", "CodigoConcurso", "Cotas").join(pools, "CodigoGrupo")
+    # Pools that are heavy when the query starts are spread over several tasks of each batch.
+    rows = salted_key_join(parts.select("CodigoGrupo", "CodigoConcurso", "Cotas"), pools, "CodigoGrupo",
+                           source=read_table(spark, root, "participacoes"))
     return publish_updates(audience.shares_by_origin_totals(rows), out, checkpoint, available_now)
 
 
@@ -112,24 +115,34 @@ def live_token_counts_stream(spark: SparkSession, root: str, as_of=draws.DEFAULT
 # --- payment upserts ---------------------------------------------------------------------
 
 
+_FEED = "arquivo string, linha bigint, registro string, batch bigint"
+
+
 def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None, staged_path: str | None = None) -> StreamingQuery:
-    """Each micro-batch adds its lines to the table's ``_feed`` folder, in a folder of its own that a repeated
-    batch replaces. ``apply_feed`` then applies all files gathered so far in one step, so files that arrived
-    in parts are whole again, and the table is written once for many batches. Call it when a run has ended,
-    or now and then beside a continuous one, at times when no file is half delivered.
-
-    The feed is the ``pagamentos_json`` table of ``root`` as it grows, or, with ``staged_path``,
-    the staged JSON Lines files landing in that folder (each file whole in one batch)."""
+                          max_files_per_trigger: int | None = None, staged_path: str | None = None,
+                          apply_every: int | None = 1) -> StreamingQuery:
+    """Loads staged payment files as they land. The table is a ``VersionedTable`` at ``state``.
+
+    Each micro-batch adds its lines to the table's ``_feed`` folder, in a folder of its own that a repeated batch
+    replaces. Every ``apply_every``-th one then applies the files gathered so far; each application writes the whole table,
+    so a busy feed is better served every ten batches, say. Files must arrive in name order for that. With None, nothing
+    is applied until ``apply_feed`` is called, and files may arrive in any order.
+
+    The feed is the ``pagamentos_json`` table of ``root`` as it grows, or, with ``staged_path``, the staged JSON Lines
+    files landing in that folder (each file whole in one batch). A growing table may hold a file's lines in several
+    parts; such a file is applied once a later one has begun, the last by ``apply_feed``."""
     if staged_path:
         feed = read_staged_files_stream(spark, staged_path, max_files_per_trigger=max_files_per_trigger)
     else:
         feed = read_table_stream(spark, root, "pagamentos_json", max_files_per_trigger)
+    whole = bool(staged_path) or (available_now and not max_files_per_trigger)
     # An empty first part, so that a run without any new line finds a feed to read.
     spark.createDataFrame([], "arquivo string, linha bigint, registro string").write.mode("overwrite").parquet(f"{state}/_feed/batch=-1")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.select("arquivo", "linha", "registro").write.mode("overwrite").parquet(f"{state}/_feed/batch={batch_id}")
+        if apply_every and (batch_id + 1) % apply_every == 0:
+            apply_feed(spark, root, state, whole)
 
     writer = feed.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -137,19 +150,32 @@ def payments_upsert_query(spark: SparkSession, root: str, state: str, checkpoint
 
 
 def payments_stream_upsert(spark: SparkSession, root: str, state: str | None = None, checkpoint: str | None = None,
-                           max_files_per_trigger: int | None = None, staged_path: str | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, staged_path: str | None = None,
+                           apply_every: int | None = 1) -> DataFrame:
+    """Loads everything that has landed, in micro-batches, and returns the payments table."""
     state, checkpoint = _paths(spark, "payments_stream_upsert", state, checkpoint)
-    q = payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger, staged_path)
-    _wait(q)
+    _wait(payments_upsert_query(spark, root, state, checkpoint, True, max_files_per_trigger, staged_path, apply_every))
     return apply_feed(spark, root, state)
 
 
-def apply_feed(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Applies every staged file gathered below ``state`` that is not settled yet; returns the payments table."""
+def apply_feed(spark: SparkSession, root: str, state: str, last_is_whole: bool = True) -> DataFrame:
+    """Applies the staged files gathered below ``state`` that are not settled yet; returns the payments table.
+
+    ``last_is_whole=False`` leaves the last file, of which more lines may come. How far the feed is settled is noted in
+    ``_settled``: of the batches up to ``last``, only the lines of the file left open are read again, from ``first`` on."""
     table, initial = VersionedTable(spark, state), read_table(spark, root, "pagamentos")
-    schema = "arquivo string, linha bigint, registro string, batch bigint"
-    feed = spark.read.schema(schema).parquet(f"{state}/_feed").drop("batch")
-    apply_staged_files(spark, table, initial, feed)
+    feed, noted = spark.read.schema(_FEED).parquet(f"{state}/_feed"), latest_published(spark, f"{state}/_settled")
+    if noted is not None:
+        n = noted.first()
+        feed = feed.where((F.col("batch") > n["last"]) | ((F.col("batch") >= n["first"]) & (F.col("arquivo") == n["arquivo"])))
+    # The last file by name, with the first batch that holds it.
+    newest = F.max(F.struct("arquivo", (-F.col("batch")).alias("first")))
+    got = feed.agg(newest.alias("newest"), F.max("batch").alias("last")).first()
+    if got["newest"] is not None:
+        name, first, last = got["newest"]["arquivo"], -got["newest"]["first"], got["last"]
+        apply_staged_files(spark, table, initial, (feed if last_is_whole else feed.where(F.col("arquivo") < name)).drop("batch"))
+        note = [(last, last + 1, None) if last_is_whole else (last, first, name)]
+        spark.createDataFrame(note, "last bigint, first bigint, arquivo string").write.mode("overwrite").parquet(f"{state}/_settled/batch={last}")
     current = table.read()
     return current if current is not None else initial.select(*PAYMENT_COLUMNS)
 

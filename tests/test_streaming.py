@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import audience, draws, generation, payments
+from tessera.sources.sinks import VersionedTable
 from tessera.streaming import jobs
 from tests.oracle import spark_rows
 
@@ -80,6 +81,26 @@ def test_payment_stream_equals_batch_load(spark, sf001, split_root):
     assert spark_rows(got) == spark_rows(payments.load_staged_payments(spark, sf001))
 
 
+def test_a_running_stream_applies_files_by_itself(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tessera-live-pay-")
+    os.symlink(f"{sf0001}/pagamentos.parquet", f"{root}/pagamentos.parquet")
+    feed = spark.read.parquet(f"{sf0001}/pagamentos_json.parquet").orderBy("arquivo", "linha").toPandas()
+    cuts = [0, len(feed) // 3 + 1, 2 * len(feed) // 3 + 1, len(feed)]  # parts in order; files may be cut in two
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        os.makedirs(f"{root}/pagamentos_json.parquet", exist_ok=True)
+        feed[a:b].to_parquet(f"{root}/pagamentos_json.parquet/{i}.parquet", index=False)
+        os.utime(f"{root}/pagamentos_json.parquet/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    state = f"{root}/state"
+    jobs._wait(jobs.payments_upsert_query(spark, root, state, f"{root}/checkpoint", max_files_per_trigger=1))
+    table = VersionedTable(spark, state)
+    applied = {r.arquivo for r in table.log().select("arquivo").collect()}
+    assert applied == set(feed.arquivo) - {feed.arquivo.max()}  # the last file may go on
+    want = spark_rows(payments.load_staged_payments(spark, sf0001))
+    assert spark_rows(jobs.apply_feed(spark, root, state)) == want
+    versions = table.current_version()
+    assert spark_rows(jobs.apply_feed(spark, root, state)) == want and table.current_version() == versions
+
+
 def test_payment_stream_from_staged_files(spark, sf001, split_root):
     root = tempfile.mkdtemp(prefix="tessera-files-", dir=split_root)
     os.symlink(f"{split_root}/pagamentos.parquet", f"{root}/pagamentos.parquet")
