@@ -51,11 +51,11 @@ def _triples(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int
         first = last
 
 
-def train(docs: DataFrame, most_texts: int = 4000) -> TextModel:
-    """Learns triples from at most ``most_texts`` texts with a known ``lang`` (see ``sampling``).
+def train(docs: DataFrame, most_texts: int = 1000) -> TextModel:
+    """Learns triples from at most ``most_texts`` texts of each ``lang`` (see ``sampling``), so rare languages are known too.
 
     Only sums per language and triple reach the driver. Without labelled texts only ``und`` is known."""
-    labelled = distinct_texts(docs.where("lang is not null").select("lang", "text"), most_texts)
+    labelled = distinct_texts(docs.select("lang", "text"), most_texts, "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -64,6 +64,20 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r.size * r.copies for r in own) - target) <= max(r.size for r in own)
 
 
+def test_heavier_documents_are_taken_more_often(spark):
+    rows = [(i, "word " * (5 + i % 7), f"s{i % 2}", [1.0, 2.0, 8.0, None, -3.0][i % 5]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, w double")
+    for share in (0.5, 1.5):
+        got = mixing.mix_sources(docs, weights=(1, 3), share=share, weight=F.col("w")).select("row.w", "row.source", "size", "target", "copies").toPandas()
+        for _, own in got.groupby("source"):
+            assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= 11
+            mean = own.groupby(own.w.fillna(-3.0)).copies.mean()
+            level = mean[1.0]  # weights that aren't positive count as 1
+            assert math.isclose(mean[-3.0], level, abs_tol=0.05)
+            assert math.isclose(mean[2.0], min(2, 2 * level), abs_tol=0.1) and math.isclose(mean[8.0], min(2, 8 * level), abs_tol=0.1 + 0.2 * (8 * level < 2))
+            assert set(own.copies) <= {0, 1, 2}
+
+
 def test_patterns_match_plain_regular_expressions():
     rng = np.random.default_rng(6)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -97,6 +111,13 @@ def test_languages_and_rows_without_letters(docs):
     assert all(r.language == r.lang for r in rows if r.doc_id is not None and r.doc_id < 160)
 
 
+def test_a_rare_language_is_learnt_beside_a_common_one(spark):
+    common = [(i, f"the thing there with {i} other things is what the weather brings", "en", "s") for i in range(300)]
+    rare = [(1000 + i, f"kaksi yksi kolme nelja viisi kuusi {i} seitseman", "fi", "s") for i in range(3)]
+    model = language.train(spark.createDataFrame(common + rare, DOCS), most_texts=20)
+    assert model.languages == ["en", "fi", "und"]
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     labels = docs.where("doc_id < 160").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     model = toxicity.train(docs, labels.where("doc_id < 100"))
