@@ -8,7 +8,8 @@ reach the threshold.
 
 Large groups of copies never become all their pairs. Equal sets are one class from the start. Every class is
 first compared with one centre, the one it shares most with; what that links needs no further comparison, and
-only n-grams that still join different groups lead to more pairs.
+only n-grams that still join different groups lead to more pairs. The classes of such an n-gram become pair rows
+only if they are few. Those of a crowded one are dealt out in blocks that find their candidates within a task.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
 from tessera.llm.sampling import distinct_texts
+from tessera.llm.vectors import key_runs
 from tessera.llm.words import blocks, mix, shingle_hashes, small_batches
 from tessera.operators.graph import connected_components
 from tessera.session import remove_own_folder, run_dir, stage
 
 _TOP = np.uint64(1 << 62)
+CROWD = 16  # an n-gram held by more classes is crowded
+BLOCK_ROWS = 1024
 
 
 def _sets(column: pa.Array, size: int, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,15 +85,16 @@ def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> li
     return out
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+def _candidates(pairs: DataFrame, percent: int, unseen: F.Column | int = 0) -> DataFrame:
     """``class, other, common`` for pairs that may reach the threshold, from one row per shared first n-gram.
 
-    All that two sets share up to the end of the shorter of their first parts is known. What may follow is bounded
-    by the size of one set after its first part and of the other after the last n-gram they share."""
+    All that two sets share up to the end of the shorter of their first parts is known, but for at most ``unseen``. What
+    may follow is bounded by the size of one set after its first part and of the other after the last n-gram they share."""
     rest = lambda n: F.ceil(percent * F.col(n) / 100) - 1
     most = F.greatest(F.least(rest("n"), F.col("o_n") - F.col("o_at")), F.least(rest("o_n"), F.col("n") - F.col("at")))
     return (pairs.where(100 * F.least("n", "o_n") >= percent * F.greatest("n", "o_n"))
-            .groupBy("class", "other").agg(F.count(F.lit(1)).alias("common"), *(F.max(c).alias(c) for c in ("n", "at", "o_n", "o_at")))
+            .groupBy("class", "other").agg((F.count(F.lit(1)) + F.max(F.lit(unseen) if isinstance(unseen, int) else unseen)).alias("common"),
+                                           *(F.max(c).alias(c) for c in ("n", "at", "o_n", "o_at")))
             .where((100 + percent) * (F.col("common") + most) >= percent * (F.col("n") + F.col("o_n")))
             .select("class", "other", "common"))
 
@@ -143,6 +148,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     # One row for each class and n-gram that may occur in another class too.
     found = stage(full.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, typical long, at long")
                   .groupBy("key", "class").agg(*(F.first(c).alias(c) for c in ("n", "typical", "at"))), f"{work}/found")
+    more.unpersist()
     remove_own_folder(spark, f"{work}/full")  # the first parts are by far the largest columns
     text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
 
@@ -154,9 +160,14 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
-    other = still.select("key", F.col("class").alias("other"), *(F.col(c).alias(f"o_{c}") for c in ("n", "at", "component")))
-    rest = _candidates(still.join(other, "key").where("class < other and component != o_component"), percent)
-    links = links.unionByName(_verified(docs, rest.select("class", "other"), text_keys, size, percent, frequent, f"{work}/rest"))
+    members = still.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    own = still.join(members, "key").groupBy("class").agg(F.count(F.when(F.col("members") > CROWD, 1)).alias("crowded"))
+    few = still.join(members.where(F.col("members") <= CROWD).select("key"), "key").join(own, "class")
+    other = few.select("key", F.col("class").alias("other"), *(F.col(c).alias(f"o_{c}") for c in ("n", "at", "component", "crowded")))
+    rest = _candidates(few.join(other, "key").where("class < other and component != o_component"), percent, F.least("crowded", "o_crowded"))
+    rest = rest.select("class", "other").unionByName(_crowded_candidates(still, members.where(F.col("members") > CROWD), percent))
+    links = links.unionByName(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"))
+    frequent.unpersist()
 
     for folder in ("found", "open"):
         remove_own_folder(spark, f"{work}/{folder}")
@@ -176,6 +187,59 @@ def _open(found: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(several, "key")
 
 
+def _crowded_candidates(still: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """``class, other`` for pairs of different groups that may reach the threshold and whose first shared n-gram is crowded.
+
+    Each class goes to its crowded n-grams with the list of all its open ones, so a task knows what any two share. An
+    n-gram's classes are dealt out in blocks, and every pair of blocks meets once."""
+    parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    dealt = (still.join(crowded, "key").withColumn("parts", parts)
+             .withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts")).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("key", "class", "n", "component", "part", (F.col("part") != F.col("with")).alias("across"),
+                     F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with")).alias("group")))
+    lists = still.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o"))
+    lists = lists.select("class", F.col("o.key").alias("keys"), F.col("o.at").alias("places"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in key_runs(batches, "group"):
+            pairs = _pairs_of_block(group, percent)
+            if len(pairs):
+                own = group.column("class").to_numpy()[pairs]
+                yield pa.RecordBatch.from_arrays([pa.array(own.min(1)), pa.array(own.max(1))], names=["class", "other"])
+
+    return dealt.join(lists, "class").repartition("group").sortWithinPartitions("group", "part").mapInArrow(compare, "class long, other long")
+
+
+def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
+    """Row numbers of the candidates in a group of classes that hold one n-gram: those of which it is the first shared one."""
+    keys, places = (group.column(c).combine_chunks() for c in ("keys", "places"))
+    row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+    grams, column = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(keys), len(grams)), np.float32)
+    holds[row, column] = 1
+    at = np.zeros(holds.shape, np.int32)
+    at[row, column] = places.flatten().to_numpy()
+    n, component, part = (group.column(c).to_numpy() for c in ("n", "component", "part"))
+    rest = -(-percent * n // 100) - 1
+    cut = int(np.searchsorted(part, part[0], "right")) if group.column("across")[0].as_py() else 0
+    this, out = int(np.searchsorted(grams, group.column("key")[0].as_py())), []
+    for i in range(cut or len(keys)):
+        others = slice(cut or i + 1, None)
+        needed = percent * (n[i] + n[others])
+        common = holds[others] @ holds[i]
+        may = ((100 + percent) * (common + np.maximum(rest[i], rest[others])) >= needed) & (component[others] != component[i])
+        j = np.flatnonzero(may & (100 * np.minimum(n[i], n[others]) >= percent * np.maximum(n[i], n[others]))) + others.start
+        if not len(j):
+            continue
+        both = (holds[j] * holds[i]) > 0
+        last = both.shape[1] - 1 - both[:, ::-1].argmax(1)
+        most = np.maximum(np.minimum(rest[i], n[j] - at[j, last]), np.minimum(rest[j], n[i] - at[i, last]))
+        j = j[(both.argmax(1) == this) & ((100 + percent) * (common[j - others.start] + most) >= needed[j - others.start])]
+        out.append(np.stack([np.full(len(j), i), j], 1))
+    return np.concatenate(out) if out else np.empty((0, 2), np.int64)
+
+
 def _memberships(links: DataFrame) -> DataFrame:
     """Both ends of each link hold the second end as a key."""
     return links.select(F.col("class").alias("item"), F.col("other").alias("key")).unionByName(
@@ -200,21 +264,27 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
 
     built = stage(docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary"), f"{work}/sets")
 
+    wanted.unpersist()
+    # Each set travels by itself: the second ends of pairs once for every block of the classes they are compared with.
+    sizes = pairs.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    group = F.xxhash64("other", "part").alias("group")
+    firsts = pairs.join(sizes, "other").withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))).select("class", group, F.lit(False).alias("probe"))
+    seconds = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(F.col("other").alias("class"), group, F.lit(True).alias("probe"))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            own, other = (batch.column(c).to_numpy() for c in ("class", "other"))
-            order = np.argsort(other, kind="stable")
-            keep = []
-            for run in np.split(order, np.flatnonzero(np.diff(other[order])) + 1) if len(order) else []:
-                probe = np.frombuffer(batch.column("other_grams")[int(run[0])].as_buffer(), np.uint64)
-                sets = [np.frombuffer(batch.column("grams")[int(i)].as_buffer(), np.uint64) for i in run]
-                needed = [-(-percent * (len(s) + len(probe)) // (100 + percent)) for s in sets]
-                keep += [i for i, n in zip(run.tolist(), overlaps(probe, sets, needed), strict=True) if n >= 0]
-            yield pa.RecordBatch.from_arrays([pa.array(own[keep]), pa.array(other[keep])], names=["class", "other"])
+        for block in key_runs((part for batch in batches for part in small_batches([batch])), "group"):
+            probes, ids, grams = (block.column(c).to_pylist() for c in ("probe", "class", "grams"))
+            at = probes.index(True)
+            probe, rows = np.frombuffer(grams[at], np.uint64), [i for i, is_probe in enumerate(probes) if not is_probe]
+            sets = [np.frombuffer(grams[i], np.uint64) for i in rows]
+            needed = [-(-percent * (len(s) + len(probe)) // (100 + percent)) for s in sets]
+            keep = [ids[i] for i, n in zip(rows, overlaps(probe, sets, needed), strict=True) if n >= 0]
+            if keep:
+                yield pa.RecordBatch.from_arrays([pa.array(keep), pa.array([ids[at]] * len(keep))], names=["class", "other"])
 
     # Copies of a text may have sent their set once from each task, so a pair can come more than once.
-    links = stage(pairs.join(built, "class").join(built.select(F.col("class").alias("other"), F.col("grams").alias("other_grams")), "other")
-                  .select("class", "other", "grams", "other_grams").mapInArrow(compare, "class long, other long").distinct(), f"{work}/links")
+    links = stage(firsts.unionByName(seconds).join(built, "class").repartition("group").sortWithinPartitions("group")
+                  .mapInArrow(compare, "class long, other long").distinct(), f"{work}/links")
     remove_own_folder(docs.sparkSession, f"{work}/sets")
     return links
 

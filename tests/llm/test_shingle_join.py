@@ -51,6 +51,20 @@ def test_components_match_a_comparison_of_all_pairs(spark):
     assert sorted((-1 if r[0] is None else r[0], r[1], -1 if r[2] is None else r[2]) for r in got) == expected(rows)
 
 
+def test_crowded_ngrams_in_small_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CROWD", 3)
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(8)
+    words = lambda n: [f"w{w}" for w in rng.integers(0, 10_000, int(n))]
+    passage, end, rows = words(30), words(5), []
+    for i in range(150):  # a passage that all hold, with endings of which some are shared by two or three
+        end = words(rng.integers(2, 14)) if i % 3 else end
+        rows.append((i, " ".join([*passage[i % 5:], *end, *words(i % 4)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r[0], r[1], r[2]) for r in shingle_join.link_documents(docs).collect())
+    assert got == expected(rows) and len({r[2] for r in got}) > 10
+
+
 def test_the_tree_counts_overlaps_exactly_or_leaves_early():
     rng = np.random.default_rng(4)
     probe = np.unique(rng.integers(0, 400, 200).astype(np.uint64))
