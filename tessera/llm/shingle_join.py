@@ -8,8 +8,9 @@ reach the threshold.
 
 Large groups of copies never become all their pairs. Equal sets are one class from the start. Every class is
 first compared with one centre, the one it shares most with; what that links needs no further comparison, and
-only n-grams that still join different groups lead to more pairs. The classes of such an n-gram become pair rows
-only if they are few. Those of a crowded one are dealt out in blocks that find their candidates within a task.
+only n-grams that still join different groups are looked at again. Each of these is filed under the first of its
+classes, its leader. All classes that share an n-gram of a leader meet in one task (in blocks, if they are many),
+which knows what they share there and returns candidates only. So no n-gram leads to rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from tessera.operators.graph import connected_components
 from tessera.session import remove_own_folder, run_dir, stage
 
 _TOP = np.uint64(1 << 62)
-CROWD = 16  # an n-gram held by more classes is crowded
 BLOCK_ROWS = 1024
 
 
@@ -85,16 +85,15 @@ def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> li
     return out
 
 
-def _candidates(pairs: DataFrame, percent: int, unseen: F.Column | int = 0) -> DataFrame:
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """``class, other, common`` for pairs that may reach the threshold, from one row per shared first n-gram.
 
-    All that two sets share up to the end of the shorter of their first parts is known, but for at most ``unseen``. What
-    may follow is bounded by the size of one set after its first part and of the other after the last n-gram they share."""
+    All that two sets share up to the end of the shorter of their first parts is known. What may follow is bounded
+    by the size of one set after its first part and of the other after the last n-gram they share."""
     rest = lambda n: F.ceil(percent * F.col(n) / 100) - 1
     most = F.greatest(F.least(rest("n"), F.col("o_n") - F.col("o_at")), F.least(rest("o_n"), F.col("n") - F.col("at")))
     return (pairs.where(100 * F.least("n", "o_n") >= percent * F.greatest("n", "o_n"))
-            .groupBy("class", "other").agg((F.count(F.lit(1)) + F.max(F.lit(unseen) if isinstance(unseen, int) else unseen)).alias("common"),
-                                           *(F.max(c).alias(c) for c in ("n", "at", "o_n", "o_at")))
+            .groupBy("class", "other").agg(F.count(F.lit(1)).alias("common"), *(F.max(c).alias(c) for c in ("n", "at", "o_n", "o_at")))
             .where((100 + percent) * (F.col("common") + most) >= percent * (F.col("n") + F.col("o_n")))
             .select("class", "other", "common"))
 
@@ -160,12 +159,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
-    members = still.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
-    own = still.join(members, "key").groupBy("class").agg(F.count(F.when(F.col("members") > CROWD, 1)).alias("crowded"))
-    few = still.join(members.where(F.col("members") <= CROWD).select("key"), "key").join(own, "class")
-    other = few.select("key", F.col("class").alias("other"), *(F.col(c).alias(f"o_{c}") for c in ("n", "at", "component", "crowded")))
-    rest = _candidates(few.join(other, "key").where("class < other and component != o_component"), percent, F.least("crowded", "o_crowded"))
-    rest = rest.select("class", "other").unionByName(_crowded_candidates(still, members.where(F.col("members") > CROWD), percent))
+    rest = _candidates_of_leaders(still, percent).distinct()
     links = links.unionByName(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"))
     frequent.unpersist()
 
@@ -187,19 +181,20 @@ def _open(found: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(several, "key")
 
 
-def _crowded_candidates(still: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
-    """``class, other`` for pairs of different groups that may reach the threshold and whose first shared n-gram is crowded.
-
-    Each class goes to its crowded n-grams with the list of all its open ones, so a task knows what any two share. An
-    n-gram's classes are dealt out in blocks, and every pair of blocks meets once."""
-    parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    dealt = (still.join(crowded, "key").withColumn("parts", parts)
+def _candidates_of_leaders(still: DataFrame, percent: int) -> DataFrame:
+    """``class, other`` for pairs of different groups that may reach the threshold. A pair may come once for each leader
+    under which it shares an n-gram."""
+    leaders = still.groupBy("key").agg(F.min("class").alias("leader"))
+    filed = still.join(leaders, "key").groupBy("leader", "class").agg(
+        *(F.first(c).alias(c) for c in ("n", "component")), F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o"))
+    followers = filed.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
+    held = still.groupBy("class").agg(F.count(F.lit(1)).alias("held"))
+    dealt = (filed.join(followers, "leader").join(held, "class")
              .withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("key", "class", "n", "component", "part", (F.col("part") != F.col("with")).alias("across"),
-                     F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with")).alias("group")))
-    lists = still.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o"))
-    lists = lists.select("class", F.col("o.key").alias("keys"), F.col("o.at").alias("places"))
+             .select("class", "n", "component", "held", F.col("o.key").alias("keys"), F.col("o.at").alias("places"), "part",
+                     (F.col("part") != F.col("with")).alias("across"),
+                     F.xxhash64("leader", F.least("part", "with"), F.greatest("part", "with")).alias("group")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, "group"):
@@ -208,35 +203,39 @@ def _crowded_candidates(still: DataFrame, crowded: DataFrame, percent: int) -> D
                 own = group.column("class").to_numpy()[pairs]
                 yield pa.RecordBatch.from_arrays([pa.array(own.min(1)), pa.array(own.max(1))], names=["class", "other"])
 
-    return dealt.join(lists, "class").repartition("group").sortWithinPartitions("group", "part").mapInArrow(compare, "class long, other long")
+    return dealt.repartition("group").sortWithinPartitions("group", "part").mapInArrow(compare, "class long, other long")
 
 
 def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
-    """Row numbers of the candidates in a group of classes that hold one n-gram: those of which it is the first shared one."""
+    """Row numbers of the candidates among classes that share n-grams of one leader.
+
+    What two classes share there is counted. They may also share as many as the fewer of their other open n-grams, and
+    what follows is bounded as in ``_candidates``."""
+    n, component, part, held = (group.column(c).to_numpy() for c in ("n", "component", "part", "held"))
+    cut = int(np.searchsorted(part, part[0], "right")) if group.column("across")[0].as_py() else 0
+    if cut == len(n) or (component == component[0]).all():
+        return np.empty((0, 2), np.int64)
     keys, places = (group.column(c).combine_chunks() for c in ("keys", "places"))
-    row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+    sizes = keys.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(keys)), sizes)
     grams, column = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    holds = np.zeros((len(keys), len(grams)), np.float32)
-    holds[row, column] = 1
-    at = np.zeros(holds.shape, np.int32)
+    at = np.zeros((len(keys), len(grams)), np.int32)  # from 1; 0 where a class lacks the n-gram
     at[row, column] = places.flatten().to_numpy()
-    n, component, part = (group.column(c).to_numpy() for c in ("n", "component", "part"))
-    rest = -(-percent * n // 100) - 1
-    cut = int(np.searchsorted(part, part[0], "right")) if group.column("across")[0].as_py() else 0
-    this, out = int(np.searchsorted(grams, group.column("key")[0].as_py())), []
-    for i in range(cut or len(keys)):
-        others = slice(cut or i + 1, None)
-        needed = percent * (n[i] + n[others])
-        common = holds[others] @ holds[i]
-        may = ((100 + percent) * (common + np.maximum(rest[i], rest[others])) >= needed) & (component[others] != component[i])
-        j = np.flatnonzero(may & (100 * np.minimum(n[i], n[others]) >= percent * np.maximum(n[i], n[others]))) + others.start
-        if not len(j):
-            continue
-        both = (holds[j] * holds[i]) > 0
-        last = both.shape[1] - 1 - both[:, ::-1].argmax(1)
-        most = np.maximum(np.minimum(rest[i], n[j] - at[j, last]), np.minimum(rest[j], n[i] - at[i, last]))
-        j = j[(both.argmax(1) == this) & ((100 + percent) * (common[j - others.start] + most) >= needed[j - others.start])]
-        out.append(np.stack([np.full(len(j), i), j], 1))
+    holds = (at > 0).astype(np.float32)
+    rest, elsewhere, out = -(-percent * n // 100) - 1, held - sizes, []
+    for i in range(cut or len(n) - 1):
+        start = cut or i + 1
+        shared = holds[start:] @ holds[i]
+        known = shared + np.minimum(elsewhere[i], elsewhere[start:])
+        needed = percent * (n[i] + n[start:]) / (100 + percent)
+        may = (shared > 0) & (component[start:] != component[i]) & (known + np.maximum(rest[i], rest[start:]) >= needed)
+        j = np.flatnonzero(may & (100 * np.minimum(n[i], n[start:]) >= percent * np.maximum(n[i], n[start:])))
+        if len(j):
+            both = (at[start + j] > 0) & (at[i] > 0)
+            last = both.shape[1] - 1 - both[:, ::-1].argmax(1)
+            most = np.maximum(np.minimum(rest[i], n[start + j] - at[start + j, last]), np.minimum(rest[start + j], n[i] - at[i, last]))
+            j = start + j[known[j] + most >= needed[j] - 1e-6]
+            out.append(np.stack([np.full(len(j), i), j], 1))
     return np.concatenate(out) if out else np.empty((0, 2), np.int64)
 
 

@@ -51,8 +51,7 @@ def test_components_match_a_comparison_of_all_pairs(spark):
     assert sorted((-1 if r[0] is None else r[0], r[1], -1 if r[2] is None else r[2]) for r in got) == expected(rows)
 
 
-def test_crowded_ngrams_in_small_blocks_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "CROWD", 3)
+def test_small_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(8)
     words = lambda n: [f"w{w}" for w in rng.integers(0, 10_000, int(n))]
