@@ -75,8 +75,8 @@ def train(docs: DataFrame, most_texts: int = 1000) -> TextModel:
     return TextModel([*languages, UNKNOWN], np.log(table / table.sum(0)).astype("f4"))
 
 
-def text_evidence(rows: DataFrame, model: TextModel, tempering: float = 0.1) -> DataFrame:
-    """``rows`` with ``_evidence``, each language's log-likelihood, and ``_letters``, in place of ``_text``.
+def text_evidence(rows: DataFrame, model: TextModel, tempering: float = 0.1, keep_text: bool = False) -> DataFrame:
+    """``rows`` with ``_evidence``, each language's log-likelihood, and ``_letters``, in place of ``_text`` or beside it.
 
     Neighbouring triples overlap and so tell less than independent ones would; ``tempering`` scales their
     sum down accordingly."""
@@ -89,26 +89,27 @@ def text_evidence(rows: DataFrame, model: TextModel, tempering: float = 0.1) ->
                     total = np.concatenate([[0], model.log_likelihood[triples, k].astype(float).cumsum()])
                     sums[first: first + len(bounds) - 1, k] = tempering * np.diff(total[bounds])
             evidence = pa.ListArray.from_arrays(pa.array(np.arange(0, sums.size + 1, sums.shape[1]), pa.int32()), pa.array(sums.ravel()))
-            kept = [c for c in batch.schema.names if c != "_text"]
+            kept = [c for c in batch.schema.names if keep_text or c != "_text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), evidence, pa.array(letters)],
                                              names=[*kept, "_evidence", "_letters"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in (rows if keep_text else rows.drop("_text")).schema)
     return rows.mapInArrow(run, f"{schema}, _evidence array<double>, _letters long")
 
 
 def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column, suffix: Column, host: Column,
-             keep: list[str], weight: float = 20.0) -> DataFrame:
+             keep: list[str], weight: float = 20.0, keep_text: bool = False) -> DataFrame:
     """Columns ``keep`` of ``rows`` with ``language`` and ``confidence``, its posterior probability.
 
     ``declared``, ``suffix`` and ``host`` may be NULL, which is counted like any other value. ``weight`` is
     how many rows of its own a host needs to count as much as its suffix. A text without letters (NULL and
-    empty ones too) has a NULL language and confidence. Names in ``keep`` may not start with an underscore.
+    empty ones too) has a NULL language and confidence. Names in ``keep`` may not start with an underscore. With
+    ``keep_text`` the text comes back as ``_text``, which spares a caller who needs it a second copy in ``keep``.
     """
     spark, languages = rows.sparkSession, model.languages
     some = lambda c: F.coalesce(c.cast("string"), F.lit("\0"))  # joins and groups treat NULL as a value
     seen = stage(text_evidence(rows.select(*keep, text.alias("_text"), some(F.lower(F.trim(declared))).alias("_declared"),
-                                           some(suffix).alias("_suffix"), some(host).alias("_host")), model),
+                                           some(suffix).alias("_suffix"), some(host).alias("_host")), model, keep_text=keep_text),
                  run_dir(spark, "identify_languages") + "/text")
     guess = F.array_position("_evidence", F.array_max("_evidence"))
     tallies = [F.sum(F.when((guess == k + 1) & (F.col("_letters") > 0), 1.0).otherwise(0.0)).alias(f"n{k}")
@@ -135,7 +136,7 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column,
         F.col("_evidence")[k] + F.log(F.col("_prior")[k]) + F.log(F.col("_fit")[k]) for k in range(len(languages)))))
     top = F.array_max("_log")
     return posts.select(
-        *keep, F.when(F.col("_letters") > 0, F.element_at(F.array(*map(F.lit, languages)), F.array_position("_log", top).cast("int"))
+        *keep, *(["_text"] if keep_text else []), F.when(F.col("_letters") > 0, F.element_at(F.array(*map(F.lit, languages)), F.array_position("_log", top).cast("int"))
                       ).alias("language"),
         F.when(F.col("_letters") > 0, 1 / F.aggregate(F.transform("_log", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, x: a + x)
                ).alias("confidence"))

@@ -30,7 +30,7 @@ from tessera.operators.graph import connected_components
 from tessera.session import remove_own_folder, run_dir, stage
 
 _TOP = np.uint64(1 << 62)
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 
 
 def _sets(column: pa.Array, size: int, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
@@ -155,11 +155,13 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     centre = found.groupBy("key").agg(F.max(F.struct("typical", "class", "n", "at")).alias("c"), F.count(F.lit(1)).alias("of")).where("of > 1")
     near = _candidates(found.join(centre, "key").where(F.col("class") != F.col("c.class")).select(
         "class", "n", "at", F.col("c.class").alias("other"), F.col("c.n").alias("o_n"), F.col("c.at").alias("o_at")), percent)
-    best = near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other"))
+    best = stage(near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other")), f"{work}/best")
+    around = best.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    best = best.join(around, "other").select("class", "other", F.xxhash64("other", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))).alias("group"))
     links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
-    rest = _candidates_of_leaders(still, percent).distinct()
+    rest = _candidates_of_leaders(still, percent)
     links = links.unionByName(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"))
     frequent.unpersist()
 
@@ -182,8 +184,8 @@ def _open(found: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _candidates_of_leaders(still: DataFrame, percent: int) -> DataFrame:
-    """``class, other`` for pairs of different groups that may reach the threshold. A pair may come once for each leader
-    under which it shares an n-gram."""
+    """``group, class, other`` for pairs of different groups that may reach the threshold. ``group`` is a block of classes
+    that met under one leader, the first of those under which the pair shares an n-gram."""
     leaders = still.groupBy("key").agg(F.min("class").alias("leader"))
     filed = still.join(leaders, "key").groupBy("leader", "class").agg(
         *(F.first(c).alias(c) for c in ("n", "component")), F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o"))
@@ -201,9 +203,11 @@ def _candidates_of_leaders(still: DataFrame, percent: int) -> DataFrame:
             pairs = _pairs_of_block(group, percent)
             if len(pairs):
                 own = group.column("class").to_numpy()[pairs]
-                yield pa.RecordBatch.from_arrays([pa.array(own.min(1)), pa.array(own.max(1))], names=["class", "other"])
+                yield pa.RecordBatch.from_arrays([group.column("group").combine_chunks().take(pa.array(pairs[:, 0])), pa.array(own.min(1)), pa.array(own.max(1))],
+                                                 names=["group", "class", "other"])
 
-    return dealt.repartition("group").sortWithinPartitions("group", "part").mapInArrow(compare, "class long, other long")
+    met = dealt.repartition("group").sortWithinPartitions("group", "part").mapInArrow(compare, "group long, class long, other long")
+    return met.groupBy("class", "other").agg(F.min("group").alias("group"))
 
 
 def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
@@ -246,7 +250,8 @@ def _memberships(links: DataFrame) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int, percent: int, frequent, work: str) -> DataFrame:
-    """The ``class, other`` pairs that reach the threshold. Sets are rebuilt from the texts of classes in pairs."""
+    """The ``class, other`` pairs that reach the threshold. Sets are rebuilt from the texts of classes in pairs, and travel
+    once to each ``group`` of pairs, which holds a bounded number of classes."""
     pairs = stage(pairs, f"{work}/pairs")
     ends = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap.build(ends.join(text_keys, "class").select(F.col("text_key").alias("key")), 26))
@@ -264,25 +269,24 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
     built = stage(docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary"), f"{work}/sets")
 
     wanted.unpersist()
-    # Each set travels by itself: the second ends of pairs once for every block of the classes they are compared with.
-    sizes = pairs.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-    group = F.xxhash64("other", "part").alias("group")
-    firsts = pairs.join(sizes, "other").withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))).select("class", group, F.lit(False).alias("probe"))
-    seconds = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(F.col("other").alias("class"), group, F.lit(True).alias("probe"))
+    with_whom = pairs.select("group", F.col("other").alias("class"), F.col("class").alias("with")).unionByName(
+        pairs.select("group", "class", F.lit(None).cast("long").alias("with"))).groupBy("group", "class").agg(F.collect_set("with").alias("with"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in key_runs((part for batch in batches for part in small_batches([batch])), "group"):
-            probes, ids, grams = (block.column(c).to_pylist() for c in ("probe", "class", "grams"))
-            at = probes.index(True)
-            probe, rows = np.frombuffer(grams[at], np.uint64), [i for i, is_probe in enumerate(probes) if not is_probe]
-            sets = [np.frombuffer(grams[i], np.uint64) for i in rows]
-            needed = [-(-percent * (len(s) + len(probe)) // (100 + percent)) for s in sets]
-            keep = [ids[i] for i, n in zip(rows, overlaps(probe, sets, needed), strict=True) if n >= 0]
-            if keep:
-                yield pa.RecordBatch.from_arrays([pa.array(keep), pa.array([ids[at]] * len(keep))], names=["class", "other"])
+            grams = block.column("grams").combine_chunks()
+            place = {c: i for i, c in enumerate(block.column("class").to_pylist())}
+            own = lambda c: np.frombuffer(grams[place[c]].as_buffer(), np.uint64)
+            for other, partners in zip(block.column("class").to_pylist(), block.column("with").to_pylist(), strict=True):
+                if not partners:
+                    continue
+                probe, sets = own(other), [own(c) for c in partners]
+                needed = [-(-percent * (len(s) + len(probe)) // (100 + percent)) for s in sets]
+                keep = [c for c, n in zip(partners, overlaps(probe, sets, needed), strict=True) if n >= 0]
+                yield pa.RecordBatch.from_arrays([pa.array(keep, pa.int64()), pa.array([other] * len(keep), pa.int64())], names=["class", "other"])
 
     # Copies of a text may have sent their set once from each task, so a pair can come more than once.
-    links = stage(firsts.unionByName(seconds).join(built, "class").repartition("group").sortWithinPartitions("group")
+    links = stage(with_whom.join(built, "class").repartition("group").sortWithinPartitions("group")
                   .mapInArrow(compare, "class long, other long").distinct(), f"{work}/links")
     remove_own_folder(docs.sparkSession, f"{work}/sets")
     return links
