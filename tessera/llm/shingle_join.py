@@ -161,11 +161,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
-    rest = _candidates_of_leaders(still, percent)
+    rest = _candidates_of_leaders(still, percent, f"{work}/leaders")
     links = links.unionByName(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"))
     frequent.unpersist()
 
-    for folder in ("found", "open"):
+    for folder in ("found", "open", "leaders"):
         remove_own_folder(spark, f"{work}/{folder}")
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     known = rows.where("n > 0").select("doc_id", "n", "class").join(groups, "class", "left").select(
@@ -178,20 +178,21 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 def _open(found: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of ``found`` whose n-gram occurs in more than one group, with their group so far."""
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
-    placed = found.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    placed = found.select("key", "class", "n", "at").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     several = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
     return placed.join(several, "key")
 
 
-def _candidates_of_leaders(still: DataFrame, percent: int) -> DataFrame:
+def _candidates_of_leaders(still: DataFrame, percent: int, work: str) -> DataFrame:
     """``group, class, other`` for pairs of different groups that may reach the threshold. ``group`` is a block of classes
     that met under one leader, the first of those under which the pair shares an n-gram."""
     leaders = still.groupBy("key").agg(F.min("class").alias("leader"))
-    filed = still.join(leaders, "key").groupBy("leader", "class").agg(
-        *(F.first(c).alias(c) for c in ("n", "component")), F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o"))
-    followers = filed.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
-    held = still.groupBy("class").agg(F.count(F.lit(1)).alias("held"))
-    dealt = (filed.join(followers, "leader").join(held, "class")
+    filed = stage(still.select("key", "class", "at").join(leaders, "key").groupBy("leader", "class").agg(
+        F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o")), f"{work}/filed")
+    # Only leaders with more than one block are stored, so most classes need no shuffle to learn theirs.
+    followers = stage(filed.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts")).where("parts > 1"), f"{work}/followers")
+    about = still.groupBy("class").agg(F.count(F.lit(1)).alias("held"), *(F.first(c).alias(c) for c in ("n", "component")))
+    dealt = (filed.join(followers, "leader", "left").na.fill(1, ["parts"]).join(about, "class")
              .withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("class", "n", "component", "held", F.col("o.key").alias("keys"), F.col("o.at").alias("places"), "part",
