@@ -106,11 +106,11 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column,
     empty ones too) has a NULL language and confidence. Names in ``keep`` may not start with an underscore. With
     ``keep_text`` the text comes back as ``_text``, which spares a caller who needs it a second copy in ``keep``.
     """
-    spark, languages = rows.sparkSession, model.languages
+    languages, work = model.languages, run_dir(rows.sparkSession, "identify_languages")
     some = lambda c: F.coalesce(c.cast("string"), F.lit("\0"))  # joins and groups treat NULL as a value
     seen = stage(text_evidence(rows.select(*keep, text.alias("_text"), some(F.lower(F.trim(declared))).alias("_declared"),
                                            some(suffix).alias("_suffix"), some(host).alias("_host")), model, keep_text=keep_text),
-                 run_dir(spark, "identify_languages") + "/text")
+                 f"{work}/text")
     guess = F.array_position("_evidence", F.array_max("_evidence"))
     tallies = [F.sum(F.when((guess == k + 1) & (F.col("_letters") > 0), 1.0).otherwise(0.0)).alias(f"n{k}")
                for k in range(len(languages))]
@@ -126,12 +126,13 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column,
         return F.array(*((v + weight * t) / (n + weight) for v, t in zip(values, towards, strict=True)))
 
     by_suffix = suffixes.select("_suffix", smoothed([F.col(c) for c in columns], [F.lit(b) for b in base]).alias("_shares"))
-    priors = hosts.join(by_suffix, "_suffix").select("_suffix", "_host", smoothed(
-        [F.col(c) for c in columns], [F.col("_shares")[k] for k in range(len(columns))]).alias("_prior"))
+    # Stored, so that their sizes are known: where hosts are few, the texts need no shuffle to meet their priors.
+    priors = stage(hosts.join(by_suffix, "_suffix").select("_suffix", "_host", smoothed(
+        [F.col(c) for c in columns], [F.col("_shares")[k] for k in range(len(columns))]).alias("_prior")), f"{work}/priors")
     said = seen.groupBy("_declared").agg(*tallies)
     # How often each language comes with this declaration, against how often it comes at all.
-    fits = said.select("_declared", F.array(*(
-        (F.col(c) + 0.5) / ((overall[c] or 0) + 50.0) for c in columns)).alias("_fit"))
+    fits = stage(said.select("_declared", F.array(*(
+        (F.col(c) + 0.5) / ((overall[c] or 0) + 50.0) for c in columns)).alias("_fit")), f"{work}/declared")
     posts = seen.join(priors, ["_suffix", "_host"]).join(fits, "_declared").withColumn("_log", F.array(*(
         F.col("_evidence")[k] + F.log(F.col("_prior")[k]) + F.log(F.col("_fit")[k]) for k in range(len(languages)))))
     top = F.array_max("_log")
