@@ -1,22 +1,22 @@
 """Scores texts by a language model whose counts live in a log-frequency Bloom filter.
 
 Every word is either one of the model's known words, scored from its exact count, or new. New words are told apart
-by how plausibly they are spelled, as byte n-grams have it, so misspelt or random words cost more than regular ones.
-A word's probability after the one or two words before it comes from the counts of word pairs and triples, smoothed
-towards its probability with less context.
+by how plausibly they are spelled, as runs of three bytes have it, so misspelt or random words cost more than regular
+ones. A word's probability after the one or two words before it comes from the counts of word pairs and triples,
+smoothed towards its probability with less context.
 
-N-gram counts are gathered over the whole training corpus and stored on a logarithmic scale: an n-gram is entered
-once for every level up to its own, so its count is read back by asking for level after level until one is missing.
-N-grams grow in number with the corpus, so the filter is split into as many parts of bounded size as they need.
-Chunks of words or texts send each part their n-grams and get the levels back.
+Counts of pairs and triples are gathered over the whole training corpus and stored on a logarithmic scale: an n-gram is
+entered once for every level up to its own, so its count is read back by asking for level after level until one is
+missing. N-grams grow in number with the corpus, so the filter is split into as many parts of bounded size as they
+need. Chunks of texts send each part their n-grams and get the levels back.
 
-Single words are scored once each. The scores of the most frequent ones, a bounded number, are sent to the workers
-that read the texts; the few remaining words find theirs by a join.
+What single words count is sent to the workers that read the texts for the most frequent ones, a bounded number; the
+remaining words find theirs by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -26,16 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import blocks, mix, small_batches, text_bytes
-from tessera.session import run_dir, stage
+from tessera.session import remove_own_folder, run_dir, stage
 
-ORDERS = (2, 4, 6)  # lengths of the byte n-grams, the predicted byte included
 STEP = 1.5  # from one level of counts to the next
 FILTER_BITS, PROBES = 26, 3
-MOST_WORDS = 1 << 20  # distinct words whose scores are sent to the workers
+MOST_WORDS = 1 << 20  # distinct words whose counts are sent to the workers
 CLASSES = 24  # of new words, by how plausible their spelling is
 PART_GRAMS = 1 << 21  # occurrences of n-grams for each part of the filter
-KEY_BYTES, COUNT_BYTES = 5, 6  # of an n-gram within its part
-LISTED_WORDS = 1 << 15  # distinct words that ask for their byte n-grams together
 CHUNK_WORDS = 1 << 19  # tokens of texts that ask for their n-grams together
 END = np.uint64(0x9FB21C651E98DF25)  # stands for the end of a text among hashed words
 _SALT = np.uint64(0x632BE59BD9B4E019)
@@ -87,24 +84,6 @@ def places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
         yield (h + np.uint64(k) * step) & np.uint64((1 << FILTER_BITS) - 1)
 
 
-def byte_grams(column: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """For words written between spaces: where each one's predicted bytes begin, and for each order the keys
-    of every predicted byte with its context, and of the context alone."""
-    data, offsets = text_bytes(column)
-    own, offsets = data[offsets[0]: offsets[-1]].astype(np.uint64), offsets - offsets[0]
-    first = np.repeat(offsets[:-1], np.diff(offsets))
-    at = np.flatnonzero(np.arange(len(own)) > first)
-    context, grams = np.zeros(len(at), np.uint64), []
-    for back in range(1, max(ORDERS)):
-        inside = at - back >= first[at]
-        context = np.where(inside, context * np.uint64(0x100000001B3) + own[np.maximum(at - back, 0)] + np.uint64(1), context)
-        if back + 1 in ORDERS:
-            kind = np.uint64(back + 1)
-            base = mix(context * np.uint64(31) + kind)
-            grams.append((mix(base + own[at] + np.uint64(1)), base))
-    return offsets - np.arange(len(offsets)), grams
-
-
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word, n`` for every distinct word of ``docs``; ``n`` counts it in rows marked ``_train``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,49 +114,74 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_chunks(words: DataFrame) -> DataFrame:
-    """The words (``word, n``), written between spaces, in lists of bounded length with their counts."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+def spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For words written with two spaces before and one after: how many bytes each one has, the end included, and every
+    such byte with the two before it, as a number below 2^24."""
+    data, offsets = text_bytes(column)
+    own, offsets = data[offsets[0]: offsets[-1]].astype(np.int32), offsets - offsets[0]
+    inside = np.ones(len(own), bool)
+    inside[np.concatenate([offsets[1:] - 1, offsets[1:] - 2])] = False
+    return np.diff(offsets) - 2, (own[2:] + (own[1:-1] << 8) + (own[:-2] << 16))[inside[:-2]]
 
-        def merged() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), c.combine_chunks())
-                                               for c in table.columns], names=["text", "n"])
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, LISTED_WORDS):
-                held.append(batch.slice(at, LISTED_WORDS))
-                if sum(b.num_rows for b in held) >= LISTED_WORDS:
-                    yield merged()
-        if held:
-            yield merged()
+def spelling_costs(words: DataFrame, weight: float = 2.0) -> np.ndarray:
+    """What each byte costs after the two before it, in steps of 1/32 of a power of ten, learned from ``text, n``.
 
-    return (words.select(F.concat(F.lit(b" "), "word", F.lit(b" ")).cast("string").alias("text"), "n")
-            .mapInArrow(gather, "text array<string>, n array<long>").withColumn("chunk", F.monotonically_increasing_id()))
+    A byte's share after two bytes is smoothed towards its share after one, by ``weight`` occurrences, and so on. There
+    are 2^24 costs of a byte each, however large the corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, codes = spelled(batch.column("text"))
+            codes, back = np.unique(codes, return_inverse=True)
+            n = np.bincount(back, np.repeat(batch.column("n").to_numpy().astype(float), sizes), len(codes))
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(n.astype(np.int64))], names=["code", "n"])
+
+    seen = words.where("n > 0").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(1 << 24, np.float32)
+    n[seen["code"].to_numpy()] = seen["n"].to_numpy()
+    n = n.reshape(256, 256, 256)
+    pairs = n.sum(0, dtype=float)
+    p = (pairs.sum(0) + weight / 256) / (pairs.sum() + weight)
+    p = (pairs + weight * p) / (pairs.sum(1, keepdims=True) + weight)
+    return np.concatenate([np.minimum(-32 * np.log10((own + weight * p) / (own.sum(1, keepdims=True, dtype=float) + weight)), 255)
+                           .astype(np.uint8).ravel() for own in n])
+
+
+def with_spelling(words: DataFrame, costs: np.ndarray) -> DataFrame:
+    """``key, n, spelling`` of words (``text, n``): their hash, count and class by the mean cost of their bytes, from the
+    most plausible on."""
+    shared = words.sparkSession.sparkContext.broadcast(costs)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes, codes = spelled(batch.column("text"))
+            keys = np.concatenate([block.hashes for block in blocks(batch.column("text"))])
+            mean = np.add.reduceat(shared.value[codes].astype(np.int64), sizes.cumsum() - sizes) / sizes
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column("n"), pa.array(np.minimum(mean / 4, CLASSES - 1).astype("i4"))],
+                names=["key", "n", "spelling"])
 
+    return words.mapInArrow(classify, "key long, n long, spelling int")
 
-def spelling_grams(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the byte n-grams and contexts of a chunk's words, order by order, and how often each word came."""
-    starts, grams = byte_grams(pa.array(chunk["text"], pa.large_string()))
-    n = np.repeat(np.array(chunk["n"], float), np.diff(starts))
-    return np.concatenate([keys for kind in grams for keys in kind]), np.tile(n, 2 * len(ORDERS))
 
+class WordScores(NamedTuple):
+    """Turns what is stored of a word, its count or for a new one -1 less its class, into log10 probabilities."""
 
-def spelling_class(chunk: dict, weight: float = 2.0) -> np.ndarray:
-    """Classes of a chunk's words by the mean log probability of their bytes, the end included, from the most
-    plausible on.
+    total: int  # tokens
+    distinct: int
+    ends: int
+    known: float  # share of a known word for each time it came
+    new: np.ndarray  # share of each class of new words
+    end: float
 
-    Each order's share of a byte after its context is smoothed towards the next shorter one's, by ``weight``
-    occurrences. The lowest order is smoothed towards all bytes alike."""
-    levels = levels_of(chunk, spelling_grams(chunk)[0]).reshape(len(ORDERS), 2, -1)
-    p = np.full(levels.shape[2], 1 / 256)
-    for gram, context in levels:
-        seen, total = least_count(gram), most_count(context)
-        p = (np.minimum(seen, total) + weight * p) / (total + weight)
-    sizes = np.array([len(word.encode()) - 1 for word in chunk["text"]])
-    return np.clip(-8 * np.add.reduceat(np.log10(p), sizes.cumsum() - sizes) / sizes, 0, CLASSES - 1).astype(int)
+    def of(self, words: np.ndarray, stored: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, scores by counts alone (one added to each), and the model's probabilities without context."""
+        is_end = words == END
+        n = np.where(is_end, self.ends, np.maximum(stored, 0))
+        p = np.where(stored > 0, stored * self.known, self.new[np.where(stored < 0, -1 - stored, 0)])
+        return n, np.log10((n + 1) / (self.total + self.distinct + 1)), np.where(is_end, self.end, p)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -191,31 +195,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     is unknown.
     """
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "score_texts")
-    words = stage(vocabulary(docs), f"{work}/words")
-    about = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
+    stored = stage(vocabulary(docs), f"{work}/words")
+    words = stored.select(F.concat(F.lit(b"  "), "word", F.lit(b" ")).cast("string").alias("text"), "n")
+    found = stage(with_spelling(words, spelling_costs(words)), f"{work}/found")
+    remove_own_folder(spark, f"{work}/words")
+    about = found.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     ends = docs.where("_train").count()
     total, distinct = (about[0] or 0) + ends, (about[1] or 0) + (ends > 0)
-    lists = stage(word_chunks(words), f"{work}/lists")
-    letters = words.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _rows(batches):
-            keys = np.concatenate([block.hashes for block in blocks(pa.array(chunk["text"], pa.large_string()))])
-            n = np.array(chunk["n"], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(n), pa.array(np.log10((n + 1) / (total + distinct + 1))),
-                 pa.array(spelling_class(chunk).astype("i4"))], names=["key", "n", "base", "spelling"])
-
-    found = stage(with_levels(lists, spelling_grams, 2 * len(ORDERS) * letters)
-                  .mapInArrow(look_up, "key long, n long, base double, spelling int"), f"{work}/found")
     # Words seen once stand for the new words to come.
     classes = {r["spelling"]: r["n"] for r in found.where("n = 1").groupBy("spelling").agg(F.sum("n").alias("n")).collect()}
-    new = (sum(classes.values()) + 1) / (total + 2)
-    shares = [(classes.get(k, 0) + 0.1) / (sum(classes.values()) + 0.1 * CLASSES) * new for k in range(CLASSES)]
+    once = np.array([classes.get(k, 0) for k in range(CLASSES)], float)
+    new = (once.sum() + 1) / (total + 2)
     end = (1 - new) * (ends + 0.5) / (total + 1)
-    scored = stage(found.select("key", "n", "base", F.when(F.col("n") > 0, F.log10(F.col("n") * ((1 - new - end) / (about[0] or 1)))).otherwise(
-        F.log10(F.element_at(F.array(*map(F.lit, shares)), F.col("spelling") + 1))).alias("score")), f"{work}/scores")
-    return _sum_scores(docs, scored, total, float(np.log10((ends + 1) / (total + distinct + 1))), float(np.log10(end)), ends)
+    scores = WordScores(total, distinct, ends, (1 - new - end) / (about[0] or 1), (once + 0.1) / (once + 0.1).sum() * new, end)
+    return _sum_scores(docs, found.select("key", F.when(F.col("n") > 0, F.col("n")).otherwise(-1 - F.col("spelling")).alias("n")), scores, work)
 
 
 def _frequent(scored: DataFrame) -> DataFrame:
@@ -230,41 +223,28 @@ def _frequent(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("n") >= least)
 
 
-def _pack(values: np.ndarray, size: int) -> bytes:
-    """The ``size`` lowest bytes of whole numbers, all lowest bytes first, which compresses well."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
-
-
-def _unpack(data: bytes, size: int) -> np.ndarray:
-    out = np.zeros((len(data) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
-    return out.view(np.uint64).ravel()
-
-
-def with_levels(chunks: DataFrame, grams: Callable[[dict], tuple[np.ndarray, np.ndarray]], occurrences: int) -> DataFrame:
-    """``chunks`` with ``levels``, the count levels of their n-grams over all chunks.
-
-    ``grams`` gives the keys of a chunk's n-grams and how much each counts. The filter is split by key into as
-    many parts as ``occurrences`` of n-grams need, so none of them is too rare to be held. Each chunk asks a part
-    once for each of its distinct keys; ``levels_of`` reads the answers."""
-    parts = 1 + occurrences // PART_GRAMS
+def with_levels(chunks: DataFrame, parts: int) -> DataFrame:
+    """``chunks`` of texts with ``levels``, the count levels of their n-grams over all chunks.
 
+    The filter is split by key into ``parts``. Each chunk asks a part once for each of its distinct keys, sent in
+    order as differences; ``levels_of`` reads the answers."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _rows(batches):
-            keys, n = grams(chunk)
-            keys, back = np.unique(keys, return_inverse=True)
+            keys, n = word_grams(chunk)
+            keys, back = np.unique(_in_parts(keys, parts), return_inverse=True)
             n = np.bincount(back, n, len(keys))
-            part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # rises with the key
+            part = keys >> np.uint64(32)
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys)).tolist()
             pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
+            keys &= np.uint64(0xFFFFFFFF)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([chunk["chunk"]] * len(pieces), pa.int64()), pa.array(part[cuts[:-1]].astype(np.int64)),
-                 pa.array([_pack(keys[a:b], KEY_BYTES) for a, b in pieces], pa.binary()),
-                 pa.array([_pack(n[a:b], COUNT_BYTES) for a, b in pieces], pa.binary())], names=["chunk", "part", "keys", "n"])
+                 pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in pieces], pa.binary()),
+                 pa.array([_pack(n[a:b]) for a, b in pieces], pa.binary())], names=["chunk", "part", "keys", "n"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, asked in groupby(_rows(batches), lambda row: row["part"]):
-            chunk, keys, n = zip(*((row["chunk"], _unpack(row["keys"], KEY_BYTES), _unpack(row["n"], COUNT_BYTES)) for row in asked), strict=True)
+            chunk, keys, n = zip(*((row["chunk"], np.cumsum(_unpack(row["keys"])).astype(np.uint64), _unpack(row["n"])) for row in asked), strict=True)
             ends = np.cumsum([len(k) for k in keys]).tolist()
             ids, back = np.unique(np.concatenate(keys), return_inverse=True)
             n = np.bincount(back, np.concatenate(n), len(ids))
@@ -279,17 +259,35 @@ def with_levels(chunks: DataFrame, grams: Callable[[dict], tuple[np.ndarray, np.
     return chunks.join(answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("levels")), "chunk")
 
 
-def levels_of(chunk: dict, keys: np.ndarray) -> np.ndarray:
+def _in_parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the filter that holds each n-gram, followed by the 32 bits that tell n-grams apart there.
+
+    Two of a part's n-grams share these bits about as seldom as the filter errs."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return part << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def levels_of(chunk: dict, keys: np.ndarray, parts: int) -> np.ndarray:
     """The levels of a chunk's n-grams, from the same keys that it asked for."""
-    levels = np.frombuffer(b"".join(part["levels"] for part in chunk["levels"]), np.uint8)
-    return levels[np.unique(keys, return_inverse=True)[1]].astype(np.int64)
+    levels = np.frombuffer(b"".join(chunk["levels"].field("levels").to_pylist()), np.uint8)
+    return levels[np.unique(_in_parts(keys, parts), return_inverse=True)[1]].astype(np.int64)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers below 2^32, all lowest bytes first, which compresses well."""
+    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows one by one; lists of numbers and structs as Python objects."""
+    """Rows one by one; lists as Arrow arrays, other values as Python objects."""
     for batch in batches:
         for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield {name: value.values if isinstance(value, pa.ListScalar) else value.as_py() for name, value in row.items()}
 
 
 def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -303,12 +301,14 @@ def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         def merged() -> pa.RecordBatch:
             ids, train, sizes, tokens = zip(*held, strict=True)
             held.clear()
-            words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+            words, at, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            order = np.argsort(-n)  # frequent words get small numbers, which compress well
+            words, at = words[order], np.argsort(order)[at]
             rare = words.view(np.int64)[~np.isin(words.view(np.int64), shared.value)]
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays(
-                [one(pa.concat_arrays(ids)), one(pa.concat_arrays(train)), pa.array([np.concatenate(sizes).astype("i4").tobytes()]),
-                 pa.array([at.astype("i4").tobytes()]), pa.array([words.tobytes()]), one(pa.array(rare))],
+                [one(pa.concat_arrays(ids)), one(pa.concat_arrays(train)), pa.array([_pack(np.concatenate(sizes))]),
+                 pa.array([_pack(at)]), pa.array([words.tobytes()]), one(pa.array(rare))],
                 names=["doc_id", "train", "sizes", "tokens", "words", "rare"])
 
         for batch in small_batches(batches):
@@ -330,11 +330,11 @@ def word_grams(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all word pairs of a chunk's texts, then of all triples, and 1 for each in a training text.
 
     A text's first word follows the end of a text; no triple reaches further back."""
-    words = np.frombuffer(chunk["words"], np.uint64)[np.frombuffer(chunk["tokens"], np.int32)]
-    sizes = np.frombuffer(chunk["sizes"], np.int32)
+    words = np.frombuffer(chunk["words"], np.uint64)[_unpack(chunk["tokens"])]
+    sizes = _unpack(chunk["sizes"])
     pairs = mix(np.roll(words, 1) * np.uint64(31) + words)
     triples = mix(np.roll(pairs, 1) * np.uint64(37) + words)
-    later, train = _later(sizes), np.repeat(np.array(chunk["train"], float), sizes)
+    later, train = _later(sizes), np.repeat(chunk["train"].to_numpy(zero_copy_only=False).astype(float), sizes)
     return np.concatenate([pairs, triples[later]]), np.concatenate([train, train[later]])
 
 
@@ -353,42 +353,45 @@ def in_context(p: np.ndarray, seen: np.ndarray, total: np.ndarray) -> np.ndarray
     return np.where(total > 0, (np.minimum(seen, total) + weight * p) / (total + weight), p)
 
 
-def _sum_scores(docs: DataFrame, scored: DataFrame, total: int, base_end: float, end: float, ends: int) -> DataFrame:
-    spark, work = docs.sparkSession, run_dir(docs.sparkSession, "score_texts")
-    top = _frequent(scored).toArrow()
-    keys = np.append(top["key"].to_numpy(), END.view(np.int64))
-    values = np.vstack([np.stack([top[c].to_numpy() for c in ("base", "score", "n")], 1), [[base_end, end, ends]]])
+def _sum_scores(docs: DataFrame, stored: DataFrame, scores: WordScores, work: str) -> DataFrame:
+    """The scores of all texts, from what is ``stored`` of each word (``key, n``); empties the folder ``work``."""
+    spark = docs.sparkSession
+    top = _frequent(stored).toArrow()
+    keys, values = np.append(top["key"].to_numpy(), END.view(np.int64)), np.append(top["n"].to_numpy(), 0)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], values[order]))
     chunks = stage(text_chunks(docs, keys), f"{work}/chunks")
     tokens = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
-    rare = (chunks.select("chunk", F.explode("rare").alias("key")).join(scored, "key").groupBy("chunk")
-            .agg(F.sort_array(F.collect_list(F.struct("key", "base", "score", F.col("n").cast("double")))).alias("found")))
+    parts = 1 + int(2 * tokens) // PART_GRAMS
+    rare = (chunks.select("chunk", F.explode("rare").alias("key")).join(stored, "key").groupBy("chunk")
+            .agg(F.collect_list(F.struct("key", "n")).alias("found")))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = known.value
         for chunk in _rows(batches):
-            words, sizes = np.frombuffer(chunk["words"], np.int64), np.frombuffer(chunk["sizes"], np.int32)
+            words, sizes, tokens = np.frombuffer(chunk["words"], np.int64), _unpack(chunk["sizes"]), _unpack(chunk["tokens"])
             at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
             of_word = values[at]
             others = keys[at] != words
             if others.any():
-                found = {r["key"]: (r["base"], r["score"], r["n"]) for r in chunk["found"]}
-                of_word[others] = [found[k] for k in words[others].tolist()]
-            base, score, n = of_word[np.frombuffer(chunk["tokens"], np.int32)].T
-            levels, later = levels_of(chunk, word_grams(chunk)[0]), _later(sizes)
+                found = [chunk["found"].field(name).to_numpy() for name in ("key", "n")]
+                order = np.argsort(found[0])
+                of_word[others] = found[1][order[np.searchsorted(found[0], words[others], sorter=order)]]
+            n, base, p = (x[tokens] for x in scores.of(words.view(np.uint64), of_word))
+            levels, later = levels_of(chunk, word_grams(chunk)[0], parts), _later(sizes)
             pairs, triples = levels[: len(n)], levels[len(n):]
-            p = in_context(10**score, least_count(pairs), np.roll(n, 1))
+            p = in_context(p, least_count(pairs), np.roll(n, 1))
             p[later] = in_context(p[later], least_count(triples), most_count(np.roll(pairs, 1)[later]))
             starts = sizes.cumsum() - sizes
             sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64), base, np.log10(p))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk["doc_id"], pa.int64()), pa.array(chunk["train"], pa.bool_()), pa.array(sizes.astype(np.int64)), *map(pa.array, sums)],
-                names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
-
-    return (with_levels(chunks.drop("rare"), word_grams, int(2 * tokens)).join(rare, "chunk", "left")
-            .mapInArrow(add_up, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
-            .select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["train"], pa.array(sizes), *map(pa.array, sums)],
+                                             names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
+
+    sums = stage(with_levels(chunks.drop("rare"), parts).join(rare, "chunk", "left").mapInArrow(
+        add_up, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"), f"{work}/sums")
+    for used in ("chunks", "found"):
+        remove_own_folder(spark, f"{work}/{used}")
+    return sums.select("doc_id", "train", "n_tokens", "n_known", F.lit(scores.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark, root: str) -> DataFrame:
