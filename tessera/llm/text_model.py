@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,10 @@ from tessera.llm.words import blocks, mix, small_batches, text_bytes
 from tessera.session import remove_own_folder, run_dir, stage
 
 STEP = 1.5  # from one level of counts to the next
-FILTER_BITS, PROBES = 26, 3
+FILTER_BITS, PROBES = 25, 3
 MOST_WORDS = 1 << 20  # distinct words whose counts are sent to the workers
 CLASSES = 24  # of new words, by how plausible their spelling is
-PART_GRAMS = 1 << 21  # occurrences of n-grams for each part of the filter
+PART_GRAMS = 1 << 20  # occurrences of n-grams for each part of the filter
 CHUNK_WORDS = 1 << 19  # tokens of texts that ask for their n-grams together
 END = np.uint64(0x9FB21C651E98DF25)  # stands for the end of a text among hashed words
 _SALT = np.uint64(0x632BE59BD9B4E019)
@@ -223,35 +224,35 @@ def _frequent(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("n") >= least)
 
 
-def with_levels(chunks: DataFrame, parts: int) -> DataFrame:
+def with_levels(chunks: DataFrame, parts: int, known: Broadcast) -> DataFrame:
     """``chunks`` of texts with ``levels``, the count levels of their n-grams over all chunks.
 
     The filter is split by key into ``parts``. Each chunk asks a part once for each of its distinct keys, sent in
     order as differences; ``levels_of`` reads the answers."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _rows(batches):
-            keys, n = word_grams(chunk)
+            keys, n = word_grams(chunk, known.value[0])
             keys, back = np.unique(_in_parts(keys, parts), return_inverse=True)
             n = np.bincount(back, n, len(keys))
             part = keys >> np.uint64(32)
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys)).tolist()
             pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
-            keys &= np.uint64(0xFFFFFFFF)
+            keys, n = keys.astype(np.uint32), n.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([chunk["chunk"]] * len(pieces), pa.int64()), pa.array(part[cuts[:-1]].astype(np.int64)),
-                 pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in pieces], pa.binary()),
+                 pa.array([_pack(np.diff(keys[a:b], prepend=np.uint32(0))) for a, b in pieces], pa.binary()),
                  pa.array([_pack(n[a:b]) for a, b in pieces], pa.binary())], names=["chunk", "part", "keys", "n"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, asked in groupby(_rows(batches), lambda row: row["part"]):
-            chunk, keys, n = zip(*((row["chunk"], np.cumsum(_unpack(row["keys"])).astype(np.uint64), _unpack(row["n"])) for row in asked), strict=True)
+            chunk, keys, n = zip(*((row["chunk"], np.cumsum(_unpack(row["keys"]), dtype=np.uint32), _unpack(row["n"])) for row in asked), strict=True)
             ends = np.cumsum([len(k) for k in keys]).tolist()
             ids, back = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(back, np.concatenate(n), len(ids))
+            ids, n = ids.astype(np.uint64), np.bincount(back, np.concatenate(n), len(ids))
             levels = CountFilter.of(ids[n > 0], n[n > 0]).levels(ids).astype(np.uint8)[back]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(chunk), pa.array([part] * len(chunk)),
-                 pa.array([levels[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())],
+                 pa.array([_pack(levels[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())],
                 names=["chunk", "part", "levels"])
 
     answers = (chunks.mapInArrow(ask, "chunk long, part long, keys binary, n binary").repartition("part").sortWithinPartitions("part")
@@ -269,17 +270,20 @@ def _in_parts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def levels_of(chunk: dict, keys: np.ndarray, parts: int) -> np.ndarray:
     """The levels of a chunk's n-grams, from the same keys that it asked for."""
-    levels = np.frombuffer(b"".join(chunk["levels"].field("levels").to_pylist()), np.uint8)
+    levels = np.concatenate([_unpack(part, np.uint8) for part in chunk["levels"].field("levels").to_pylist()])
     return levels[np.unique(_in_parts(keys, parts), return_inverse=True)[1]].astype(np.int64)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers below 2^32, all lowest bytes first, which compresses well."""
-    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers, all lowest bytes first, compressed."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+def _unpack(data: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -290,11 +294,9 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: value.values if isinstance(value, pa.ListScalar) else value.as_py() for name, value in row.items()}
 
 
-def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Texts in chunks of about ``CHUNK_WORDS`` tokens: their ids, marks and sizes, their tokens as places in the
-    list of the chunk's distinct ``words``, and those of them that are not among the ``frequent`` ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
+def text_chunks(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """Texts in chunks of about ``CHUNK_WORDS`` tokens: their ids, marks and sizes, and their tokens as places in the
+    list of the chunk's distinct words. These are first the ``known`` ones, as places among those, then the others."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
@@ -302,14 +304,17 @@ def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             ids, train, sizes, tokens = zip(*held, strict=True)
             held.clear()
             words, at, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-            order = np.argsort(-n)  # frequent words get small numbers, which compress well
-            words, at = words[order], np.argsort(order)[at]
-            rare = words.view(np.int64)[~np.isin(words.view(np.int64), shared.value)]
+            keys = known.value[0]
+            place = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+            rare = keys[place] != words
+            order = np.lexsort((-n, rare))  # frequent words get small numbers, which compress well
+            common, rare = np.split(order, [len(order) - rare.sum()])
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays(
-                [one(pa.concat_arrays(ids)), one(pa.concat_arrays(train)), pa.array([_pack(np.concatenate(sizes))]),
-                 pa.array([_pack(at)]), pa.array([words.tobytes()]), one(pa.array(rare))],
-                names=["doc_id", "train", "sizes", "tokens", "words", "rare"])
+                [one(pa.concat_arrays(ids)), one(pa.concat_arrays(train)), pa.array([_pack(np.concatenate(sizes).astype(np.uint32))]),
+                 pa.array([_pack(np.argsort(order).astype(np.uint32)[at])]), pa.array([_pack(place[common].astype(np.uint32))]),
+                 one(pa.array(words[rare].view(np.int64))), pa.array([len(at)])],
+                names=["doc_id", "train", "sizes", "tokens", "known", "rare", "n_tokens"])
 
         for batch in small_batches(batches):
             for block in blocks(batch.column("text")):
@@ -322,16 +327,16 @@ def text_chunks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield merged()
 
     return docs.select("doc_id", "_train", "text").mapInArrow(
-        cut, "doc_id array<long>, train array<boolean>, sizes binary, tokens binary, words binary, rare array<long>"
+        cut, "doc_id array<long>, train array<boolean>, sizes binary, tokens binary, known binary, rare array<long>, n_tokens long"
     ).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def word_grams(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(chunk: dict, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all word pairs of a chunk's texts, then of all triples, and 1 for each in a training text.
 
     A text's first word follows the end of a text; no triple reaches further back."""
-    words = np.frombuffer(chunk["words"], np.uint64)[_unpack(chunk["tokens"])]
-    sizes = _unpack(chunk["sizes"])
+    words = np.concatenate([known[_unpack(chunk["known"])], chunk["rare"].to_numpy().view(np.uint64)])[_unpack(chunk["tokens"])]
+    sizes = _unpack(chunk["sizes"]).astype(np.int64)
     pairs = mix(np.roll(words, 1) * np.uint64(31) + words)
     triples = mix(np.roll(pairs, 1) * np.uint64(37) + words)
     later, train = _later(sizes), np.repeat(chunk["train"].to_numpy(zero_copy_only=False).astype(float), sizes)
@@ -357,28 +362,26 @@ def _sum_scores(docs: DataFrame, stored: DataFrame, scores: WordScores, work: st
     """The scores of all texts, from what is ``stored`` of each word (``key, n``); empties the folder ``work``."""
     spark = docs.sparkSession
     top = _frequent(stored).toArrow()
-    keys, values = np.append(top["key"].to_numpy(), END.view(np.int64)), np.append(top["n"].to_numpy(), 0)
+    keys, values = np.append(top["key"].to_numpy().view(np.uint64), END), np.append(top["n"].to_numpy(), 0)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], values[order]))
-    chunks = stage(text_chunks(docs, keys), f"{work}/chunks")
-    tokens = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
-    parts = 1 + int(2 * tokens) // PART_GRAMS
+    chunks = stage(text_chunks(docs, known), f"{work}/chunks")
+    parts = 1 + 2 * (chunks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_GRAMS
     rare = (chunks.select("chunk", F.explode("rare").alias("key")).join(stored, "key").groupBy("chunk")
             .agg(F.collect_list(F.struct("key", "n")).alias("found")))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = known.value
         for chunk in _rows(batches):
-            words, sizes, tokens = np.frombuffer(chunk["words"], np.int64), _unpack(chunk["sizes"]), _unpack(chunk["tokens"])
-            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-            of_word = values[at]
-            others = keys[at] != words
-            if others.any():
+            sizes, tokens, common = (_unpack(chunk[name]) for name in ("sizes", "tokens", "known"))
+            sizes, rare = sizes.astype(np.int64), chunk["rare"].to_numpy()
+            words, of_word = np.concatenate([keys[common], rare.view(np.uint64)]), values[common]
+            if len(rare):
                 found = [chunk["found"].field(name).to_numpy() for name in ("key", "n")]
                 order = np.argsort(found[0])
-                of_word[others] = found[1][order[np.searchsorted(found[0], words[others], sorter=order)]]
-            n, base, p = (x[tokens] for x in scores.of(words.view(np.uint64), of_word))
-            levels, later = levels_of(chunk, word_grams(chunk)[0], parts), _later(sizes)
+                of_word = np.append(of_word, found[1][order[np.searchsorted(found[0], rare, sorter=order)]])
+            n, base, p = (x[tokens] for x in scores.of(words, of_word))
+            levels, later = levels_of(chunk, word_grams(chunk, keys)[0], parts), _later(sizes)
             pairs, triples = levels[: len(n)], levels[len(n):]
             p = in_context(p, least_count(pairs), np.roll(n, 1))
             p[later] = in_context(p[later], least_count(triples), most_count(np.roll(pairs, 1)[later]))
@@ -387,10 +390,11 @@ def _sum_scores(docs: DataFrame, stored: DataFrame, scores: WordScores, work: st
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["train"], pa.array(sizes), *map(pa.array, sums)],
                                              names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
 
-    sums = stage(with_levels(chunks.drop("rare"), parts).join(rare, "chunk", "left").mapInArrow(
+    sums = stage(with_levels(chunks, parts, known).join(rare, "chunk", "left").mapInArrow(
         add_up, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"), f"{work}/sums")
     for used in ("chunks", "found"):
         remove_own_folder(spark, f"{work}/{used}")
+    known.unpersist()
     return sums.select("doc_id", "train", "n_tokens", "n_known", F.lit(scores.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
