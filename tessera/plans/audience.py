@@ -24,7 +24,6 @@ from tessera.functions.text import first_name, normalize_phone
 from tessera.operators.joins import salted_key_join
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import run_dir
-from tessera.sources.sinks import replace_table
 from tessera.sources.tables import read_table
 
 DEFAULT_CONTEST = 30348
@@ -319,14 +318,13 @@ def approx_distinct_bettors_per_contest(spark: SparkSession, root: str, sketch:
 
 
 def participation_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes failing participations (with the reason) to a quarantine table and passing ones to a
-    clean table for downstream jobs; returns the quarantine table."""
-    base = out or run_dir(spark, "participation_quarantine")
+    """Writes all checked participations once, split into failing ones (with the reason) and passing ones
+    for downstream jobs (``passes=false`` and ``passes=true``); returns the failing ones."""
+    path = f"{out or run_dir(spark, 'participation_quarantine')}/participations"
     checked = quarantine_participations(read_table(spark, root, "participacoes"), read_table(spark, root, "grupos"),
-                                        read_table(spark, root, "pagamentos"))
-    stored = replace_table(checked, f"{base}/checked")
-    replace_table(stored.where(F.col("PROBLEMA").isNull()).drop("PROBLEMA"), f"{base}/participacoes_ok")
-    return replace_table(stored.where(F.col("PROBLEMA").isNotNull()), f"{base}/quarantine")
+                                        read_table(spark, root, "pagamentos")).withColumn("passes", F.col("PROBLEMA").isNull())
+    checked.write.mode("overwrite").partitionBy("passes").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where("not passes").drop("passes")
 
 
 def pool_fill_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -41,3 +41,10 @@ def test_distinct_bettors_within_error_bound(spark, request, which, sketch):
     assert set(got) == set(exact)
     for contest, n in exact.items():
         assert abs(got[contest] - n) <= max(0.05 * n, 2), (contest, got[contest], n)
+
+
+def test_passing_participations_are_kept_for_later_jobs(spark, sf001, tmp_path):
+    failing = audience.participation_quarantine(spark, sf001, str(tmp_path))
+    passing = spark.read.parquet(f"{tmp_path}/participations/passes=true")
+    assert passing.where("PROBLEMA is not null").count() == 0
+    assert passing.count() + failing.count() == spark.read.parquet(f"{sf001}/participacoes.parquet").count()
