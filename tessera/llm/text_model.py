@@ -34,7 +34,7 @@ FILTER_BITS, PROBES = 25, 3
 MOST_WORDS = 1 << 20  # distinct words whose counts are sent to the workers
 CLASSES = 24  # of new words, by how plausible their spelling is
 PART_GRAMS = 1 << 20  # occurrences of n-grams for each part of the filter
-CHUNK_WORDS = 1 << 19  # tokens of texts that ask for their n-grams together
+CHUNK_WORDS = 1 << 18  # tokens of texts that ask for their n-grams together
 END = np.uint64(0x9FB21C651E98DF25)  # stands for the end of a text among hashed words
 _SALT = np.uint64(0x632BE59BD9B4E019)
 
@@ -107,7 +107,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
                 words = np.empty(len(ids), object)
                 words[:] = [block.word(i) for i in at.tolist()]
                 held.append((ids, np.bincount(back, weight, len(ids)), words))
-            if sum(len(h[0]) for h in held) > 1_500_000:
+            if sum(len(h[0]) for h in held) > 500_000:
                 yield merged()
         if held:
             yield merged()
