@@ -20,11 +20,23 @@ from tessera.llm.vectors import matrix, same_width, usable
 from tessera.session import run_dir, stage
 
 _BLOCK = "block long, norm double, width int, ids binary, vectors binary"
+_KINDS = {1: np.int8, 2: np.int16, 4: np.int32, 8: np.float64}
+MOST_PLACES = 512
 
 
 def _unpack(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(row[prefix + "ids"], np.int64)
-    return ids, np.frombuffer(row[prefix + "vectors"], np.float64).reshape(len(ids), row[prefix + "width"])
+    packed, size = row[prefix + "vectors"], len(ids) * row[prefix + "width"]
+    kind = _KINDS[len(packed) // size] if size else np.float64
+    return ids, np.frombuffer(packed, kind).reshape(len(ids), row[prefix + "width"]).astype(float)
+
+
+def _narrow(vectors: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes as hold them all."""
+    for kind in (np.int8, np.int16, np.int32):
+        if not vectors.size or (np.iinfo(kind).min <= vectors.min() and vectors.max() <= np.iinfo(kind).max and (vectors % 1 == 0).all()):
+            return vectors.astype(kind)
+    return vectors
 
 
 def _pack(rows: int):
@@ -39,7 +51,7 @@ def _pack(rows: int):
                 count += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([float(np.sqrt((part**2).sum(1).max()))]), pa.array([part.shape[1]], pa.int32()),
-                     pa.array([ids[a: a + rows].tobytes()], pa.binary()), pa.array([part.tobytes()], pa.binary())],
+                     pa.array([ids[a: a + rows].tobytes()], pa.binary()), pa.array([_narrow(part).tobytes()], pa.binary())],
                     names=["block", "norm", "width", "ids", "vectors"])
     return run
 
@@ -73,13 +85,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, rows_a_block: int
                  .select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"),
                          norm.alias("norm"), is_query.alias("is_query"), F.xxhash64("vec_id").alias("tie")), f"{work}/rows")
     total = rows.count()
-    parts = max(1, -(-total // rows_a_block))
+    parts = max(1, min(MOST_PLACES, -(-total // rows_a_block)))
     # Equal norms are dealt out by a hash, so many copies of one vector do not meet in one partition.
     blocks = stage(rows.repartitionByRange(parts, F.col("norm").desc(), "tie").sortWithinPartitions(F.col("norm").desc(), "tie")
                    .select("id", "vector", F.spark_partition_id().alias("part")).mapInArrow(_pack(rows_a_block), _BLOCK), f"{work}/blocks")
     queries = (rows.where("is_query").repartition(max(1, parts // 8), "tie")
                .select("id", "vector", F.spark_partition_id().alias("part")).mapInArrow(_pack(queries_a_block), _BLOCK))
-    longest = [_unpack(r.asDict()) for r in blocks.orderBy("block").limit(1).collect()]
+    # Found by its number first, so that the driver receives one block and not one from each task.
+    longest = [_unpack(r.asDict()) for r in blocks.where(F.col("block") == blocks.agg(F.min("block")).first()[0]).collect()]
     rotation = _rotation(longest[0][1][:sample] if longest else np.empty((0, 1)))
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +112,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, rows_a_block: int
 
     asked = queries.mapInArrow(first_scores, f"{_BLOCK}, least binary, need double")
     asked = stage(asked.select(*(F.col(c).alias(f"q_{c}") for c in asked.columns)), f"{work}/queries")
-    # Every block of queries visits every place; candidates too short for all its queries stay behind.
-    places = asked.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    pairs = (blocks.withColumn("place", F.shiftright("block", 32).cast("int")).join(places, "place")
-             .where(F.col("norm") * (1 + 1e-9) >= F.col("q_need")).drop("place"))
+    # A block of queries visits the places that hold candidates long enough for one of them. Its copies are many times
+    # its own size, so they are shuffled and never gathered for a broadcast.
+    placed = blocks.withColumn("place", F.shiftright("block", 32).cast("int"))
+    reach = placed.groupBy("place").agg(F.max("norm").alias("reach"))
+    visits = asked.join(F.broadcast(reach), F.col("reach") * (1 + 1e-9) >= F.col("q_need")).drop("reach")
+    pairs = placed.join(visits.hint("merge"), "place").where(F.col("norm") * (1 + 1e-9) >= F.col("q_need")).drop("place")
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

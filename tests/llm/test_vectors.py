@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tessera.llm import inner_products, near_vectors
 
@@ -62,6 +63,16 @@ def test_search_matches_all_scores(spark, rows_a_block):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_search_gathers_no_blocks_in_the_driver(spark, monkeypatch):
+    plans, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or collect(self))
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.col("id"), F.lit(1)).alias("vector"))
+    found = inner_products.search(table, F.col("vec_id") % 5 == 0, k=3, rows_a_block=16, queries_a_block=8)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()  # copies of queries are no broadcast
+    assert plans and not any("TakeOrdered" in plan for plan in plans)  # which returns a block from every task
+    assert found.count() == 180
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_vectors.link_vectors(empty).count() == 0
