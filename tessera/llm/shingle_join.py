@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
-from tessera.llm.sampling import distinct_texts
 from tessera.llm.vectors import key_runs
 from tessera.llm.words import blocks, mix, shingle_hashes, small_batches
 from tessera.operators.graph import connected_components
@@ -48,18 +47,31 @@ def _class_of(own: np.ndarray) -> int:
     return int(mix(np.array([np.bitwise_xor.reduce(mix(own)) + np.uint64(len(own)), own.sum()], np.uint64)).sum().view(np.int64))
 
 
-def frequent_ngrams(docs: DataFrame, size: int, most_texts: int = 8192, least: int = 4) -> np.ndarray:
-    """A bitmap of n-grams found in at least ``least`` of at most ``most_texts`` texts (see ``sampling``).
+def frequent_ngrams(docs: DataFrame, size: int, lot: int = 1 << 21, least: int = 4) -> np.ndarray:
+    """A bitmap of n-grams that are frequent somewhere in ``docs``.
+
+    All texts are counted, in lots of about ``lot`` n-grams; one that at least ``least`` different sets of a lot hold
+    is frequent. So whatever occurs that often in an average lot is found, and no count has to be shuffled. The bitmap
+    only shapes the global order, and any order gives the same result; this one keeps common lines and passages from
+    making candidates."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        total = 0
+
+        def often() -> pa.RecordBatch:
+            keys = np.sort(np.concatenate([np.empty(0, np.uint64), *held.values()]))
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(keys[least - 1:][keys[least - 1:] == keys[: max(0, len(keys) - least + 1)]]).view(np.int64))], names=["key"])
 
-    It only shapes the global order, and any order gives the same result; this one keeps common lines and
-    passages from making candidates."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for _, own in _sets(batch.column("text"), size, None):
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["key"])
-
-    counted = distinct_texts(docs.select("text"), most_texts).mapInArrow(spread, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return bitmap.build(counted.where(F.col("n") >= least).select("key"), 24)
+                if len(own) and held.setdefault(_class_of(own), own) is own:
+                    total += len(own)
+                if total >= lot:
+                    yield often()
+                    held, total = {}, 0
+        yield often()
+
+    return bitmap.build(docs.select("text").mapInArrow(count, "key long"), 26)
 
 
 def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> list[int]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from tessera.llm import shingle_join
+from tessera.llm import bitmap, shingle_join
+from tessera.llm.words import blocks, shingle_hashes
 
 
 def expected(rows: list[tuple]) -> list[tuple]:
@@ -74,5 +76,14 @@ def test_the_tree_counts_overlaps_exactly_or_leaves_early():
         assert shingle_join.overlaps(probe, sets, [needed] * len(sets)) == [n if n >= needed else -1 for n in true]
 
 
+def test_frequent_ngrams_are_counted_in_all_texts(spark):
+    line = "a line that late texts share"
+    rows = [(f"text {i} " + " ".join(f"w{i}x{j}" for j in range(8)) + (f" {line}" if i >= 9000 else ""),) for i in range(9010)]
+    frequent = shingle_join.frequent_ngrams(spark.createDataFrame(rows, "text string").coalesce(1), 5, lot=4000)
+    ngrams = next(blocks(pa.array([line]))).hashes
+    assert bitmap.holds(frequent, shingle_hashes(ngrams, 5) >> np.uint64(2)).all()
+    assert int(np.bitwise_count(frequent).sum()) == 2
+
+
 def test_empty_table(spark):
     assert shingle_join.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
