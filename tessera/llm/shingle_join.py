@@ -2,7 +2,7 @@
 
 All sets follow one global order, frequent n-grams last. Two sets that reach the threshold share an n-gram
 among the first few of each, so only those first ones are shuffled, and only where they occur more than once.
-Candidates are compared in a prefix tree of the ordered sets: a set continues from the overlap already counted
+Candidates whose short sketches differ too much go at once. The others are compared in a prefix tree of the ordered sets: a set continues from the overlap already counted
 for the part it shares with its neighbour in the tree, and is left as soon as the elements that remain cannot
 reach the threshold.
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import bitmap
@@ -74,6 +74,52 @@ def frequent_ngrams(docs: DataFrame, size: int, lot: int = 1 << 21, least: int =
     return bitmap.build(docs.select("text").mapInArrow(count, "key long"), 26)
 
 
+def _repeated(lists: DataFrame, lot: int = 1 << 21) -> DataFrame:
+    """``key``: the lowest 42 bits of hashes that occur more than once in the arrays ``first``.
+
+    Hashes travel as 32 bits each, in rows that hold those of one range; the range stands for the other 10 bits."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def ranges() -> pa.RecordBatch:
+            keys = np.sort(np.concatenate([np.empty(0, np.uint64), *held]) & np.uint64((1 << 42) - 1))
+            cuts = np.searchsorted(keys, np.arange(1025, dtype=np.uint64) << np.uint64(32))
+            packed = pa.Array.from_buffers(pa.binary(), 1024, [None, pa.py_buffer((4 * cuts).astype("<i4").tobytes()), pa.py_buffer(keys.astype("<u4").tobytes())])
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(1024, dtype="i4")), packed], names=["range", "hashes"])
+
+        for batch in small_batches(batches):
+            held.append(batch.column("first").flatten().to_numpy().view(np.uint64))
+            if sum(map(len, held)) >= lot:
+                yield ranges()
+                held = []
+        if held:
+            yield ranges()
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in key_runs(batches, "range"):
+            low = np.sort(np.frombuffer(b"".join(own.column("hashes").to_pylist()), "<u4"))
+            again = np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(again + (own.column("range")[0].as_py() << 32))], names=["key"])
+
+    return (lists.select("first").mapInArrow(deal, "range int, hashes binary").where(F.length("hashes") > 0)
+            .repartition("range").sortWithinPartitions("range").mapInArrow(twice, "key long"))
+
+
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """1024 bits, each the parity of the number of elements that fall on it. Two sketches never differ in more bits than
+    their sets in elements."""
+    return np.packbits((np.bincount((own & np.uint64(1023)).view(np.int64), minlength=1024) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _alike(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches differ in more bits than sets that reach the threshold can."""
+    ends = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
+    known = rows.join(ends, "class", "left_semi").groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    differ = F.aggregate(F.zip_with("sketch", "o_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return (pairs.join(known, "class").join(known.select(F.col("class").alias("other"), F.col("n").alias("o_n"), F.col("sketch").alias("o_sketch")), "other")
+            .where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("o_n"))).select(*pairs.columns))
+
+
 def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> list[int]:
     """How many elements of ``probe`` each ordered set holds; -1 where it is certain that too few do.
 
@@ -125,22 +171,23 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            classes, sizes, first = [], [], []
+            classes, sizes, first, sketches = [], [], [], []
             for _, own in _sets(batch.column("text"), size, frequent.value):
                 n = len(own)
                 classes.append(_class_of(own) if n else None)
                 sizes.append(n)
+                sketches.append(_sketch(own))
                 first.append(own[: n - -(-percent * n // 100) + 1].view(np.int64) if n else own.view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], [len(f) for f in first]]).cumsum().astype("i4")),
                                              pa.array(np.concatenate([np.empty(0, np.int64), *first])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(classes, pa.int64()),
-                                              pa.array(sizes, pa.int64()), lists], names=["doc_id", "text_key", "class", "n", "first"])
+                                              pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), lists],
+                                             names=["doc_id", "text_key", "class", "n", "sketch", "first"])
 
     full = stage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        features, "doc_id long, text_key long, class long, n long, first array<long>"), f"{work}/full")
+        features, "doc_id long, text_key long, class long, n long, sketch array<long>, first array<long>"), f"{work}/full")
     rows = stage(full.drop("first"), f"{work}/rows")
-    repeated = full.select(F.explode("first").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    more = spark.sparkContext.broadcast(bitmap.build(repeated.select("key"), 27))
+    more = spark.sparkContext.broadcast(bitmap.build(_repeated(full), 27))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -156,26 +203,25 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                 [pa.array(keys[keep].view(np.int64)), *(pa.array(c[row[keep]]) for c in (own, n, shared_by)), pa.array(at[keep] + 1)],
                 names=["key", "class", "n", "typical", "at"])
 
-    # One row for each class and n-gram that may occur in another class too.
+    # One row for each class and n-gram that occurs in another class too, with the n-gram's centre. Edited copies often differ
+    # more from each other than from their model, whose n-grams nearly all occur again. One shuffle serves all three steps.
+    of_key = Window.partitionBy("key")
     found = stage(full.where("n > 0").select("class", "n", "first").mapInArrow(shared, "key long, class long, n long, typical long, at long")
-                  .groupBy("key", "class").agg(*(F.first(c).alias(c) for c in ("n", "typical", "at"))), f"{work}/found")
-    more.unpersist()
+                  .repartition("key").groupBy("key", "class").agg(*(F.first(c).alias(c) for c in ("n", "typical", "at")))
+                  .withColumn("of", F.count(F.lit(1)).over(of_key)).withColumn("c", F.max(F.struct("typical", "class", "n", "at")).over(of_key))
+                  .where("of > 1").select("key", "class", "n", "at", "c.class", "c.n", "c.at").toDF("key", "class", "n", "at", "other", "o_n", "o_at"), f"{work}/found")
+    more.destroy()
     remove_own_folder(spark, f"{work}/full")  # the first parts are by far the largest columns
-    text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
-
-    # Edited copies often differ more from each other than from their model, whose n-grams nearly all occur again.
-    centre = found.groupBy("key").agg(F.max(F.struct("typical", "class", "n", "at")).alias("c"), F.count(F.lit(1)).alias("of")).where("of > 1")
-    near = _candidates(found.join(centre, "key").where(F.col("class") != F.col("c.class")).select(
-        "class", "n", "at", F.col("c.class").alias("other"), F.col("c.n").alias("o_n"), F.col("c.at").alias("o_at")), percent)
+    near = _candidates(found.where("class != other").drop("key"), percent)
     best = stage(near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other")), f"{work}/best")
     around = best.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
     best = best.join(around, "other").select("class", "other", F.xxhash64("other", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))).alias("group"))
-    links = _verified(docs, best, text_keys, size, percent, frequent, f"{work}/centres")
+    links = _verified(docs, best, rows, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
     rest = _candidates_of_leaders(still, percent, f"{work}/leaders")
-    links = links.unionByName(_verified(docs, rest, text_keys, size, percent, frequent, f"{work}/rest"))
-    frequent.unpersist()
+    links = links.unionByName(_verified(docs, rest, rows, size, percent, frequent, f"{work}/rest"))
+    frequent.destroy()
 
     for folder in ("found", "open", "leaders"):
         remove_own_folder(spark, f"{work}/{folder}")
@@ -191,8 +237,8 @@ def _open(found: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of ``found`` whose n-gram occurs in more than one group, with their group so far."""
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     placed = found.select("key", "class", "n", "at").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    several = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    return placed.join(several, "key")
+    of_key = Window.partitionBy("key")
+    return placed.withColumn("a", F.min("component").over(of_key)).withColumn("b", F.max("component").over(of_key)).where("a < b").drop("a", "b")
 
 
 def _candidates_of_leaders(still: DataFrame, percent: int, work: str) -> DataFrame:
@@ -262,10 +308,11 @@ def _memberships(links: DataFrame) -> DataFrame:
         links.select(F.col("other").alias("item"), F.col("other").alias("key")))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int, percent: int, frequent, work: str) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, rows: DataFrame, size: int, percent: int, frequent, work: str) -> DataFrame:
     """The ``class, other`` pairs that reach the threshold. Sets are rebuilt from the texts of classes in pairs, and travel
     once to each ``group`` of pairs, which holds a bounded number of classes."""
-    pairs = stage(pairs, f"{work}/pairs")
+    pairs = stage(_alike(stage(pairs, f"{work}/candidates"), rows, percent), f"{work}/pairs")
+    text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
     ends = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap.build(ends.join(text_keys, "class").select(F.col("text_key").alias("key")), 26))
 
@@ -281,7 +328,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_keys: DataFrame, size: int
 
     built = stage(docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "class long, grams binary"), f"{work}/sets")
 
-    wanted.unpersist()
+    wanted.destroy()
     with_whom = pairs.select("group", F.col("other").alias("class"), F.col("class").alias("with")).unionByName(
         pairs.select("group", "class", F.lit(None).cast("long").alias("with"))).groupBy("group", "class").agg(F.collect_set("with").alias("with"))
 

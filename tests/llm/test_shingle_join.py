@@ -85,5 +85,21 @@ def test_frequent_ngrams_are_counted_in_all_texts(spark):
     assert int(np.bitwise_count(frequent).sum()) == 2
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    for n in (1, 40, 900, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * n, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(2))
+        differ = int(np.bitwise_count((shingle_join._sketch(a) ^ shingle_join._sketch(b)).view(np.uint64)).sum())
+        assert 0 < differ <= len(np.setxor1d(a, b))
+
+
+def test_unlike_candidates_never_reach_the_comparison(spark):
+    one, two = np.random.default_rng(7).integers(0, 1 << 62, (2, 300)).astype(np.uint64)
+    own = [one, one, two]
+    rows = spark.createDataFrame([(i, 300, shingle_join._sketch(s).tolist()) for i, s in enumerate(own)], "class long, n long, sketch array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "class long, other long")
+    assert [tuple(r) for r in shingle_join._alike(pairs, rows, 75).collect()] == [(0, 1)]
+
+
 def test_empty_table(spark):
     assert shingle_join.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
