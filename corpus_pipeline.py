@@ -7,10 +7,12 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, mixing, packing, personal_data, shingle_join
+from tessera.llm import bitmap, language, mixing, packing, personal_data, shingle_join
 from tessera.session import run_dir, stage
 
 
@@ -31,10 +33,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of near copies: the one with the smallest id.
 
     Rows that agree in id and text are one document. Different texts under one id stay or go
-    together. Rows without an id stay, since no id can name the one to keep."""
-    kept = shingle_join.link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id").select(*docs.columns).withColumn("_text_key", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key").unionByName(docs.where("doc_id is null")))
+    together. Rows without an id stay, since no id can name the one to keep.
+
+    Most documents have an id of their own and no copy with a smaller one. They stay where they are; only the texts
+    of the others, found by a bitmap of their ids, are shuffled to meet the exact list."""
+    ids = stage(shingle_join.link_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("n")), f"{run_dir(spark, 'one_of_each')}/ids")
+    others = spark.sparkContext.broadcast(bitmap.build(ids.where("n > 1 or not stays").select(F.xxhash64("doc_id").alias("key"))))
+    in_doubt = F.arrow_udf(lambda keys: pa.array(bitmap.holds(others.value, keys.to_numpy().view(np.uint64))), "boolean")
+    marked = docs.withColumn("_in_doubt", F.col("doc_id").isNotNull() & in_doubt(F.xxhash64(F.col("doc_id").cast("long"))))
+    return (marked.where(~F.col("_in_doubt")).select(*docs.columns).unionByName(
+        marked.where("_in_doubt").join(ids.where("stays").select("doc_id"), "doc_id").select(*docs.columns)
+        .withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")))
 
 
 def masked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

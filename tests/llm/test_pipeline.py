@@ -42,6 +42,13 @@ def test_stages_keep_what_they_should(spark, docs):
     assert Counter(r.doc_id for r in packed if r.piece == 0) == sum((Counter({d: n}) for (d, _), n in copies.items()), Counter())
 
 
+def test_documents_without_copies_are_not_shuffled(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(i), " ".join(f"w{w}" for w in rng.integers(0, 10_000, 30)), "en", "s1", 0, None) for i in rng.permutation(50)]
+    docs = spark.createDataFrame([*rows, (99, rows[0][1], "en", "s1", 0, "copy")], SCHEMA).coalesce(1)
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [r[0] for r in rows]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
