@@ -71,7 +71,9 @@ def frequent_ngrams(docs: DataFrame, size: int, lot: int = 1 << 21, least: int =
                     held, total = {}, 0
         yield often()
 
-    return bitmap.build(docs.select("text").mapInArrow(count, "key long"), 26)
+    # Small partitions are read together, since a lot never spans two tasks and few texts show little of what is frequent.
+    texts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return bitmap.build(texts.mapInArrow(count, "key long"), 26)
 
 
 def _repeated(lists: DataFrame, lot: int = 1 << 21) -> DataFrame:
