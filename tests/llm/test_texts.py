@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +53,30 @@ def test_packing_keeps_every_token(docs):
         assert sum(parts[-1]) <= 64
 
 
+def test_words_have_the_ids_of_their_texts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["'sfoo 'Sx x's, a's, é, É' ÷, ×, x÷, ≠ ≮ a;; bÅ, x\xa0y, \x85 z \x1c. a\x1cb 1a2b a1 á1 “a”, —, ’s <| <|EndOfText|>",
+             "a<|endoftext|>B", "x", None, "", " \n", "e\u0301, a=\u0338 日本, 👍🏽. \x00a, a\x7f."]  # made up for the test
+    tokenizer = packing.WordTokenizer(path)
+    want = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for kept, block in ((1000, 1 << 20), (3, 20)):
+        monkeypatch.setattr(packing, "_CACHED_WORDS", kept)
+        monkeypatch.setattr(packing, "_BLOCK_BYTES", block)
+        assert [ids.tolist() for ids in tokenizer.ids(pa.array(["y", *texts]).slice(1))] == want
+
+
+def test_few_words_are_encoded_and_kept(monkeypatch):
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = []
+    encode = tokenizer._encode
+    monkeypatch.setattr(tokenizer, "_encode", lambda words: encoded.extend(words) or encode(words))
+    list(tokenizer.ids(pa.array([" word, word. word; Word! word"] * 3)))
+    assert len(encoded) == 5  # the word and four marks
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 10)
+    list(tokenizer.ids(pa.array([" ".join(f"w{i}" for i in range(50))])))
+    assert len(tokenizer.known) <= 10
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "copies").collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 2 for r in rows)
