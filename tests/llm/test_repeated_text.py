@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import repeated_text
-from tessera.llm.suffixes import common_prefixes, suffix_array
+from tessera.llm.suffixes import common_prefixes, equal_strings, suffix_array
 
 LENGTH = 60
 
@@ -87,3 +87,31 @@ def test_suffix_array_and_common_prefixes(letters):
 
     want = [0, *(min(90, shared(raw[a:], raw[b:])) for a, b in zip(order[:-1], order[1:], strict=True))]
     assert common_prefixes(text, order, 90, lane=32).tolist() == want
+
+
+def test_texts_that_end_in_zero_bytes(spark):
+    texts = ["a" * 70 + "\0\0\0", "b" + "a" * 70 + "\0\0", "\0" * 90, "c" * 61 + "\0" * 62]
+    assert suffix_array(np.array([1, 0, 0], np.uint8)).tolist() == [2, 1, 0]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeated_text.remove_repeats(docs, LENGTH, bytes.hex).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes.fromhex(r.kept)) for r in got] == expected(texts, LENGTH)
+
+
+@pytest.mark.parametrize("length", [7, 60, 100])
+def test_equal_strings_share_a_number(length):
+    text = np.random.default_rng(length).integers(0, 3, 700).astype(np.uint8)
+    text[400:600] = text[:200]
+    numbers, raw = equal_strings(text, length).tolist(), text.tobytes()
+    pairs = {(numbers[i], raw[i: i + length]) for i in range(len(raw) - length + 1)}
+    assert len(pairs) == len({n for n, _ in pairs}) == len({b for _, b in pairs})
+
+
+def test_contexts_without_enough_in_common_are_not_sorted():
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(0, 256, n).astype(np.uint8)
+    anchor, before, after = draw(repeated_text.GRAM), draw(14), draw(14)  # half of the other bytes of a string each
+    texts = [np.concatenate(parts) for parts in (
+        (draw(20), before, anchor, draw(28)), (before, anchor, draw(28)), (draw(28), anchor, after), (draw(9), anchor, after, draw(30)),
+        (draw(28), anchor, draw(28)), (draw(19), ~before[:1], before[1:], anchor, after[:13], ~after[13:], draw(8)))]
+    may = repeated_text._may_repeat(texts, np.array([34, 14, 28, 9, 28, 33]), LENGTH)
+    assert may.tolist() == [True, True, True, True, False, False]
