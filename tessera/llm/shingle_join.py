@@ -1,8 +1,10 @@
 """Joins documents whose sets of word n-grams overlap, with an exact Jaccard threshold.
 
 All sets follow one global order, frequent n-grams last. Two sets that reach the threshold share an n-gram
-among the first few of each, so only those first ones are shuffled, and only where they occur more than once.
-Candidates whose short sketches differ too much go at once. The others are compared in a prefix tree of the ordered sets: a set continues from the overlap already counted
+among the first few of each, and many n-grams among the first half of each. So a set with too few n-grams there that
+occur again anywhere links with nothing and goes at once. Of the others only the first few n-grams are shuffled, and
+only where they occur more than once. Candidates whose short sketches differ too much never leave the task that found
+them. The others are compared in a prefix tree of the ordered sets: a set continues from the overlap already counted
 for the part it shares with its neighbour in the tree, and is left as soon as the elements that remain cannot
 reach the threshold.
 
@@ -76,18 +78,35 @@ def frequent_ngrams(docs: DataFrame, size: int, lot: int = 1 << 21, least: int =
     return bitmap.build(texts.mapInArrow(count, "key long"), 26)
 
 
+def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
+    """The fewest elements that a set of size ``n`` shares with any set that links with it."""
+    return -(-percent * n // 100)
+
+
+def _first_parts(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes of a short and a long first part of ordered sets of sizes ``n``, and how many elements of the long one are
+    in the long part of every set that links.
+
+    Two linked sets share at least ``m`` elements each, so k of these stand among the first n - m + k of either set. The
+    short part has k = 1, the long one a third of m more. What the smallest partner guarantees, every partner does."""
+    m = _least_shared(n, percent)
+    return n - m + 1, n - m + 1 + np.maximum(m - 1, 0) // 3, 1 + np.maximum(_least_shared(m, percent) - 1, 0) // 3
+
+
 def _repeated(lists: DataFrame, lot: int = 1 << 21) -> DataFrame:
-    """``key``: the lowest 42 bits of hashes that occur more than once in the arrays ``first``.
+    """``key``: the lowest 36 bits of hashes that occur more than once in the arrays ``first``.
 
-    Hashes travel as 32 bits each, in rows that hold those of one range; the range stands for the other 10 bits."""
+    Hashes travel in rows that hold those of one range, which stands for 10 bits. The other 26 bits are sorted and sent as
+    differences, all their lowest bytes first, so that the high ones, nearly all zero, take no room once compressed."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def ranges() -> pa.RecordBatch:
-            keys = np.sort(np.concatenate([np.empty(0, np.uint64), *held]) & np.uint64((1 << 42) - 1))
-            cuts = np.searchsorted(keys, np.arange(1025, dtype=np.uint64) << np.uint64(32))
-            packed = pa.Array.from_buffers(pa.binary(), 1024, [None, pa.py_buffer((4 * cuts).astype("<i4").tobytes()), pa.py_buffer(keys.astype("<u4").tobytes())])
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(1024, dtype="i4")), packed], names=["range", "hashes"])
+            keys = np.sort(np.concatenate([np.empty(0, np.uint64), *held]) & np.uint64((1 << 36) - 1))
+            cuts = np.searchsorted(keys, np.arange(1025, dtype=np.uint64) << np.uint64(26))
+            low = (keys & np.uint64((1 << 26) - 1)).astype("<u4")
+            packed = [np.diff(low[a:b], prepend=low.dtype.type(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(1024, dtype="i4")), pa.array(packed, pa.binary())], names=["range", "hashes"])
 
         for batch in small_batches(batches):
             held.append(batch.column("first").flatten().to_numpy().view(np.uint64))
@@ -99,27 +118,45 @@ def _repeated(lists: DataFrame, lot: int = 1 << 21) -> DataFrame:
 
     def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in key_runs(batches, "range"):
-            low = np.sort(np.frombuffer(b"".join(own.column("hashes").to_pylist()), "<u4"))
+            parts = [np.frombuffer(h, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].cumsum(dtype="<u4") for h in own.column("hashes").to_pylist()]
+            low = np.sort(np.concatenate(parts))
             again = np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(again + (own.column("range")[0].as_py() << 32))], names=["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(again + (own.column("range")[0].as_py() << 26))], names=["key"])
 
     return (lists.select("first").mapInArrow(deal, "range int, hashes binary").where(F.length("hashes") > 0)
             .repartition("range").sortWithinPartitions("range").mapInArrow(twice, "key long"))
 
 
 def _sketch(own: np.ndarray) -> np.ndarray:
-    """1024 bits, each the parity of the number of elements that fall on it. Two sketches never differ in more bits than
-    their sets in elements."""
-    return np.packbits((np.bincount((own & np.uint64(1023)).view(np.int64), minlength=1024) & 1).astype(np.uint8)).view(np.int64)
+    """One to two bits for each element (a power of two from 64 to 65,536), each the parity of the number of elements that fall
+    on it."""
+    bits = min(max(64, 1 << len(own).bit_length()), 1 << 16)
+    odd = (np.bincount((own & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
 
 
-def _alike(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose sketches differ in more bits than sets that reach the threshold can."""
-    ends = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
-    known = rows.join(ends, "class", "left_semi").groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    differ = F.aggregate(F.zip_with("sketch", "o_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
-    return (pairs.join(known, "class").join(known.select(F.col("class").alias("other"), F.col("n").alias("o_n"), F.col("sketch").alias("o_sketch")), "other")
-            .where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("o_n"))).select(*pairs.columns))
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """A sketch at a shorter length: the parities of the elements that fall on the same place there."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+def _sketches_differ(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two sketches differ at the length of the shorter one: never more than their sets in elements."""
+    words = min(len(a), len(b))
+    return int(np.bitwise_count((_folded(a, words) ^ _folded(b, words)).view(np.uint64)).sum())
+
+
+def _alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches differ in more bits than sets that reach the threshold can. ``known`` has one
+    row for each class."""
+    known = known.select("class", "n", "sketch")
+    both = pairs.join(known, "class").join(known.select(F.col("class").alias("other"), F.col("n").alias("o_n"), F.col("sketch").alias("o_sketch")), "other")
+
+    def differ(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([_sketches_differ(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b, strict=True)], pa.int64())
+
+    return (both.where((100 + percent) * F.arrow_udf(differ, "long")("sketch", "o_sketch") <= (100 - percent) * (F.col("n") + F.col("o_n")))
+            .select(*pairs.columns))
 
 
 def overlaps(probe: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> list[int]:
@@ -179,7 +216,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                 classes.append(_class_of(own) if n else None)
                 sizes.append(n)
                 sketches.append(_sketch(own))
-                first.append(own[: n - -(-percent * n // 100) + 1].view(np.int64) if n else own.view(np.int64))
+                first.append(own[: _first_parts(n, percent)[1]].view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], [len(f) for f in first]]).cumsum().astype("i4")),
                                              pa.array(np.concatenate([np.empty(0, np.int64), *first])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(classes, pa.int64()),
@@ -199,8 +236,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             fresh = np.array([c not in seen and not seen.add(c) for c in own.tolist()], bool)
             row = np.repeat(np.arange(len(sizes)), sizes)
             at = np.arange(len(keys)) - np.repeat(sizes.cumsum() - sizes, sizes)
-            keep = np.flatnonzero(bitmap.holds(more.value, keys) & fresh[row])
-            shared_by = 1000 * np.bincount(row[keep], minlength=len(sizes)) // np.maximum(sizes, 1)
+            short, _, needed = _first_parts(n, percent)
+            again = bitmap.holds(more.value, keys)
+            occur = np.bincount(row[again], minlength=len(sizes))
+            keep = np.flatnonzero(again & (fresh & (occur >= needed))[row] & (at < short[row]))
+            shared_by = 1000 * occur // np.maximum(sizes, 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[keep].view(np.int64)), *(pa.array(c[row[keep]]) for c in (own, n, shared_by)), pa.array(at[keep] + 1)],
                 names=["key", "class", "n", "typical", "at"])
@@ -214,15 +254,17 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                   .where("of > 1").select("key", "class", "n", "at", "c.class", "c.n", "c.at").toDF("key", "class", "n", "at", "other", "o_n", "o_at"), f"{work}/found")
     more.destroy()
     remove_own_folder(spark, f"{work}/full")  # the first parts are by far the largest columns
+    known = stage(rows.join(found.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
+        F.min("text_key").alias("text_key"), *(F.first(c).alias(c) for c in ("n", "sketch"))), f"{work}/known")
     near = _candidates(found.where("class != other").drop("key"), percent)
     best = stage(near.groupBy("class").agg(F.max(F.struct("common", "other")).alias("b")).select("class", F.col("b.other").alias("other")), f"{work}/best")
     around = best.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
     best = best.join(around, "other").select("class", "other", F.xxhash64("other", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))).alias("group"))
-    links = _verified(docs, best, rows, size, percent, frequent, f"{work}/centres")
+    links = _verified(docs, _alike(best, known, percent), known, size, percent, frequent, f"{work}/centres")
 
     still = stage(_open(found, links), f"{work}/open")
-    rest = _candidates_of_leaders(still, percent, f"{work}/leaders")
-    links = links.unionByName(_verified(docs, rest, rows, size, percent, frequent, f"{work}/rest"))
+    rest = _candidates_of_leaders(still, known, percent, f"{work}/leaders")
+    links = links.unionByName(_verified(docs, rest, known, size, percent, frequent, f"{work}/rest"))
     frequent.destroy()
 
     for folder in ("found", "open", "leaders"):
@@ -236,26 +278,26 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
 
 def _open(found: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of ``found`` whose n-gram occurs in more than one group, with their group so far."""
+    """Rows of ``found`` whose n-gram occurs in more than one group, with their group so far and the n-gram's first class."""
     groups = connected_components(_memberships(links)).withColumnRenamed("item", "class")
     placed = found.select("key", "class", "n", "at").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     of_key = Window.partitionBy("key")
-    return placed.withColumn("a", F.min("component").over(of_key)).withColumn("b", F.max("component").over(of_key)).where("a < b").drop("a", "b")
+    return (placed.withColumn("a", F.min("component").over(of_key)).withColumn("b", F.max("component").over(of_key))
+            .withColumn("leader", F.min("class").over(of_key)).where("a < b").drop("n", "a", "b"))
 
 
-def _candidates_of_leaders(still: DataFrame, percent: int, work: str) -> DataFrame:
+def _candidates_of_leaders(still: DataFrame, known: DataFrame, percent: int, work: str) -> DataFrame:
     """``group, class, other`` for pairs of different groups that may reach the threshold. ``group`` is a block of classes
     that met under one leader, the first of those under which the pair shares an n-gram."""
-    leaders = still.groupBy("key").agg(F.min("class").alias("leader"))
-    filed = stage(still.select("key", "class", "at").join(leaders, "key").groupBy("leader", "class").agg(
+    filed = stage(still.groupBy("leader", "class").agg(
         F.sort_array(F.collect_list(F.struct("key", "at"))).alias("o")), f"{work}/filed")
     # Only leaders with more than one block are stored, so most classes need no shuffle to learn theirs.
     followers = stage(filed.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts")).where("parts > 1"), f"{work}/followers")
-    about = still.groupBy("class").agg(F.count(F.lit(1)).alias("held"), *(F.first(c).alias(c) for c in ("n", "component")))
+    about = still.groupBy("class").agg(F.count(F.lit(1)).alias("held"), F.first("component").alias("component")).join(known.drop("text_key"), "class")
     dealt = (filed.join(followers, "leader", "left").na.fill(1, ["parts"]).join(about, "class")
              .withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("class", "n", "component", "held", F.col("o.key").alias("keys"), F.col("o.at").alias("places"), "part",
+             .select("class", "n", "component", "sketch", "held", F.col("o.key").alias("keys"), F.col("o.at").alias("places"), "part",
                      (F.col("part") != F.col("with")).alias("across"),
                      F.xxhash64("leader", F.least("part", "with"), F.greatest("part", "with")).alias("group")))
 
@@ -275,7 +317,7 @@ def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
     """Row numbers of the candidates among classes that share n-grams of one leader.
 
     What two classes share there is counted. They may also share as many as the fewer of their other open n-grams, and
-    what follows is bounded as in ``_candidates``."""
+    what follows is bounded as in ``_candidates``. Sketches then tell most of the others that differ too much."""
     n, component, part, held = (group.column(c).to_numpy() for c in ("n", "component", "part", "held"))
     cut = int(np.searchsorted(part, part[0], "right")) if group.column("across")[0].as_py() else 0
     if cut == len(n) or (component == component[0]).all():
@@ -287,7 +329,9 @@ def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
     at = np.zeros((len(keys), len(grams)), np.int32)  # from 1; 0 where a class lacks the n-gram
     at[row, column] = places.flatten().to_numpy()
     holds = (at > 0).astype(np.float32)
-    rest, elsewhere, out = -(-percent * n // 100) - 1, held - sizes, []
+    rest, elsewhere, out = _least_shared(n, percent) - 1, held - sizes, []
+    sketches = [s.values.to_numpy() for s in group.column("sketch").combine_chunks()]
+    words, folded = np.array([len(s) for s in sketches]), {}
     for i in range(cut or len(n) - 1):
         start = cut or i + 1
         shared = holds[start:] @ holds[i]
@@ -300,7 +344,14 @@ def _pairs_of_block(group: pa.Table, percent: int) -> np.ndarray:
             last = both.shape[1] - 1 - both[:, ::-1].argmax(1)
             most = np.maximum(np.minimum(rest[i], n[start + j] - at[start + j, last]), np.minimum(rest[start + j], n[i] - at[i, last]))
             j = start + j[known[j] + most >= needed[j] - 1e-6]
-            out.append(np.stack([np.full(len(j), i), j], 1))
+            shorter = np.minimum(words[i], words[j])
+            for width in np.unique(shorter).tolist():
+                if width not in folded:
+                    folded[width] = np.stack([_folded(s, width) if len(s) >= width else np.zeros(width, np.int64) for s in sketches]).view(np.uint64)
+                k = j[shorter == width]
+                differ = np.bitwise_count(folded[width][k] ^ folded[width][i]).sum(1, dtype=np.int64)
+                k = k[(100 + percent) * differ <= (100 - percent) * (n[i] + n[k])]
+                out.append(np.stack([np.full(len(k), i), k], 1))
     return np.concatenate(out) if out else np.empty((0, 2), np.int64)
 
 
@@ -310,13 +361,12 @@ def _memberships(links: DataFrame) -> DataFrame:
         links.select(F.col("other").alias("item"), F.col("other").alias("key")))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, rows: DataFrame, size: int, percent: int, frequent, work: str) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int, percent: int, frequent, work: str) -> DataFrame:
     """The ``class, other`` pairs that reach the threshold. Sets are rebuilt from the texts of classes in pairs, and travel
     once to each ``group`` of pairs, which holds a bounded number of classes."""
-    pairs = stage(_alike(stage(pairs, f"{work}/candidates"), rows, percent), f"{work}/pairs")
-    text_keys = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"))
+    pairs = stage(pairs, f"{work}/pairs")
     ends = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap.build(ends.join(text_keys, "class").select(F.col("text_key").alias("key")), 26))
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap.build(ends.join(known, "class").select(F.col("text_key").alias("key")), 26))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()

@@ -89,10 +89,39 @@ def test_sketches_differ_no_more_than_their_sets():
     rng = np.random.default_rng(6)
     for n in (1, 40, 900, 5000):
         a, b = (np.unique(rng.integers(0, 2 * n, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(2))
-        differ = int(np.bitwise_count((shingle_join._sketch(a) ^ shingle_join._sketch(b)).view(np.uint64)).sum())
+        differ = shingle_join._sketches_differ(shingle_join._sketch(a), shingle_join._sketch(b))
         assert 0 < differ <= len(np.setxor1d(a, b))
 
 
+def test_sketches_of_long_sets_tell_unlike_ones():
+    rng = np.random.default_rng(9)
+    for n, m in ((3000, 3000), (4000, 4200), (60, 70)):
+        a, b = (np.unique(rng.integers(0, 1 << 62, k).astype(np.uint64)) for k in (n, m))
+        assert 175 * shingle_join._sketches_differ(shingle_join._sketch(a), shingle_join._sketch(b)) > 25 * (n + m)
+
+
+def test_the_first_parts_of_linked_sets_share_what_is_asked():
+    rng = np.random.default_rng(10)
+    for n in (*range(1, 60), 400, 1001):
+        for common in {-(-3 * n // 4), n - n // 8, n}:  # the other set has as many more elements as the threshold allows
+            extra = 100 * common // 75 - n
+            both = rng.permutation(n + extra)
+            a, b = np.sort(both[:n]), np.sort(np.concatenate([both[:common], both[n:]]))
+            sizes = np.array([len(a), len(b)])
+            _, long, needed = shingle_join._first_parts(sizes, 75)
+            assert len(np.intersect1d(a[: long[0]], b[: long[1]])) >= needed.max()
+
+
+def test_a_long_group_of_unlike_texts_with_a_common_passage_gives_few_candidates():
+    rng = np.random.default_rng(11)
+    passage = rng.integers(0, 1 << 62, 60)
+    own = [np.concatenate([passage, rng.integers(0, 1 << 62, 40)]) for _ in range(300)]
+    group = pa.table({"class": range(300), "n": [100] * 300, "component": range(300), "part": [0] * 300, "held": [26] * 300, "across": [False] * 300,
+                      "keys": [passage[:26].tolist()] * 300, "places": [list(range(1, 27))] * 300,
+                      "sketch": [shingle_join._sketch(s.view(np.uint64)).tolist() for s in own]})
+    assert len(shingle_join._pairs_of_block(group, 75)) < 300
+
+
 def test_unlike_candidates_never_reach_the_comparison(spark):
     one, two = np.random.default_rng(7).integers(0, 1 << 62, (2, 300)).astype(np.uint64)
     own = [one, one, two]
