Payment key audit: only rows of suspect keys are shuffled whole

Symptom: payments_target_key_audit shuffled every payment with all its 60 columns, to count distinct rows of a few keys.
Evidence: over 0.04 GB of payments it wrote 144 MB of shuffle data and read 148; 139 MB of that was whole rows on their way to a join.
Fix: the hash buckets of the suspect keys, at most 524,288 numbers at any table size, are broadcast and filter the rows before the shuffle. Row counts then come from the same grouping as distinct rows, so the second join is gone.
Effect: at 1 GB of input CPU 343 -> 203 s, shuffle 1.46 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 794 -> 483 s, shuffle 8.74 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 328 -> 171 s, shuffle 1.46 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -257,21 +257,19 @@ def load_staged_payments_into(spark: SparkSession, state_root: str, initial_targ
 # Reports over the payments table
 
 
-def key_audit(payments: DataFrame) -> DataFrame:
+def key_audit(payments: DataFrame, buckets: int = 1 << 19) -> DataFrame:
     """Keys that a one-row-per-key upsert cannot handle: NULL parts, or several rows.
 
-    Key counts are a cheap aggregate over two columns; only the rows of the offending keys are
-    then grouped by all 60 columns to count distinct rows (NULLs compare equal in grouping)."""
-    counts = payments.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("LINHAS"))
-    bad = counts.where((F.col("LINHAS") > 1) | F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull())
-    p, b = payments.alias("p"), bad.alias("b")
-    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"b.{k}")) for k in KEYS]
-    rows = p.join(b, cond, "left_semi")
-    distinct = (rows.groupBy(*PAYMENT_COLUMNS).agg(F.lit(1).alias("_one"))
-                .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("DISTINTAS")))
-    d = distinct.alias("d")
-    cond2 = [F.col(f"b.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEYS]
-    return b.join(d, cond2, "left").select(*[F.col(f"b.{k}").alias(k) for k in KEYS], "b.LINHAS", "d.DISTINTAS")
+    Key counts are a cheap aggregate over two columns. The keys it finds may be many, so only their hash
+    buckets are broadcast, at most ``buckets`` small numbers whatever the table's size. Only rows in these
+    buckets are then grouped by all 60 columns to count distinct rows (NULLs compare equal in grouping)."""
+    unfit = (F.col("LINHAS") > 1) | F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull()
+    bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).alias("_bucket")
+    found = payments.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("LINHAS")).where(unfit).select(bucket).distinct()
+    rows = payments.select(*PAYMENT_COLUMNS, bucket).join(F.broadcast(found), "_bucket", "left_semi")
+    # A bucket holds all rows of its keys, and may hold sound keys too, which the last filter drops.
+    return (rows.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*KEYS).agg(F.sum("_n").alias("LINHAS"), F.count(F.lit(1)).alias("DISTINTAS")).where(unfit))
 
 
 def daily_confirmed_revenue_of(payments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import payments
 from tests.oracle import assert_same, duck, spark_rows
@@ -259,3 +260,19 @@ def test_lines_are_typed_strictly_and_text_keeps_numbers_as_written(spark):
     assert got[0].failed == got[1].failed == ["Valor"] and got[10].Valor == 1e300
     assert (got[5].IP, got[6].Email, got[6].IP) == ("1.50", "1e2", "-0.10")
     assert (got[7].LoginConf, got[7].IP) == ('a "IP": 1.50, b', "7") and (got[8].IP, got[8].Cupom) == ("[1,2]", "1.50")
+
+
+def test_key_audit_shuffles_no_whole_row_of_a_sound_key(spark):
+    # Made-up payments: keys of one row, repeated rows, rows that differ, and keys with NULL parts.
+    keys = [*((i, 1) for i in range(200)), (5, 1), (6, 1), (6, 1), (None, 1), (None, 1), (1, None), (None, None)]
+    kinds = {name: kind for name, kind in payments.PAYMENT_FIELDS}
+    rows = spark.createDataFrame([(*k, "a" if i < 202 else None) for i, k in enumerate(keys)],
+                                 "CodigoPagamento bigint, NumeroParcela bigint, IP string")
+    rows = rows.select([F.col(c) if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c) for c in payments.PAYMENT_COLUMNS])
+    want = {(5, 1, 2, 1), (6, 1, 3, 2), (None, 1, 2, 1), (1, None, 1, 1), (None, None, 1, 1)}
+    for buckets in (1, 7, 1 << 19):  # few buckets hold sound keys too
+        found = payments.key_audit(rows, buckets).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+    # What is broadcast is bounded, so the join needs no threshold, and rows are filtered before they are shuffled.
+    plan = payments.key_audit(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin [_bucket" in plan
