Inner products: open pairs of a block are scored in one product

Symptom: the few tasks of op3_inner_products that score candidates took far longer than all others.
Evidence: over 51,282 vectors three tasks did nearly all the work, the longest 5 s. About 87 of 100 pairs stayed open after both bounds, and each query copied its own thousands of candidates to score them.
Fix: the bounds decide as before which pairs count. The queries and candidates still open are then scored in one matrix product, and only scores that reach a query's least one are ranked.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3183 -> 1044 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 254 -> 69 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 209 -> 223 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -144,13 +144,14 @@ def _scored(ids, q, own, c, least, rotation, k) -> list[tuple[np.ndarray, np.nda
         for width in (q.shape[1] // 8, q.shape[1] // 2):
             left = np.sqrt((rq[:, width:] ** 2).sum(1))[:, None] * np.sqrt((rc[:, width:] ** 2).sum(1))
             open_ones &= rq[:, :width] @ rc[:, :width].T + left >= least[:, None] - 1e-6 * (1 + np.abs(least[:, None]))
-    out = []
-    for i in np.flatnonzero(open_ones.any(1)):
-        near = np.flatnonzero(open_ones[i] & (own != ids[i]))
-        score = c[near] @ q[i]
-        best = _best(score, own[near], k)
-        best = best[score[best] >= least[i]]
-        out.append((np.full(len(best), i), near[best], score[best]))
+    # One product for all queries and candidates that are still open costs less than a copy of its candidates for each query.
+    asked, left_over = np.flatnonzero(open_ones.any(1)), np.flatnonzero(open_ones.any(0))
+    out, exact = [], q[asked] @ c[left_over].T
+    for i, score in zip(asked, exact, strict=True):
+        near = np.flatnonzero((score >= least[i]) & open_ones[i, left_over] & (own[left_over] != ids[i]))
+        near = near[_best(score[near], own[left_over[near]], k)]
+        if len(near):
+            out.append((np.full(len(near), i), left_over[near], score[near]))
     return out
 
 

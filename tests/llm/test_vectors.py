@@ -63,6 +63,19 @@ def test_search_matches_all_scores(spark, rows_a_block):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_only_scores_that_reach_the_least_are_ranked(monkeypatch):
+    rng, ranked, best = np.random.default_rng(5), [], inner_products._best
+    monkeypatch.setattr(inner_products, "_best", lambda scores, ids, k: ranked.append(len(scores)) or best(scores, ids, k))
+    q, c, ids, own = rng.integers(-9, 9, (20, 16)).astype(float), rng.integers(-9, 9, (300, 16)).astype(float), np.arange(20), rng.integers(0, 150, 300)
+    exact = np.where(ids[:, None] == own, -np.inf, q @ c.T)  # ids come twice
+    least = np.sort(exact, 1)[:, -9]
+    least[:2] = -np.inf, exact[1].max() + 1
+    found = inner_products._scored(ids, q, own, c, least, inner_products._rotation(c), 5)
+    got = {int(at[0]): [*zip(-score, own[other], strict=True)] for at, other, score in found if len(at)}
+    assert got == {i: sorted(zip(-exact[i], own, strict=True))[:5] for i in range(20) if i != 1}
+    assert sum(ranked) <= (exact >= least[:, None]).sum()
+
+
 def test_search_gathers_no_blocks_in_the_driver(spark, monkeypatch):
     plans, collect = [], DataFrame.collect
     monkeypatch.setattr(DataFrame, "collect", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or collect(self))
