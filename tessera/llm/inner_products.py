Inner products: a bound is one product, and ranking skips low scores first

Symptom: the tasks of op3_inner_products that score candidates were still the longest of the query.
Evidence: over 51,282 vectors they took 4 s together. Each bound was put together from three matrices of all pairs, and each query looked up all open candidates again before it ranked its few good ones.
Fix: the length that remains is one more coordinate of the vectors, so one product gives the bound. Each query keeps the scores that reach its least one, then looks up only those.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3183 -> 1044 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 254 -> 69 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 209 -> 223 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -141,15 +141,17 @@ def _scored(ids, q, own, c, least, rotation, k) -> list[tuple[np.ndarray, np.nda
     open_ones = np.ones((len(q), len(c)), bool)
     if rotation.shape[0] == q.shape[1]:
         rq, rc = q @ rotation, c @ rotation
+        # With the remaining length as one more coordinate, the product of the first ones is the bound.
+        first = lambda rows, width: np.column_stack([rows[:, :width], np.sqrt((rows[:, width:] ** 2).sum(1))])
         for width in (q.shape[1] // 8, q.shape[1] // 2):
-            left = np.sqrt((rq[:, width:] ** 2).sum(1))[:, None] * np.sqrt((rc[:, width:] ** 2).sum(1))
-            open_ones &= rq[:, :width] @ rc[:, :width].T + left >= least[:, None] - 1e-6 * (1 + np.abs(least[:, None]))
+            open_ones &= first(rq, width) @ first(rc, width).T >= least[:, None] - 1e-6 * (1 + np.abs(least[:, None]))
     # One product for all queries and candidates that are still open costs less than a copy of its candidates for each query.
     asked, left_over = np.flatnonzero(open_ones.any(1)), np.flatnonzero(open_ones.any(0))
-    out, exact = [], q[asked] @ c[left_over].T
+    out, exact, own = [], q[asked] @ c[left_over].T, own[left_over]
     for i, score in zip(asked, exact, strict=True):
-        near = np.flatnonzero((score >= least[i]) & open_ones[i, left_over] & (own[left_over] != ids[i]))
-        near = near[_best(score[near], own[left_over[near]], k)]
+        near = np.flatnonzero(score >= least[i])  # a closed pair never gets there
+        near = near[own[near] != ids[i]]
+        near = near[_best(score[near], own[near], k)]
         if len(near):
             out.append((np.full(len(near), i), left_over[near], score[near]))
     return out

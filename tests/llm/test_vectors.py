@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +78,17 @@ def test_only_scores_that_reach_the_least_are_ranked(monkeypatch):
     assert sum(ranked) <= (exact >= least[:, None]).sum()
 
 
+def test_bounds_take_one_matrix_of_scores_at_a_time():
+    rng = np.random.default_rng(6)
+    q, c = rng.integers(-9, 9, (300, 16)).astype(float), rng.integers(-9, 9, (3000, 16)).astype(float)
+    least, rotation = np.sort(q @ c.T, 1)[:, -5], inner_products._rotation(c[:100])
+    tracemalloc.start()
+    found = inner_products._scored(np.arange(300), q, np.arange(300, 3300), c, least, rotation, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 300 and peak < 2 * 300 * 3000 * 8
+
+
 def test_search_gathers_no_blocks_in_the_driver(spark, monkeypatch):
     plans, collect = [], DataFrame.collect
     monkeypatch.setattr(DataFrame, "collect", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or collect(self))
